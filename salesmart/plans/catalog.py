@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import sales
-from salesmart.sources.tables import load_tables, read_table
+from salesmart.operators import profiling, sales
+from salesmart.sources import tables
+from salesmart.sources.tables import read_table
 from salesmart.schemas import SALES_INPUTS
 
 
 def _sales_inputs(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    return load_tables(spark, location, SALES_INPUTS)
+    return tables.load_tables(spark, location, SALES_INPUTS)
 
 
 def weekly_sales(spark: SparkSession, location: str) -> DataFrame:
@@ -61,3 +62,67 @@ def weekly_sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
         t["customers"], read_table(spark, location, "sellers"),
     )
+
+
+def _weekly_unsorted(spark: SparkSession, location: str) -> DataFrame:
+    return sales.weekly_sales_from(_sales_inputs(spark, location), sort=False)
+
+
+def key_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly sales rows per English category."""
+    return profiling.key_counts(_weekly_unsorted(spark, location), "product_category_name_english")
+
+
+def partition_skew(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.partition_skew(_weekly_unsorted(spark, location))
+
+
+def group_size_summary(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.group_size_summary(_weekly_unsorted(spark, location))
+
+
+def group_size_histogram(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.group_size_histogram(_weekly_unsorted(spark, location), "product_id", 10)
+
+
+def order_status_values(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.distinct_values(read_table(spark, location, "purchase_orders"), "order_status")
+
+
+def payment_type_values(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.distinct_values(read_table(spark, location, "payments"), "payment_type")
+
+
+def stage_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    t = _sales_inputs(spark, location)
+    return profiling.stage_row_counts(
+        t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
+        t["customers"],
+    )
+
+
+def join_loss_report(spark: SparkSession, location: str) -> DataFrame:
+    t = _sales_inputs(spark, location)
+    return profiling.join_loss_report(
+        t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
+        t["customers"],
+    )
+
+
+def orders_without_items(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.orders_without_items(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
+    )
+
+
+def untranslated_categories(spark: SparkSession, location: str) -> DataFrame:
+    return profiling.untranslated_categories(
+        read_table(spark, location, "products"),
+        read_table(spark, location, "category_translations"),
+        read_table(spark, location, "order_items"),
+    )
+
+
+def load_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Row counts of the five sales inputs, each bound to its declared schema."""
+    return tables.table_row_counts(tables.load_tables(spark, location, SALES_INPUTS))
