@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import profiling, sales
+from salesmart.operators import payments, profiling, quality, sales
+from salesmart.plans import quality_jobs
 from salesmart.sources import tables
 from salesmart.sources.tables import read_table
-from salesmart.schemas import SALES_INPUTS
+from salesmart.schemas import RAW_TABLES, SALES_INPUTS
+from salesmart.workspace import scratch_dir
 
 
 def _sales_inputs(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -126,3 +128,75 @@ def untranslated_categories(spark: SparkSession, location: str) -> DataFrame:
 def load_tables(spark: SparkSession, location: str) -> DataFrame:
     """Row counts of the five sales inputs, each bound to its declared schema."""
     return tables.table_row_counts(tables.load_tables(spark, location, SALES_INPUTS))
+
+
+def _raw(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    return tables.load_tables(spark, location, RAW_TABLES)
+
+
+def null_profile(spark: SparkSession, location: str) -> DataFrame:
+    return quality.null_profile(_raw(spark, location))
+
+
+def duplicate_row_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw(spark, location))
+
+
+def referential_integrity_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.referential_integrity_report(_raw(spark, location))
+
+
+def validate_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Quarantined orders with their reason; valid orders go to a clean table beside them."""
+    out = scratch_dir(spark, "validate_orders")
+    return quality_jobs.quarantine_orders(
+        spark, read_table(spark, location, "purchase_orders"), f"{out}/clean",
+        f"{out}/quarantine",
+    )
+
+
+def validate_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Quarantined order lines with their reason; valid lines go to a clean table beside them."""
+    out = scratch_dir(spark, "validate_order_items")
+    return quality_jobs.quarantine_order_items(
+        spark,
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "purchase_orders"),
+        read_table(spark, location, "products"),
+        f"{out}/clean",
+        f"{out}/quarantine",
+    )
+
+
+def parse_payment_values(spark: SparkSession, location: str) -> DataFrame:
+    """Payments with their amount read as a number; unreadable ones are stored apart."""
+    out = scratch_dir(spark, "parse_payment_values")
+    return quality_jobs.quarantine_payments(
+        spark, read_table(spark, location, "payments"), f"{out}/parsed", f"{out}/quarantine"
+    )
+
+
+def dedupe_raw_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Deduplicated copies of the nine raw tables, with rows in and out per table."""
+    return quality_jobs.dedupe_tables(spark, _raw(spark, location),
+                                      scratch_dir(spark, "dedupe_raw_tables"))
+
+
+def weekly_payments(spark: SparkSession, location: str) -> DataFrame:
+    return payments.weekly_payments(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "payments")
+    )
+
+
+def weekly_payment_mix(spark: SparkSession, location: str) -> DataFrame:
+    return payments.weekly_payment_mix(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "payments")
+    )
+
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return payments.payment_reconciliation(
+        read_table(spark, location, "purchase_orders"),
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "payments"),
+    )
