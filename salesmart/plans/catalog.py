@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import payments, profiling, quality, sales
+from salesmart.operators import payments, profiling, quality, sales, series
 from salesmart.plans import quality_jobs
 from salesmart.sources import tables
 from salesmart.sources.tables import read_table
@@ -200,3 +200,71 @@ def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         read_table(spark, location, "order_items"),
         read_table(spark, location, "payments"),
     )
+
+
+def weekly_category_sales(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_category_sales(_weekly_unsorted(spark, location))
+
+
+def _category_weekly(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_category_sales(_weekly_unsorted(spark, location))
+
+
+def weekly_state_sales(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_state_sales(_weekly_unsorted(spark, location))
+
+
+def weekly_sales_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_sales_rollup(_weekly_unsorted(spark, location))
+
+
+def category_share_of_week(spark: SparkSession, location: str) -> DataFrame:
+    return series.category_share_of_week(_weekly_unsorted(spark, location))
+
+
+def seller_weekly_sales(spark: SparkSession, location: str) -> DataFrame:
+    return series.seller_weekly_sales(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
+    )
+
+
+def weekly_status_counts(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_status_counts(read_table(spark, location, "purchase_orders"))
+
+
+def weekly_new_returning_buyers(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_new_returning_buyers(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "customers")
+    )
+
+
+def weekly_review_scores(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_review_scores(read_table(spark, location, "reviews"))
+
+
+def weekly_sales_dense(spark: SparkSession, location: str) -> DataFrame:
+    return series.weekly_sales_dense(_weekly_unsorted(spark, location))
+
+
+def rolling_sales_4w(spark: SparkSession, location: str) -> DataFrame:
+    return series.rolling_sales_4w(_weekly_unsorted(spark, location))
+
+
+def category_lag_features(spark: SparkSession, location: str) -> DataFrame:
+    return series.category_lag_features(_category_weekly(spark, location))
+
+
+def top_products_per_category_week(spark: SparkSession, location: str) -> DataFrame:
+    return series.top_products_per_category_week(_weekly_unsorted(spark, location))
+
+
+def abc_product_classes(spark: SparkSession, location: str) -> DataFrame:
+    return series.abc_product_classes(_weekly_unsorted(spark, location))
+
+
+def product_demand_profile(spark: SparkSession, location: str) -> DataFrame:
+    return series.product_demand_profile(_weekly_unsorted(spark, location))
+
+
+def category_outlier_weeks(spark: SparkSession, location: str) -> DataFrame:
+    return series.category_outlier_weeks(_category_weekly(spark, location))
