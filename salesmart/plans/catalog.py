@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import payments, profiling, quality, sales, series
+from salesmart.operators import forecast, payments, profiling, quality, sales, series
 from salesmart.plans import quality_jobs
 from salesmart.sources import tables
 from salesmart.sources.tables import read_table
@@ -268,3 +268,27 @@ def product_demand_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def category_outlier_weeks(spark: SparkSession, location: str) -> DataFrame:
     return series.category_outlier_weeks(_category_weekly(spark, location))
+
+
+def category_ses_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.ses_forecast(_category_weekly(spark, location))
+
+
+def category_holt_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.holt_forecast(_category_weekly(spark, location))
+
+
+def product_croston_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.croston_forecast(_weekly_unsorted(spark, location))
+
+
+def category_seasonal_naive_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.seasonal_naive_forecast(_category_weekly(spark, location))
+
+
+def category_forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.forecast_backtest(_category_weekly(spark, location))
+
+
+def category_linear_trend(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.linear_trend(_category_weekly(spark, location))
