@@ -241,3 +241,8 @@ JOIN customers c ON k.customer_id = c.customer_id
 JOIN sellers s ON l.seller_id = s.seller_id
 GROUP BY ALL
 """
+
+WEEKLY_SALES_RANGE_SQL = f"""
+SELECT * FROM ({WEEKLY_SALES_SQL}) w
+WHERE order_purchase_week_end_sunday BETWEEN DATE '2023-01-01' AND DATE '2023-03-26'
+"""

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import forecast, payments, profiling, quality, sales, series
-from salesmart.plans import quality_jobs
-from salesmart.sources import tables
+from salesmart.plans import dimensions, exports, job, quality_jobs
+from salesmart.sources import sinks, tables
 from salesmart.sources.tables import read_table
-from salesmart.schemas import RAW_TABLES, SALES_INPUTS
+from salesmart.schemas import RAW_TABLES, SALES_INPUTS, weekly_sales_schema
 from salesmart.workspace import scratch_dir
 
 
@@ -292,3 +292,41 @@ def category_forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
 
 def category_linear_trend(spark: SparkSession, location: str) -> DataFrame:
     return forecast.linear_trend(_category_weekly(spark, location))
+
+
+def write_partitioned(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly sales written as Parquet partitioned by product, read back with declared types."""
+    out = scratch_dir(spark, "write_partitioned")
+    sinks.write_partitioned(_weekly_unsorted(spark, location), out, "product_id")
+    return sinks.read_partitioned(spark, out, weekly_sales_schema())
+
+
+def weekly_sales_job(spark: SparkSession, location: str) -> DataFrame:
+    """The end-to-end job writing weekly sales partitioned by week, read back."""
+    return job.weekly_sales_job(spark, location, scratch_dir(spark, "weekly_sales_job"))
+
+
+def products_dimension_merge(spark: SparkSession, location: str) -> DataFrame:
+    """A product dimension after upserting the products file twice."""
+    path = scratch_dir(spark, "products_dimension")
+    delivery = read_table(spark, location, "products")
+    dimensions.upsert_dimension(spark, path, delivery, "product_id")
+    return dimensions.upsert_dimension(spark, path, delivery, "product_id")
+
+
+def customers_dimension_merge(spark: SparkSession, location: str) -> DataFrame:
+    """A buyer dimension after upserting the customers file twice."""
+    path = scratch_dir(spark, "customers_dimension")
+    delivery = read_table(spark, location, "customers")
+    dimensions.upsert_dimension(spark, path, delivery, "customer_id")
+    return dimensions.upsert_dimension(spark, path, delivery, "customer_id")
+
+
+def csv_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Every raw table exported as CSV and compared with what reads back."""
+    return exports.csv_round_trip(spark, _raw(spark, location), scratch_dir(spark, "csv_export"))
+
+
+def scan_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Payments bound to the declared schema, amounts left as text."""
+    return read_table(spark, location, "payments")
