@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import forecast, payments, profiling, quality, sales, series
+from salesmart.operators import approx, forecast, payments, profiling, quality, sales, series
 from salesmart.plans import dimensions, exports, job, quality_jobs
 from salesmart.sources import sinks, tables
 from salesmart.sources.tables import read_table
@@ -330,3 +330,43 @@ def csv_round_trip(spark: SparkSession, location: str) -> DataFrame:
 def scan_payments(spark: SparkSession, location: str) -> DataFrame:
     """Payments bound to the declared schema, amounts left as text."""
     return read_table(spark, location, "payments")
+
+
+def approx_weekly_buyers(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_weekly_buyers(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "customers")
+    )
+
+
+def approx_weekly_products(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_weekly_products(_weekly_unsorted(spark, location))
+
+
+def approx_price_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_price_quantiles(
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "products"),
+        read_table(spark, location, "category_translations"),
+    )
+
+
+def approx_partition_skew(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_partition_skew(read_table(spark, location, "order_items"))
+
+
+def heavy_hitter_products(spark: SparkSession, location: str) -> DataFrame:
+    return approx.heavy_hitter_products(read_table(spark, location, "order_items"))
+
+
+def sample_orders_by_week(spark: SparkSession, location: str) -> DataFrame:
+    return approx.sample_orders_by_week(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
+    )
+
+
+def approx_weekly_category_sales(spark: SparkSession, location: str) -> DataFrame:
+    t = _sales_inputs(spark, location)
+    return approx.approx_weekly_category_sales(
+        t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
+        t["customers"],
+    )
