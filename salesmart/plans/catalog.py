@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import approx, forecast, payments, profiling, quality, sales, series
+from salesmart.operators import (
+    approx,
+    forecast,
+    models,
+    payments,
+    profiling,
+    quality,
+    sales,
+    series,
+)
 from salesmart.plans import dimensions, exports, job, quality_jobs
 from salesmart.sources import sinks, tables
 from salesmart.sources.tables import read_table
@@ -370,3 +379,13 @@ def approx_weekly_category_sales(spark: SparkSession, location: str) -> DataFram
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
         t["customers"],
     )
+
+
+def demand_forecast_model(spark: SparkSession, location: str) -> DataFrame:
+    """Next four weeks of sales for every product-location series from one global model."""
+    return models.demand_forecast_model(_weekly_unsorted(spark, location))
+
+
+def product_demand_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Products clustered by the shape of their weekly demand."""
+    return models.product_demand_clusters(_weekly_unsorted(spark, location))

@@ -81,3 +81,22 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     read back; timestamps keep their microseconds and text keeps its spaces.
     """
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def column_report(name: str, df: DataFrame) -> DataFrame:
+    """Per column of a scanned table: its type as read and how many rows hold a value."""
+    from pyspark.sql import functions as F
+
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(c) for c in df.columns]
+    )
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    values = counts.unpivot("rows", df.columns, "column_name", "values")
+    type_of = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
+    return values.select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        type_of[F.col("column_name")].alias("data_type"),
+        "rows",
+        F.col("values").cast("bigint").alias("values"),
+    )
