@@ -27,12 +27,17 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An unquoted empty field is NULL and a quoted empty field ("") is the empty string. The reader
+# turns a field equal to its null marker into NULL, so the marker for unquoted empty fields must
+# differ from the empty string; it is a control character that text fields do not hold.
+_NULL_MARKER = "\u0000"
+
 CSV_READ_OPTIONS = {
     **_COMMON,
     "multiLine": "true",
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
-    "nullValue": "",
+    "nullValue": _NULL_MARKER,
     "emptyValue": "",
 }
 
