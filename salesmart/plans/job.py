@@ -74,11 +74,14 @@ def clear_week_partitions(spark: SparkSession, path: str, weeks: Iterable[str])
         return
     name = _catalog_table(spark, path)
     try:
-        cols = ", ".join(c for c in weekly_sales_schema().fieldNames() if c != WEEK)
+        nothing = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+            for f in weekly_sales_schema().fields if f.name != WEEK
+        )
         for week in weeks:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({WEEK} = DATE'{week}') "
-                f"SELECT {cols} FROM {name} WHERE false"
+                f"SELECT {nothing} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
