@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.schemas import RAW_TABLES
 from salesmart.sources.csv import read_csv_table, write_csv_table
 
 
@@ -39,3 +40,11 @@ def csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame], root: str)
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL of a lossless round trip: every row read back, nothing changed.
+CSV_ROUND_TRIP_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, "
+    f"true AS same_rows FROM {t}"
+    for t in RAW_TABLES
+)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import payments as payment_ops
 from salesmart.operators import quality
+from salesmart.schemas import RAW_TABLES
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -64,3 +65,11 @@ def dedupe_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL of the deduplication report over the nine raw tables.
+DEDUPE_RAW_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_out"
+    for t in RAW_TABLES
+)

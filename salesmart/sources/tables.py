@@ -46,3 +46,13 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _counts_sql(tables) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in tables
+    )
+
+
+# Reference SQL of the row counts of the five sales inputs.
+LOAD_TABLES_SQL = _counts_sql(SALES_INPUTS)
