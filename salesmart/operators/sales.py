@@ -128,6 +128,33 @@ def sort_series(weekly: DataFrame) -> DataFrame:
     return weekly.orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER])
 
 
+def _located_lines(orders: DataFrame, items: DataFrame, customers: DataFrame,
+                   excluded: Iterable[str], line_keys: list[str]) -> DataFrame:
+    """Line totals of kept orders with the order's week and buyer location.
+
+    Buyers join at order grain, before the lines multiply the rows; for inner equi-joins the
+    order of joining does not change the result.
+    """
+    located = kept_order_weeks(orders, excluded).join(customer_locations(customers), "customer_id")
+    return located.join(_line_totals(items, line_keys), "order_id")
+
+
+def _pre_aggregate(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.groupBy(*keys).agg(
+        F.sum("sales_value").alias("sales_value"),
+        F.count(F.lit(1)).alias("sales_items"),
+        F.sum("shipping_cost").alias("shipping_cost"),
+    )
+
+
+def _re_aggregate(rows: DataFrame, grain: Iterable[str]) -> DataFrame:
+    return rows.groupBy(*grain).agg(
+        F.sum("sales_value").alias("sales_value"),
+        F.sum("sales_items").alias("sales_items"),
+        F.sum("shipping_cost").alias("shipping_cost"),
+    )
+
+
 def weekly_sales(orders: DataFrame, items: DataFrame, products: DataFrame,
                  translations: DataFrame, customers: DataFrame,
                  excluded: Iterable[str] = EXCLUDED_STATUSES, sort: bool = True) -> DataFrame:
@@ -136,10 +163,20 @@ def weekly_sales(orders: DataFrame, items: DataFrame, products: DataFrame,
     Columns: week, product_id, category, city, state, ``sales_value`` (sum of item prices),
     ``sales_items`` (order-product pairs) and ``shipping_cost`` (sum of freight). With ``sort``
     the rows come in series-reading order; jobs that aggregate further pass ``sort=False``.
+
+    The result equals grouping ``sales_facts`` by the grain. To keep a hot product from
+    overloading one task, order-product rows are first summed per week, product and buyer
+    location, and only those sums meet the product join: a product's rows there are bounded by
+    weeks times locations, not by its sales. A product row matching several translation rows still
+    multiplies all three measures, as in the fact table.
     """
-    weekly = weekly_totals(
-        sales_facts(orders, items, products, translations, customers, excluded)
+    lines = _located_lines(orders, items, customers, excluded, ["order_id", "product_id"])
+    per_product = _pre_aggregate(
+        lines, [WEEK, "product_id", "customer_city", "customer_state"]
     )
+    weekly = _re_aggregate(
+        per_product.join(products_english(products, translations), "product_id"), SERIES_GRAIN
+    ).select(*SERIES_GRAIN, "sales_value", "sales_items", "shipping_cost")
     return sort_series(weekly) if sort else weekly
 
 
@@ -163,15 +200,24 @@ def preview_series(weekly: DataFrame, n: int = 20) -> DataFrame:
 def weekly_sales_by_seller(orders: DataFrame, items: DataFrame, products: DataFrame,
                            translations: DataFrame, customers: DataFrame, sellers: DataFrame,
                            excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
-    """Weekly sales with the seller's city and state added to the grain."""
-    facts = (
-        kept_order_weeks(orders, excluded)
-        .join(order_product_seller_totals(items), "order_id")
-        .join(products_english(products, translations), "product_id")
-        .join(customer_locations(customers), "customer_id")
+    """Weekly sales with the seller's city and state added to the grain.
+
+    Line totals are per order, product and seller. As in ``weekly_sales``, rows are summed per
+    week, product, seller and buyer location before the product and seller joins.
+    """
+    lines = _located_lines(orders, items, customers, excluded,
+                           ["order_id", "product_id", "seller_id"])
+    per_seller = _pre_aggregate(
+        lines, [WEEK, "product_id", "seller_id", "customer_city", "customer_state"]
+    )
+    joined = (
+        per_seller.join(products_english(products, translations), "product_id")
         .join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
     )
-    return weekly_totals(facts, [*SERIES_GRAIN, "seller_city", "seller_state"])
+    grain = [*SERIES_GRAIN, "seller_city", "seller_state"]
+    return _re_aggregate(joined, grain).select(
+        *grain, "sales_value", "sales_items", "shipping_cost"
+    )
 
 
 # Reference SQL of the weekly sales table, for checking the Spark plan on an independent engine.
