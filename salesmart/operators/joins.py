@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup broadcast to every task must stay far below executor memory.
-DEFAULT_BROADCAST_ROWS = 100_000
+# Largest estimated size of a lookup that is broadcast to every task.
+DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcasting only after checking that it holds at most ``max_rows``.
+def estimated_size(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes, from file sizes and the plan; no job runs."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows. A larger lookup is returned unmarked, and
-    Spark picks a shuffle join, revised by adaptive execution from runtime sizes.
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``lookup`` for broadcasting only when its estimated size is at most ``max_bytes``.
+
+    The estimate comes from the optimizer's statistics (for a file scan, the size of the files
+    read), so checking costs no Spark job. A larger or unknown lookup is returned unmarked and
+    Spark picks the join, revised by adaptive execution from runtime sizes.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    size = estimated_size(lookup)
+    if size is not None and size <= max_bytes:
         return F.broadcast(lookup)
     return lookup

@@ -93,7 +93,7 @@ def partition_skew(df: DataFrame,
         F.coalesce(F.col("max_group"), F.lit(0)).cast("bigint").alias("max_group"),
         mean.alias("mean_group"),
         F.when(groups > 0, F.col("max_group") / mean).alias("skew"),
-    ).orderBy("set_id")
+    )
 
 
 def group_size_summary(df: DataFrame, groupings: Iterable[str] = SIZE_GROUPINGS) -> DataFrame:
@@ -114,7 +114,7 @@ def group_size_summary(df: DataFrame, groupings: Iterable[str] = SIZE_GROUPINGS)
         "stddev",
         F.col("min").cast("bigint").alias("min"),
         F.col("max").cast("bigint").alias("max"),
-    ).orderBy("set_id")
+    )
 
 
 def group_size_histogram(df: DataFrame, keys: KeySet = "product_id", bins: int = 10) -> DataFrame:
@@ -143,7 +143,7 @@ def group_size_histogram(df: DataFrame, keys: KeySet = "product_id", bins: int =
         lower.cast("double").alias("lower"),
         upper.cast("double").alias("upper"),
         F.coalesce(F.col("groups"), F.lit(0)).cast("bigint").alias("groups"),
-    ).orderBy("bin")
+    )
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

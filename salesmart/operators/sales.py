@@ -17,9 +17,9 @@ from salesmart.functions import EXCLUDED_STATUSES, is_kept_status, week_end_sund
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.schemas import SERIES_GRAIN, SERIES_ORDER, WEEK
 
-# The translation lookup has one row per local category; a table of that kind that outgrows this
-# bound is joined with a shuffle instead of being broadcast.
-TRANSLATION_BROADCAST_ROWS = 100_000
+# The translation lookup has one row per local category; a lookup estimated above this size is
+# joined with a shuffle instead of being broadcast.
+TRANSLATION_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def exclude_statuses(orders: DataFrame, excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -71,7 +71,7 @@ def products_english(products: DataFrame, translations: DataFrame) -> DataFrame:
     lookup = translations.select("product_category_name", "product_category_name_english")
     return (
         products.select("product_id", "product_category_name")
-        .join(broadcast_if_small(lookup, TRANSLATION_BROADCAST_ROWS), "product_category_name")
+        .join(broadcast_if_small(lookup, TRANSLATION_BROADCAST_BYTES), "product_category_name")
         .select("product_id", "product_category_name_english")
     )
 

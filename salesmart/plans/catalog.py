@@ -157,31 +157,26 @@ def referential_integrity_report(spark: SparkSession, location: str) -> DataFram
 
 def validate_orders(spark: SparkSession, location: str) -> DataFrame:
     """Quarantined orders with their reason; valid orders go to a clean table beside them."""
-    out = scratch_dir(spark, "validate_orders")
     return quality_jobs.quarantine_orders(
-        spark, read_table(spark, location, "purchase_orders"), f"{out}/clean",
-        f"{out}/quarantine",
+        spark, read_table(spark, location, "purchase_orders"), scratch_dir(spark, "orders_checked")
     )
 
 
 def validate_order_items(spark: SparkSession, location: str) -> DataFrame:
     """Quarantined order lines with their reason; valid lines go to a clean table beside them."""
-    out = scratch_dir(spark, "validate_order_items")
     return quality_jobs.quarantine_order_items(
         spark,
         read_table(spark, location, "order_items"),
         read_table(spark, location, "purchase_orders"),
         read_table(spark, location, "products"),
-        f"{out}/clean",
-        f"{out}/quarantine",
+        scratch_dir(spark, "order_items_checked"),
     )
 
 
 def parse_payment_values(spark: SparkSession, location: str) -> DataFrame:
     """Payments with their amount read as a number; unreadable ones are stored apart."""
-    out = scratch_dir(spark, "parse_payment_values")
     return quality_jobs.quarantine_payments(
-        spark, read_table(spark, location, "payments"), f"{out}/parsed", f"{out}/quarantine"
+        spark, read_table(spark, location, "payments"), scratch_dir(spark, "payments_checked")
     )
 
 

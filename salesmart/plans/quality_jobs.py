@@ -16,35 +16,42 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def quarantine_orders(spark: SparkSession, orders: DataFrame, clean_path: str,
-                      quarantine_path: str) -> DataFrame:
-    """Write valid orders and quarantined orders with their reason; return the quarantine."""
+def write_checked(valid: DataFrame, quarantined: DataFrame, root: str) -> tuple[str, str]:
+    """Write valid rows and quarantined rows (with their reason) in one job.
+
+    Both land under ``root`` as two tables, ``table=clean`` and ``table=quarantine``; writing them
+    together computes the shared checks once. Returns the two table paths.
+    """
+    both = valid.withColumn("reason", F.lit(None).cast("string")).withColumn(
+        "table", F.lit("clean")
+    ).unionByName(quarantined.withColumn("table", F.lit("quarantine")))
+    both.write.mode("overwrite").partitionBy("table").parquet(root)
+    return f"{root}/table=clean", f"{root}/table=quarantine"
+
+
+def quarantine_orders(spark: SparkSession, orders: DataFrame, root: str) -> DataFrame:
+    """Write clean and quarantined orders below ``root``; return the quarantine."""
     valid, quarantined = quality.validate_orders(orders)
-    _write(valid, clean_path)
-    _write(quarantined, quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    clean_path, quarantine_path = write_checked(valid, quarantined, root)
+    return spark.read.schema(quarantined.schema).parquet(quarantine_path)
 
 
 def quarantine_order_items(spark: SparkSession, items: DataFrame, orders: DataFrame,
-                           products: DataFrame, clean_path: str,
-                           quarantine_path: str) -> DataFrame:
-    """Write valid order lines and quarantined lines with their reason; return the quarantine."""
+                           products: DataFrame, root: str) -> DataFrame:
+    """Write clean and quarantined order lines below ``root``; return the quarantine."""
     valid, quarantined = quality.validate_order_items(items, orders, products)
-    _write(valid, clean_path)
-    _write(quarantined, quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    clean_path, quarantine_path = write_checked(valid, quarantined, root)
+    return spark.read.schema(quarantined.schema).parquet(quarantine_path)
 
 
-def quarantine_payments(spark: SparkSession, payments: DataFrame, parsed_path: str,
-                        quarantine_path: str) -> DataFrame:
-    """Write payments with readable amounts to one table and the others to a quarantine table.
+def quarantine_payments(spark: SparkSession, payments: DataFrame, root: str) -> DataFrame:
+    """Write payments with readable amounts and, as a quarantine, those without; return all rows.
 
-    Returns all rows, read back from both tables.
+    One job writes both tables below ``root``: ``parsed=true`` and ``parsed=false``.
     """
     parsed = payment_ops.parse_payment_values(payments)
-    _write(parsed.where(F.col("parsed")), parsed_path)
-    _write(parsed.where(~F.col("parsed")), quarantine_path)
-    return spark.read.parquet(parsed_path).unionByName(spark.read.parquet(quarantine_path))
+    parsed.write.mode("overwrite").partitionBy("parsed").parquet(root)
+    return spark.read.schema(parsed.schema).parquet(root).select(*parsed.columns)
 
 
 def dedupe_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root: str) -> DataFrame:
