@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions import EXCLUDED_STATUSES, is_kept_status
 from salesmart.schemas import columns_of, schema_of
 
-# Rows may arrive this long after rows with later purchase times and still count. One day more
-# than the promised lateness, as the watermark trails the latest purchase time seen.
-LATENESS = "61 days"
+# A lateness bound for ``daily_orders_stream``: rows arriving this long after rows with later
+# purchase times still count, and older dedup state is forgotten. One day more than a 60-day
+# promise, as the watermark trails the latest purchase time seen.
+LATENESS_60_DAYS = "61 days"
 
 
 def orders_feed(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,22 +57,28 @@ def read_deduplicated_orders(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def daily_orders_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int | None = None,
-                        lateness: str = LATENESS) -> StreamingQuery:
+                        lateness: str | None = None) -> StreamingQuery:
     """Distinct orders per purchase day and status group from the orders feed.
 
-    Copies of an order share its purchase time, so deduplicating on (order id, purchase time)
-    under a watermark lets the state forget orders older than the allowed lateness. Each
-    micro-batch writes its per-day counts of newly seen orders to a folder of its own, replacing
-    that folder if the batch is replayed; the daily totals are the sum over batch folders.
+    Each micro-batch writes its per-day counts of first-seen orders to a folder of its own,
+    replacing that folder if the batch is replayed; the daily totals are the sum over batch
+    folders. By default every row counts however late it arrives, and the state store keeps the
+    ids of all orders seen. With ``lateness`` (for example ``LATENESS_60_DAYS``) a watermark on
+    the purchase time bounds that state: copies of an order share its purchase time, so
+    deduplicating on (order id, purchase time) lets the state forget orders older than the bound,
+    and rows arriving later than the bound are dropped.
     """
     feed = orders_feed(spark, source_dir, files_per_batch).where(
         F.col("order_purchase_timestamp").isNotNull()
     )
-    first_seen = (
-        feed.withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicates(["order_id", "_event_time"])
-    )
+    if lateness is None:
+        first_seen = feed.dropDuplicates(["order_id"])
+    else:
+        first_seen = (
+            feed.withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
+            .withWatermark("_event_time", lateness)
+            .dropDuplicates(["order_id", "_event_time"])
+        )
     excluded = list(EXCLUDED_STATUSES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -151,3 +151,18 @@ def test_job_reads_csv_inputs(spark, workdir):
     # A rerun replaces the output with the same rows.
     again = _rows(job.weekly_sales_job(spark, workdir, out, input_format="csv"))
     assert_same_rows(again, got)
+
+
+def test_bounded_lateness_counts_rows_within_the_bound(spark, workdir):
+    base = dict(customer_id="c", order_status="delivered")
+    first = [dict(base, order_id="o1", order_purchase_timestamp=ts("2024-03-10 10:00:00"))]
+    # o2 is 30 days older than o1 and arrives after it; o2's copy arrives later still.
+    late = [dict(base, order_id="o2", order_purchase_timestamp=ts("2024-02-09 10:00:00")),
+            dict(base, order_id="o2", order_purchase_timestamp=ts("2024-02-09 10:00:00"))]
+    src, out, ck = (os.path.join(workdir, x) for x in ("in", "out", "ck"))
+    for rows in (first, late):
+        _land(frame(spark, "purchase_orders", rows), src)
+        order_streams.daily_orders_stream(
+            spark, src, out, ck, lateness=order_streams.LATENESS_60_DAYS).awaitTermination()
+    daily = sorted(tuple(r) for r in order_streams.read_daily_orders(spark, out).collect())
+    assert daily == [(dt.date(2024, 2, 9), True, 1), (dt.date(2024, 3, 10), True, 1)]
