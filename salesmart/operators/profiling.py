@@ -243,9 +243,11 @@ def untranslated_categories(products: DataFrame, translations: DataFrame,
     per_category = missing.groupBy("product_category_name").agg(
         F.countDistinct("product_id").alias("products")
     )
-    lines = items.select("product_id").join(missing, "product_id").groupBy(
-        "product_category_name"
-    ).agg(F.count(F.lit(1)).alias("lines"))
+    # Lines are counted per product before the join, so a hot product is one row there.
+    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    lines = per_product.join(missing, "product_id").groupBy("product_category_name").agg(
+        F.sum("_lines").alias("lines")
+    )
     return per_category.join(lines, "product_category_name", "left").select(
         "product_category_name",
         "products",

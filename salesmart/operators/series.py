@@ -545,3 +545,76 @@ SELECT *, (sales_value - mean) / stddev AS z FROM (
   WINDOW c AS (PARTITION BY product_category_name_english))
 WHERE stddev IS NOT NULL AND stddev > 0 AND abs(sales_value - mean) > 3 * stddev
 """
+
+
+def weekly_product_prices(orders: DataFrame, items: DataFrame,
+                          excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Units and item prices per product and purchase week of kept orders.
+
+    Price is the strongest driver of demand after seasonality; these columns are the price
+    features of a forecasting model. ``units`` counts order lines (one line per unit sold);
+    prices skip NULLs.
+    """
+    kept = orders.where(is_kept_status("order_status", excluded)).select(
+        "order_id", week_end_sunday("order_purchase_timestamp").alias(WEEK)
+    )
+    return items.join(kept, "order_id").groupBy("product_id", WEEK).agg(
+        F.count(F.lit(1)).alias("units"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
+def weekly_delivery_performance(orders: DataFrame) -> DataFrame:
+    """Delivery speed and punctuality of delivered orders per purchase week.
+
+    Late deliveries depress later demand and reviews. Per week: delivered orders (distinct ids
+    with a delivery time), mean days from purchase to delivery, and the share delivered after
+    the estimated date (compared by calendar day).
+    """
+    delivered = orders.where(
+        F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_purchase_timestamp").isNotNull()
+    ).select(
+        "order_id",
+        week_end_sunday("order_purchase_timestamp").alias(WEEK),
+        ((F.unix_micros(F.col("order_delivered_customer_date").cast("timestamp"))
+          - F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")))
+         / F.lit(86_400_000_000.0)).alias("days"),
+        (F.to_date("order_delivered_customer_date")
+         > F.to_date("order_estimated_delivery_date")).alias("late"),
+    ).distinct()
+    return delivered.groupBy(WEEK).agg(
+        F.countDistinct("order_id").alias("delivered_orders"),
+        F.avg("days").alias("avg_days_to_deliver"),
+        F.avg(F.col("late").cast("double")).alias("late_share"),
+    )
+
+
+WEEKLY_PRODUCT_PRICES_SQL = """
+SELECT i.product_id,
+       CAST(date_trunc('week', o.order_purchase_timestamp) AS DATE) + 6
+         AS order_purchase_week_end_sunday,
+       count(*) AS units, avg(i.price) AS avg_price, min(i.price) AS min_price,
+       max(i.price) AS max_price
+FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id
+WHERE o.order_status IS NOT NULL AND o.order_status NOT IN ('canceled', 'unavailable')
+GROUP BY 1, 2
+"""
+
+WEEKLY_DELIVERY_PERFORMANCE_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id,
+         CAST(date_trunc('week', order_purchase_timestamp) AS DATE) + 6
+           AS order_purchase_week_end_sunday,
+         epoch_us(order_delivered_customer_date - order_purchase_timestamp) / 86400000000.0
+           AS days,
+         CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)
+           AS late
+  FROM purchase_orders
+  WHERE order_delivered_customer_date IS NOT NULL AND order_purchase_timestamp IS NOT NULL)
+SELECT order_purchase_week_end_sunday, count(DISTINCT order_id) AS delivered_orders,
+       avg(days) AS avg_days_to_deliver, avg(CAST(late AS DOUBLE)) AS late_share
+FROM d GROUP BY 1
+"""

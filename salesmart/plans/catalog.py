@@ -384,3 +384,15 @@ def demand_forecast_model(spark: SparkSession, location: str) -> DataFrame:
 def product_demand_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Products clustered by the shape of their weekly demand."""
     return models.product_demand_clusters(_weekly_unsorted(spark, location))
+
+
+def weekly_product_prices(spark: SparkSession, location: str) -> DataFrame:
+    """Units and item prices per product and purchase week: price features for forecasting."""
+    return series.weekly_product_prices(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
+    )
+
+
+def weekly_delivery_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Delivered orders, days to deliver and late share per purchase week."""
+    return series.weekly_delivery_performance(read_table(spark, location, "purchase_orders"))

@@ -78,6 +78,9 @@ CASES = {
     "customers_dimension_merge": (catalog.customers_dimension_merge,
                                   "SELECT DISTINCT * FROM customers"),
     "scan_payments": (catalog.scan_payments, "SELECT * FROM payments"),
+    "weekly_product_prices": (catalog.weekly_product_prices, series.WEEKLY_PRODUCT_PRICES_SQL),
+    "weekly_delivery_performance": (catalog.weekly_delivery_performance,
+                                    series.WEEKLY_DELIVERY_PERFORMANCE_SQL),
 }
 
 
