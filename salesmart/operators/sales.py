@@ -80,6 +80,31 @@ def customer_locations(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "customer_city", "customer_state")
 
 
+def join_order_lines(order_weeks: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Kept orders with their order-product totals (one order, many lines)."""
+    return order_weeks.join(order_lines, "order_id")
+
+
+def join_products(facts: DataFrame, products_en: DataFrame) -> DataFrame:
+    """Facts with the English category of their product; untranslated products drop out."""
+    return facts.join(products_en, "product_id")
+
+
+def join_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Facts with the buyer's city and state; orders of unknown buyers drop out."""
+    return facts.join(customer_locations(customers), "customer_id")
+
+
+def join_sellers(facts: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Facts at order-product-seller grain with the seller's city and state."""
+    return facts.join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
+
+
+def join_payments(order_weeks: DataFrame, payments: DataFrame) -> DataFrame:
+    """Kept orders with their payments, at order grain so that each payment counts once."""
+    return order_weeks.join(payments, "order_id")
+
+
 def sales_facts(orders: DataFrame, items: DataFrame, products: DataFrame,
                 translations: DataFrame, customers: DataFrame,
                 excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -90,12 +115,15 @@ def sales_facts(orders: DataFrame, items: DataFrame, products: DataFrame,
     chooses each join strategy; adaptive execution broadcasts a side that turns out small and
     splits a partition that one hot product makes too large.
     """
+    facts = join_customers(
+        join_products(
+            join_order_lines(kept_order_weeks(orders, excluded), order_product_totals(items)),
+            products_english(products, translations),
+        ),
+        customers,
+    )
     return (
-        kept_order_weeks(orders, excluded)
-        .join(order_product_totals(items), "order_id")
-        .join(products_english(products, translations), "product_id")
-        .join(customer_locations(customers), "customer_id")
-        .select(
+        facts.select(
             "order_id",
             "customer_id",
             WEEK,
@@ -210,9 +238,8 @@ def weekly_sales_by_seller(orders: DataFrame, items: DataFrame, products: DataFr
     per_seller = _pre_aggregate(
         lines, [WEEK, "product_id", "seller_id", "customer_city", "customer_state"]
     )
-    joined = (
-        per_seller.join(products_english(products, translations), "product_id")
-        .join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
+    joined = join_sellers(
+        join_products(per_seller, products_english(products, translations)), sellers
     )
     grain = [*SERIES_GRAIN, "seller_city", "seller_state"]
     return _re_aggregate(joined, grain).select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.sales import weekly_sales_from
 from salesmart.schemas import SALES_INPUTS, SERIES_ORDER, WEEK, weekly_sales_schema
-from salesmart.sources.csv import read_csv_table
+from salesmart.sources.csv import scan_table_csv
 from salesmart.sources.sinks import (
     read_partitioned,
     read_weekly_sales,
@@ -35,8 +35,7 @@ def open_inputs(spark: SparkSession, location: str, input_format: str = "parquet
     if input_format == "parquet":
         return load_tables(spark, location, SALES_INPUTS)
     if input_format == "csv":
-        base = location.rstrip("/")
-        return {t: read_csv_table(spark, f"{base}/{t}.csv", t) for t in SALES_INPUTS}
+        return {t: scan_table_csv(spark, location, t) for t in SALES_INPUTS}
     raise ValueError(f"unknown input format {input_format!r}")
 
 

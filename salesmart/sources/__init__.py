@@ -4,7 +4,13 @@ from salesmart.sources.csv import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
     read_csv_table,
+    scan_customers,
+    scan_order_items,
+    scan_orders,
     scan_payments_csv,
+    scan_products,
+    scan_table_csv,
+    scan_translations,
     scan_untyped_csv,
     write_csv_table,
 )
@@ -25,7 +31,13 @@ __all__ = [
     "read_table",
     "read_weekly_sales",
     "replace_partitions",
+    "scan_customers",
+    "scan_order_items",
+    "scan_orders",
     "scan_payments_csv",
+    "scan_products",
+    "scan_table_csv",
+    "scan_translations",
     "scan_untyped_csv",
     "table_row_counts",
     "write_csv_table",

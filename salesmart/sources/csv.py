@@ -60,6 +60,43 @@ def read_csv_table(spark: SparkSession, path: str, table: str, **options: str) -
     )
 
 
+def scan_table_csv(spark: SparkSession, location: str, table: str,
+                   file_names: dict[str, str] | None = None) -> DataFrame:
+    """A raw table read from ``<location>/<file name>``; file names default to ``<table>.csv``."""
+    name = (file_names or {}).get(table, f"{table}.csv")
+    return read_csv_table(spark, f"{location.rstrip('/')}/{name}", table)
+
+
+def scan_customers(spark: SparkSession, location: str,
+                   file_names: dict[str, str] | None = None) -> DataFrame:
+    """Buyer accounts: id, person, zip prefix (text, leading zeros kept), city, state."""
+    return scan_table_csv(spark, location, "customers", file_names)
+
+
+def scan_orders(spark: SparkSession, location: str,
+                file_names: dict[str, str] | None = None) -> DataFrame:
+    """Orders: ids, status and the five lifecycle timestamps."""
+    return scan_table_csv(spark, location, "purchase_orders", file_names)
+
+
+def scan_order_items(spark: SparkSession, location: str,
+                     file_names: dict[str, str] | None = None) -> DataFrame:
+    """Order lines, one per unit sold, with price and freight."""
+    return scan_table_csv(spark, location, "order_items", file_names)
+
+
+def scan_products(spark: SparkSession, location: str,
+                  file_names: dict[str, str] | None = None) -> DataFrame:
+    """Products with their local category and seven measures."""
+    return scan_table_csv(spark, location, "products", file_names)
+
+
+def scan_translations(spark: SparkSession, location: str,
+                      file_names: dict[str, str] | None = None) -> DataFrame:
+    """The lookup from local to English category names."""
+    return scan_table_csv(spark, location, "category_translations", file_names)
+
+
 def scan_payments_csv(spark: SparkSession, path: str) -> DataFrame:
     """Payments with the amount kept as the text the source delivers."""
     return read_csv_table(spark, path, "payments")
