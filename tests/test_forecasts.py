@@ -149,7 +149,7 @@ def test_dense_series_fill_gaps_only(spark, weekly_pdf):
     assert dense.count() == expected
 
 
-def test_demand_model_holdout_error_is_near_naive_or_better(spark, data_root):
+def test_demand_model_beats_naive_on_holdout(spark, data_root):
     from salesmart.operators.models import holdout_errors
 
     loc = os.path.join(data_root, "sf0.01")
@@ -157,5 +157,5 @@ def test_demand_model_holdout_error_is_near_naive_or_better(spark, data_root):
     weekly = catalog._weekly_unsorted(spark, loc)
     assert row.scored_rows > 0
     assert math.isfinite(row.model_mae)
-    assert row.model_mae <= 1.25 * row.naive_mae
+    assert row.model_mae < row.naive_mae
     assert weekly.count() > 0
