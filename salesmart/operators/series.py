@@ -19,6 +19,15 @@ from salesmart.workspace import cut_lineage
 
 CATEGORY = "product_category_name_english"
 
+# Sums that decide an order or a tie are taken in exact decimal arithmetic: double sums of the
+# same values differ in their last bits with the order of addition, which would make rankings
+# depend on partitioning. Six decimals hold money exactly.
+EXACT = "decimal(38,6)"
+
+
+def _exact_sum(c: str) -> Column:
+    return F.sum(F.col(c).cast(EXACT))
+
 
 def _week_number(week: Column | str) -> Column:
     """Days since 1970-01-01 of a week's Sunday; consecutive weeks differ by 7."""
@@ -233,11 +242,12 @@ def top_products_per_category_week(weekly: DataFrame, k: int = 5) -> DataFrame:
     lets Spark keep only the leading rows of each group before the shuffle.
     """
     per_product = weekly.where(F.col(WEEK).isNotNull()).groupBy(WEEK, CATEGORY, "product_id").agg(
-        F.coalesce(F.sum("sales_value"), F.lit(0.0)).alias("sales_value")
+        F.coalesce(_exact_sum("sales_value"), F.lit(0).cast(EXACT)).alias("_exact")
     )
-    rank = F.rank().over(Window.partitionBy(WEEK, CATEGORY).orderBy(F.col("sales_value").desc()))
-    return per_product.withColumn("rank", rank).where(F.col("rank") <= k).withColumn(
-        "rank", F.col("rank").cast("int")
+    rank = F.rank().over(Window.partitionBy(WEEK, CATEGORY).orderBy(F.col("_exact").desc()))
+    return per_product.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        WEEK, CATEGORY, "product_id", F.col("_exact").cast("double").alias("sales_value"),
+        F.col("rank").cast("int").alias("rank"),
     )
 
 
@@ -266,14 +276,15 @@ def _running_share(per_key: DataFrame, key: str, value: str) -> DataFrame:
     offsets = parts.select(
         "_part",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rank_offset"),
-        F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sum_offset"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_offset"),
     )
     total = ordered.agg(F.sum(value)).scalar()
     return within.join(F.broadcast(offsets), "_part").select(
         key,
         value,
         (F.col("_rank_offset") + F.col("_local_rank")).cast("bigint").alias("rank"),
-        ((F.col("_sum_offset") + F.col("_local_sum")) / total).alias("cum_share"),
+        ((F.col("_sum_offset") + F.col("_local_sum")).cast("double") / total.cast("double"))
+        .alias("cum_share"),
     )
 
 
@@ -284,9 +295,11 @@ def abc_product_classes(weekly: DataFrame, a: float = 0.80, b: float = 0.95) ->
     up to a cumulative share of ``a``, B up to ``b`` and C the rest.
     """
     per_product = weekly.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.coalesce(F.sum("sales_value"), F.lit(0.0)).alias("sales_value")
+        F.coalesce(_exact_sum("sales_value"), F.lit(0).cast(EXACT)).alias("sales_value")
+    )
+    ranked = _running_share(per_product, "product_id", "sales_value").withColumn(
+        "sales_value", F.col("sales_value").cast("double")
     )
-    ranked = _running_share(per_product, "product_id", "sales_value")
     return ranked.withColumn(
         "abc_class",
         F.when(F.col("cum_share") <= a, "A").when(F.col("cum_share") <= b, "B").otherwise("C"),
@@ -500,21 +513,23 @@ SELECT * FROM (
                                            product_category_name_english
                               ORDER BY sales_value DESC) AS INTEGER) AS rank
   FROM (SELECT order_purchase_week_end_sunday, product_category_name_english, product_id,
-               coalesce(sum(sales_value), 0.0) AS sales_value
+               CAST(coalesce(sum(CAST(sales_value AS DECIMAL(38, 6))), 0) AS DOUBLE)
+                 AS sales_value
         FROM {_W} w WHERE order_purchase_week_end_sunday IS NOT NULL GROUP BY 1, 2, 3))
 WHERE rank <= 5
 """
 
 ABC_PRODUCT_CLASSES_SQL = f"""
-WITH p AS (SELECT product_id, coalesce(sum(sales_value), 0.0) AS sales_value
+WITH p AS (SELECT product_id,
+                  coalesce(sum(CAST(sales_value AS DECIMAL(38, 6))), 0) AS sales_value
            FROM {_W} w WHERE product_id IS NOT NULL GROUP BY 1),
 r AS (SELECT product_id, sales_value,
              row_number() OVER (ORDER BY sales_value DESC, product_id) AS rank,
-             sum(sales_value) OVER (ORDER BY sales_value DESC, product_id
-                                    ROWS UNBOUNDED PRECEDING) / sum(sales_value) OVER ()
-               AS cum_share
+             CAST(sum(sales_value) OVER (ORDER BY sales_value DESC, product_id
+                                         ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+               / CAST(sum(sales_value) OVER () AS DOUBLE) AS cum_share
       FROM p)
-SELECT product_id, sales_value, rank, cum_share,
+SELECT product_id, CAST(sales_value AS DOUBLE) AS sales_value, rank, cum_share,
        CASE WHEN cum_share <= 0.8 THEN 'A' WHEN cum_share <= 0.95 THEN 'B' ELSE 'C' END
          AS abc_class
 FROM r
