@@ -2,7 +2,7 @@
 rows lost at each step and the reasons behind them.
 
 Everything stays lazy and distributed: group counts are aggregated again in Spark, and scalars
-such as a minimum enter other expressions as scalar subqueries, never through the driver.
+such as a minimum enter other expressions as scalar subqueries, never through Spark's driver.
 """
 
 from __future__ import annotations

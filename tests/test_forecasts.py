@@ -113,12 +113,16 @@ def weekly_pdf(spark, data_root):
 
 
 def test_abc_classes_match_a_sequential_pass(spark, weekly_pdf):
+    from decimal import Decimal
+
     loc, pdf = weekly_pdf
-    per = pdf[pdf.product_id.notna()].groupby("product_id").sales_value.sum(min_count=0)
-    per = per.fillna(0.0).reset_index()
-    per = per.sort_values(["sales_value", "product_id"], ascending=[False, True])
-    total = per.sales_value.sum()
-    cum = per.sales_value.cumsum() / total
+    # Exact sums, so that equal totals tie whatever the order of addition.
+    values = pdf[pdf.product_id.notna()].assign(
+        exact=lambda d: [Decimal(0) if v != v else Decimal(f"{v:.6f}") for v in d.sales_value])
+    per = values.groupby("product_id").exact.sum().reset_index()
+    per = per.sort_values(["exact", "product_id"], ascending=[False, True])
+    total = float(per.exact.sum())
+    cum = [float(c) / total for c in per.exact.cumsum()]
     expected = {pid: (i + 1, c) for i, (pid, c) in enumerate(zip(per.product_id, cum))}
     got = catalog.abc_product_classes(spark, loc).collect()
     assert len(got) == len(expected)
