@@ -133,3 +133,26 @@ def test_csv_write_keeps_null_empty_and_spaces(spark, workdir):
     csv_io.write_csv_table(df, path)
     back = csv_io.read_csv_table(spark, path, "reviews")
     assert same_multiset(df, back).first().same_rows
+
+
+def test_job_files_are_sorted_in_series_order(spark, small_tables, workdir):
+    import pyarrow.parquet as pq
+
+    from salesmart.plans.job import weekly_sales_job
+    from salesmart.schemas import SERIES_ORDER
+
+    out = os.path.join(workdir, "job")
+    weekly_sales_job(spark, small_tables, out)
+    checked = 0
+    for folder in sorted(os.listdir(out)):
+        if not folder.startswith(WEEK):
+            continue
+        for name in os.listdir(os.path.join(out, folder)):
+            if not name.endswith(".parquet"):
+                continue
+            rows = pq.read_table(os.path.join(out, folder, name)).to_pylist()
+            keys = [tuple((r[c] is not None, r[c] or "") for c in SERIES_ORDER if c != WEEK)
+                    for r in rows]
+            assert keys == sorted(keys)
+            checked += 1
+    assert checked > 0
