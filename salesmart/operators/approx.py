@@ -1,9 +1,9 @@
 """Approximate answers that cost less than exact ones: sketches, quantiles and samples.
 
 Distinct counts use HyperLogLog++ and quantiles Spark's approximate percentile, both merged from
-per-task partial states without shuffling the raw values. Samples are drawn by hashing order ids
-with a seed, so a sample is reproducible, independent of partitioning, and can be applied as a
-filter at the scan of every table that carries the order id.
+per-task partial states without shuffling the raw values. Order samples rank orders by a seeded
+hash of their id, so a sample is reproducible and independent of partitioning; only the sampled
+orders and their lines then go through the expensive joins.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import EXCLUDED_STATUSES, is_kept_status, week_end_sunday
-from salesmart.operators.sales import products_english
+from salesmart.operators.sales import products_english, sales_facts
 from salesmart.schemas import WEEK
 
 CATEGORY = "product_category_name_english"
@@ -126,8 +126,6 @@ def approx_weekly_category_sales(orders: DataFrame, items: DataFrame, products:
     with probability ``fraction``; only the sampled orders and their lines go through the joins
     of the weekly sales build, and sums are divided by ``fraction``.
     """
-    from salesmart.operators.sales import sales_facts
-
     value = items.groupBy("order_id").agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("_v"))
     population = (
         orders.where(is_kept_status("order_status", excluded))

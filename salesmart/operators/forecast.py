@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.series import CATEGORY, _category_series
+from salesmart.operators.sales import WEEKLY_SALES_SQL
+from salesmart.operators.series import (
+    CATEGORY,
+    DENSE_CATEGORY_SERIES_SQL,
+    _category_series,
+)
 from salesmart.schemas import WEEK
 
 HORIZONS = 4
@@ -231,8 +236,6 @@ def linear_trend(weekly_categories: DataFrame) -> DataFrame:
 # Reference SQL, for checking the Spark plans on an independent engine. Recursions are written
 # as recursive common table expressions over the dense series.
 def _dense_sql() -> str:
-    from salesmart.operators.series import DENSE_CATEGORY_SERIES_SQL
-
     return f"""
 d AS (
   SELECT product_category_name_english AS c, order_purchase_week_end_sunday AS wk,
@@ -317,8 +320,6 @@ GROUP BY f.c, f.n, f.intercept, f.slope, f.lo, f.hi
 
 
 def _croston_sql() -> str:
-    from salesmart.operators.sales import WEEKLY_SALES_SQL
-
     return f"""
 WITH RECURSIVE p AS (
   SELECT product_id, order_purchase_week_end_sunday AS wk, sum(sales_items) AS x
