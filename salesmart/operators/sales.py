@@ -319,3 +319,44 @@ WEEKLY_SALES_RANGE_SQL = f"""
 SELECT * FROM ({WEEKLY_SALES_SQL}) w
 WHERE order_purchase_week_end_sunday BETWEEN DATE '2023-01-01' AND DATE '2023-03-26'
 """
+
+EXCLUDE_STATUSES_SQL = """
+SELECT * FROM purchase_orders
+WHERE order_status IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+"""
+
+ORDER_WEEK_START_SQL = """
+SELECT order_id, order_purchase_timestamp, date_trunc('week', order_purchase_timestamp) AS week_start
+FROM purchase_orders
+"""
+
+ORDER_WEEK_END_SUNDAY_SQL = """
+SELECT order_id, order_purchase_timestamp,
+       CAST(date_trunc('week', order_purchase_timestamp) AS DATE) + 6 AS week_end_sunday
+FROM purchase_orders
+"""
+
+JOIN_ORDER_LINES_SQL = f"""
+SELECT l.order_id, k.customer_id, k.order_purchase_week_end_sunday, l.product_id,
+       l.sales_value, l.sales_items, l.shipping_cost
+FROM ({KEPT_ORDERS_SQL}) k JOIN ({ORDER_PRODUCT_TOTALS_SQL}) l ON k.order_id = l.order_id
+"""
+
+JOIN_PRODUCTS_SQL = f"""
+SELECT j.product_id, j.order_id, j.customer_id, j.order_purchase_week_end_sunday,
+       j.sales_value, j.sales_items, j.shipping_cost, e.product_category_name_english
+FROM ({JOIN_ORDER_LINES_SQL}) j JOIN ({PRODUCTS_ENGLISH_SQL}) e ON j.product_id = e.product_id
+"""
+
+JOIN_SELLERS_SQL = f"""
+SELECT l.seller_id, l.order_id, k.customer_id, k.order_purchase_week_end_sunday, l.product_id,
+       l.sales_value, l.sales_items, l.shipping_cost, s.seller_city, s.seller_state
+FROM ({KEPT_ORDERS_SQL}) k JOIN ({ORDER_PRODUCT_SELLER_TOTALS_SQL}) l ON k.order_id = l.order_id
+JOIN sellers s ON l.seller_id = s.seller_id
+"""
+
+JOIN_PAYMENTS_SQL = f"""
+SELECT k.order_id, k.customer_id, k.order_purchase_week_end_sunday, p.payment_sequential,
+       p.payment_type, p.payment_installments, p.payment_value
+FROM ({KEPT_ORDERS_SQL}) k JOIN payments p ON k.order_id = p.order_id
+"""

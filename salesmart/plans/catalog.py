@@ -19,6 +19,7 @@ from salesmart.operators import (
     sales,
     series,
 )
+from salesmart.functions import week_end_sunday, week_start
 from salesmart.plans import dimensions, exports, job, quality_jobs
 from salesmart.sources import sinks, tables
 from salesmart.sources.tables import read_table
@@ -396,3 +397,57 @@ def weekly_product_prices(spark: SparkSession, location: str) -> DataFrame:
 def weekly_delivery_performance(spark: SparkSession, location: str) -> DataFrame:
     """Delivered orders, days to deliver and late share per purchase week."""
     return series.weekly_delivery_performance(read_table(spark, location, "purchase_orders"))
+
+
+def exclude_statuses(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose status counts as a sale, all columns."""
+    return sales.exclude_statuses(read_table(spark, location, "purchase_orders"))
+
+
+def order_week_start(spark: SparkSession, location: str) -> DataFrame:
+    """Each order with Monday 00:00 of its purchase week."""
+    orders = read_table(spark, location, "purchase_orders")
+    return orders.select("order_id", "order_purchase_timestamp",
+                         week_start("order_purchase_timestamp").alias("week_start"))
+
+
+def order_week_end_sunday(spark: SparkSession, location: str) -> DataFrame:
+    """Each order with the Sunday closing its purchase week."""
+    orders = read_table(spark, location, "purchase_orders")
+    return orders.select("order_id", "order_purchase_timestamp",
+                         week_end_sunday("order_purchase_timestamp").alias("week_end_sunday"))
+
+
+def join_order_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Kept orders with their order-product totals."""
+    return sales.join_order_lines(
+        sales.kept_order_weeks(read_table(spark, location, "purchase_orders")),
+        sales.order_product_totals(read_table(spark, location, "order_items")),
+    )
+
+
+def join_products(spark: SparkSession, location: str) -> DataFrame:
+    """Kept order lines with the English category of their product."""
+    return sales.join_products(join_order_lines(spark, location), products_english(spark, location))
+
+
+def join_sellers(spark: SparkSession, location: str) -> DataFrame:
+    """Kept orders' order-product-seller totals with the seller's city and state."""
+    facts = sales.join_order_lines(
+        sales.kept_order_weeks(read_table(spark, location, "purchase_orders")),
+        sales.order_product_seller_totals(read_table(spark, location, "order_items")),
+    )
+    return sales.join_sellers(facts, read_table(spark, location, "sellers"))
+
+
+def join_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Kept orders with their payments, at order grain."""
+    return sales.join_payments(
+        sales.kept_order_weeks(read_table(spark, location, "purchase_orders")),
+        read_table(spark, location, "payments"),
+    )
+
+
+def weekly_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly sales in no particular order, the input of the derived series."""
+    return _weekly_unsorted(spark, location)

@@ -79,6 +79,14 @@ CASES = {
                                   "SELECT DISTINCT * FROM customers"),
     "scan_payments": (catalog.scan_payments, "SELECT * FROM payments"),
     "weekly_product_prices": (catalog.weekly_product_prices, series.WEEKLY_PRODUCT_PRICES_SQL),
+    "exclude_statuses": (catalog.exclude_statuses, sales.EXCLUDE_STATUSES_SQL),
+    "order_week_start": (catalog.order_week_start, sales.ORDER_WEEK_START_SQL),
+    "order_week_end_sunday": (catalog.order_week_end_sunday, sales.ORDER_WEEK_END_SUNDAY_SQL),
+    "join_order_lines": (catalog.join_order_lines, sales.JOIN_ORDER_LINES_SQL),
+    "join_products": (catalog.join_products, sales.JOIN_PRODUCTS_SQL),
+    "join_sellers": (catalog.join_sellers, sales.JOIN_SELLERS_SQL),
+    "join_payments": (catalog.join_payments, sales.JOIN_PAYMENTS_SQL),
+    "weekly_totals": (catalog.weekly_totals, sales.WEEKLY_SALES_SQL),
     "weekly_delivery_performance": (catalog.weekly_delivery_performance,
                                     series.WEEKLY_DELIVERY_PERFORMANCE_SQL),
 }
