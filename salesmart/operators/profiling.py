@@ -124,8 +124,9 @@ def group_size_histogram(df: DataFrame, keys: KeySet = "product_id", bins: int =
     size, one bin holds them all with equal bounds.
     """
     sizes = key_counts(df, keys).select(F.col("count").alias("n"))
-    bounds = sizes.agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    # One scalar subquery carries both bounds into the expressions below.
+    bounds = sizes.agg(F.struct(F.min("n").alias("lo"), F.max("n").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))
     binned = sizes.select(
         F.when(lo == hi, F.lit(0))
