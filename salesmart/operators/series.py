@@ -384,8 +384,9 @@ def weekly_delivery_performance(orders: DataFrame) -> DataFrame:
     ).select(
         "order_id",
         week_end_sunday("order_purchase_timestamp").alias(WEEK),
-        ((F.unix_micros(F.col("order_delivered_customer_date").cast("timestamp"))
-          - F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")))
+        # Wall-clock difference, independent of the session time zone.
+        (F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
+                          F.col("order_delivered_customer_date"))
          / F.lit(86_400_000_000.0)).alias("days"),
         (F.to_date("order_delivered_customer_date")
          > F.to_date("order_estimated_delivery_date")).alias("late"),

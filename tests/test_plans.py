@@ -56,3 +56,19 @@ def test_preview_is_a_top_k(spark, loc):
 def test_skew_report_scans_weekly_sales_once(spark, loc):
     plan = catalog.partition_skew(spark, loc)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Expand") == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, loc):
+    def run():
+        return (sorted(map(tuple, catalog.weekly_sales(spark, loc).collect()), key=str),
+                sorted(map(tuple, catalog.weekly_delivery_performance(spark, loc).collect()),
+                       key=str),
+                sorted(map(tuple, catalog.kept_order_weeks(spark, loc).collect()), key=str))
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
