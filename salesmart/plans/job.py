@@ -5,7 +5,8 @@ output location with Parquet partitioned by week. Files are committed by Spark's
 only when every task has finished, so a failed or stopped run leaves either the previous output or
 nothing half-written, and a rerun produces the same output.
 
-Run it with ``spark-submit -m salesmart.plans.job --input IN --output OUT``.
+Run it with ``spark-submit --py-files salesmart.zip salesmart/plans/job.py --input IN --output OUT``
+or, on one machine, ``python -m salesmart.plans.job --input IN --output OUT``.
 """
 
 from __future__ import annotations
