@@ -166,3 +166,19 @@ def test_bounded_lateness_counts_rows_within_the_bound(spark, workdir):
             spark, src, out, ck, lateness=order_streams.LATENESS_60_DAYS).awaitTermination()
     daily = sorted(tuple(r) for r in order_streams.read_daily_orders(spark, out).collect())
     assert daily == [(dt.date(2024, 2, 9), True, 1), (dt.date(2024, 3, 10), True, 1)]
+
+
+def test_lines_wait_several_batches_for_their_order(spark, workdir):
+    t = edge_tables(spark)
+    orders, items = t["purchase_orders"], t["order_items"]
+    dims = (t["products"], t["category_translations"], t["customers"])
+    store = WeeklySalesStore(spark, os.path.join(workdir, "store"))
+    first = F.col("order_id").isin("o1", "o2")
+    # Batch 1: every line but no order; batch 2: two orders; batch 3: the remaining orders.
+    store.merge("b1", orders.limit(0), items, *dims)
+    assert store.read().count() == 0
+    after_two = _rows(store.merge("b2", orders.where(first), items.limit(0), *dims))
+    assert_same_rows(after_two, _rows(weekly_sales_from(
+        {**t, "purchase_orders": orders.where(first)}, sort=False)))
+    store.merge("b3", orders.where(~first), items.limit(0), *dims)
+    assert_same_rows(_rows(store.read()), _rows(weekly_sales_from(t, sort=False)))
