@@ -122,20 +122,29 @@ def approx_weekly_category_sales(orders: DataFrame, items: DataFrame, products:
                                  excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Weekly sales value per category estimated from a sample of orders, scaled up.
 
-    Orders are sampled systematically within each purchase week in order of their item value, each
-    with probability ``fraction``; only the sampled orders and their lines go through the joins
-    of the weekly sales build, and sums are divided by ``fraction``.
+    Orders of each purchase week are ranked by main category (the category of their largest
+    translated line) and then by item value, and drawn systematically from a random start. Every
+    order has probability ``fraction``; every week gets its share of orders, every category
+    within a week nearly its share, and the sample spreads over small and large orders. Only the sampled
+    orders and their lines go through the buyer join and the weekly aggregation, and sums are
+    divided by ``fraction``.
     """
-    value = items.groupBy("order_id").agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("_v"))
+    lines = items.groupBy("order_id", "product_id").agg(
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("_v")
+    ).join(products_english(products, translations), "product_id")
+    main = lines.groupBy("order_id").agg(
+        F.max_by(CATEGORY, F.struct("_v", "product_id", CATEGORY)).alias("_main"),
+        F.sum("_v").alias("_v"),
+    )
     population = (
         orders.where(is_kept_status("order_status", excluded))
         .select("order_id", week_end_sunday("order_purchase_timestamp").alias(WEEK))
         .distinct()
-        .join(value, "order_id")
+        .join(main, "order_id")
         .withColumn("_stratum", F.coalesce(F.col(WEEK).cast("string"), F.lit("none")))
     )
-    chosen = systematic_sample(population, ["_stratum"], [F.col("_v")], fraction, seed,
-                               "order_id").select("order_id")
+    chosen = systematic_sample(population, ["_stratum"], [F.col("_main"), F.col("_v")],
+                               fraction, seed, "order_id").select("order_id")
     facts = sales_facts(
         orders.join(chosen, "order_id", "left_semi"),
         items.join(chosen, "order_id", "left_semi"),
