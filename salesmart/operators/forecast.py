@@ -9,7 +9,7 @@ week indexes) inside the JVM; missing weeks read as 0.0 where the method asks fo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.sales import WEEKLY_SALES_SQL
@@ -82,21 +82,19 @@ def category_maps(weekly_categories: DataFrame) -> DataFrame:
     return series_maps(_category_series(weekly_categories), CATEGORY)
 
 
-def ses_forecast(weekly_categories: DataFrame, alpha: float = SES_ALPHA,
-                 horizons: int = HORIZONS) -> DataFrame:
-    """Simple exponential smoothing per category; the forecast is flat at the last level."""
+def ses_state(weekly_categories: DataFrame, alpha: float = SES_ALPHA) -> DataFrame:
+    """Per category: last week and the smoothed level after it."""
     maps = category_maps(weekly_categories)
     level = F.aggregate(
         _steps(2), _x(F.lit(1)), lambda acc, t: F.lit(alpha) * _x(t) + F.lit(1 - alpha) * acc
     )
-    return _with_horizons(maps.withColumn("level", level), horizons).select(
-        *_horizons(F.col("level"))
-    )
+    return maps.select(CATEGORY, "first", "last", level.alias("level"),
+                       F.lit(0.0).alias("trend"))
 
 
-def holt_forecast(weekly_categories: DataFrame, alpha: float = HOLT_ALPHA,
-                  beta: float = HOLT_BETA, horizons: int = HORIZONS) -> DataFrame:
-    """Holt's linear trend per category (series of at least two weeks); may go negative."""
+def holt_state(weekly_categories: DataFrame, alpha: float = HOLT_ALPHA,
+               beta: float = HOLT_BETA) -> DataFrame:
+    """Per category with at least two weeks: last week, level and trend after it."""
     maps = category_maps(weekly_categories).where(F.col("n") >= 2)
     init = F.struct(_x(F.lit(1)).alias("level"), (_x(F.lit(2)) - _x(F.lit(1))).alias("trend"))
 
@@ -106,8 +104,23 @@ def holt_forecast(weekly_categories: DataFrame, alpha: float = HOLT_ALPHA,
         return F.struct(level.alias("level"), trend.alias("trend"))
 
     state = F.aggregate(_steps(2), init, step)
-    fitted = _with_horizons(maps.withColumn("s", state), horizons)
-    return fitted.select(*_horizons(F.col("s.level") + F.col("h") * F.col("s.trend")))
+    return maps.select(CATEGORY, "first", "last", state["level"].alias("level"),
+                       state["trend"].alias("trend"))
+
+
+def ses_forecast(weekly_categories: DataFrame, alpha: float = SES_ALPHA,
+                 horizons: int = HORIZONS) -> DataFrame:
+    """Simple exponential smoothing per category; the forecast is flat at the last level."""
+    return _with_horizons(ses_state(weekly_categories, alpha), horizons).select(
+        *_horizons(F.col("level"))
+    )
+
+
+def holt_forecast(weekly_categories: DataFrame, alpha: float = HOLT_ALPHA,
+                  beta: float = HOLT_BETA, horizons: int = HORIZONS) -> DataFrame:
+    """Holt's linear trend per category (series of at least two weeks); may go negative."""
+    fitted = _with_horizons(holt_state(weekly_categories, alpha, beta), horizons)
+    return fitted.select(*_horizons(F.col("level") + F.col("h") * F.col("trend")))
 
 
 def croston_forecast(weekly: DataFrame, alpha: float = CROSTON_ALPHA) -> DataFrame:
@@ -194,6 +207,55 @@ def forecast_backtest(weekly_categories: DataFrame, weeks: int = BACKTEST_WEEKS,
     )
 
 
+def forecast_accuracy(weekly_categories: DataFrame, weeks: int = BACKTEST_WEEKS,
+                      season_days: int = SEASON_DAYS) -> DataFrame:
+    """Held-out error of four forecasting methods per category, to choose one per series.
+
+    The holdout is the last ``weeks`` weeks before the latest week over all categories. Naive,
+    seasonal naive, exponential smoothing and Holt's trend are fitted on each category's weeks
+    before the holdout and forecast every holdout week (smoothing forecasts run on from the last
+    fitted week). Missing weeks count as 0.0. Columns: category, ``model``, ``mae`` over the
+    holdout, ``actual_total`` and ``best`` (lowest error of the category; ties all best).
+    """
+    series = _category_series(weekly_categories)
+    latest = series.agg(F.max(WEEK)).scalar()
+    start = F.date_sub(latest, 7 * (weeks - 1))
+    train = series.where(F.col(WEEK) < start)
+    values = series.groupBy(CATEGORY).agg(
+        F.map_from_entries(F.collect_list(F.struct(WEEK, "sales_value"))).alias("v")
+    )
+    holdout = train.select(CATEGORY).distinct().select(
+        CATEGORY,
+        F.explode(F.sequence(start, latest, F.expr("INTERVAL 7 DAYS"))).alias(WEEK),
+    ).join(values, CATEGORY)
+
+    def value_at(d: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.col("v"), d), F.lit(0.0))
+
+    grid = holdout.select(CATEGORY, WEEK, "v", value_at(F.col(WEEK)).alias("actual"))
+    smooth = ses_state(train).withColumn("model", F.lit("ses")).unionByName(
+        holt_state(train).withColumn("model", F.lit("holt"))
+    )
+    ahead = (F.datediff(F.col(WEEK), F.col("last")) / 7).cast("double")
+    smoothed = grid.join(smooth, CATEGORY).select(
+        CATEGORY, "model", "actual", (F.col("level") + ahead * F.col("trend")).alias("forecast")
+    )
+    naive = grid.select(
+        CATEGORY, F.lit("naive").alias("model"), "actual",
+        value_at(F.date_sub(start, 7)).alias("forecast"),
+    )
+    seasonal = grid.select(
+        CATEGORY, F.lit("seasonal_naive").alias("model"), "actual",
+        value_at(F.date_sub(F.col(WEEK), season_days)).alias("forecast"),
+    )
+    scored = naive.unionByName(seasonal).unionByName(smoothed).groupBy(CATEGORY, "model").agg(
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"),
+        F.sum("actual").alias("actual_total"),
+    )
+    best = F.min("mae").over(Window.partitionBy(CATEGORY))
+    return scored.withColumn("best", F.col("mae") == best)
+
+
 def linear_trend(weekly_categories: DataFrame) -> DataFrame:
     """Least-squares line through each category's dense weekly series (index 1..n)."""
     maps = category_maps(weekly_categories).where(F.col("n") >= 2)

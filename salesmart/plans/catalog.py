@@ -451,3 +451,8 @@ def join_payments(spark: SparkSession, location: str) -> DataFrame:
 def weekly_totals(spark: SparkSession, location: str) -> DataFrame:
     """Weekly sales in no particular order, the input of the derived series."""
     return _weekly_unsorted(spark, location)
+
+
+def category_forecast_accuracy(spark: SparkSession, location: str) -> DataFrame:
+    """Held-out error of naive, seasonal naive, smoothing and Holt forecasts per category."""
+    return forecast.forecast_accuracy(_category_weekly(spark, location))

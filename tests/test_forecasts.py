@@ -163,3 +163,46 @@ def test_demand_model_beats_naive_on_holdout(spark, data_root):
     assert math.isfinite(row.model_mae)
     assert row.model_mae < row.naive_mae
     assert weekly.count() > 0
+
+
+def test_forecast_accuracy_matches_a_direct_computation(spark):
+    rows = [("a", dt.date(2024, 1, 7) + dt.timedelta(days=7 * i), float(v))
+            for i, v in enumerate([3, 5, 0, 4, 6, 2, 7, 1, 9, 4, 8, 6])]
+    rows += [("b", dt.date(2024, 3, 10), 2.0), ("b", dt.date(2024, 3, 24), 5.0)]
+    wc = _weekly_categories(spark, rows)
+    got = {(r[0], r.model): r for r in forecast.forecast_accuracy(wc, weeks=4).collect()}
+    latest = max(w for _, w, _ in rows)
+    start = latest - dt.timedelta(days=21)
+    for cat in "ab":
+        pts = {w: v for c, w, v in rows if c == cat}
+        train = {w: v for w, v in pts.items() if w < start}
+        if not train:
+            assert (cat, "naive") not in got
+            continue
+        first, last, x = _dense(train)
+        weeks = [start + dt.timedelta(days=7 * i) for i in range(4)]
+        actual = [pts.get(w, 0.0) for w in weeks]
+        level = x[0]
+        for v in x[1:]:
+            level = 0.3 * v + 0.7 * level
+        naive = pts.get(start - dt.timedelta(days=7), 0.0)
+        seasonal = [pts.get(w - dt.timedelta(days=364), 0.0) for w in weeks]
+        mae = {
+            "naive": sum(abs(a - naive) for a in actual) / 4,
+            "seasonal_naive": sum(abs(a - s) for a, s in zip(actual, seasonal)) / 4,
+            "ses": sum(abs(a - level) for a in actual) / 4,
+        }
+        if len(x) >= 2:
+            lv, tr = x[0], x[1] - x[0]
+            for v in x[1:]:
+                new = 0.3 * v + 0.7 * (lv + tr)
+                tr = 0.1 * (new - lv) + 0.9 * tr
+                lv = new
+            mae["holt"] = sum(abs(a - (lv + ((w - last).days / 7) * tr))
+                              for a, w in zip(actual, weeks)) / 4
+        for model, value in mae.items():
+            assert got[(cat, model)].mae == pytest.approx(value)
+            assert got[(cat, model)].actual_total == pytest.approx(sum(actual))
+        best = min(mae.values())
+        assert {m for m, v in mae.items() if v == pytest.approx(best)} == {
+            m for (c, m), r in got.items() if c == cat and r.best}
