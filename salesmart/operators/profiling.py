@@ -69,15 +69,26 @@ def _grouped_sizes(df: DataFrame, key_sets: list[list[str]]) -> DataFrame:
     return counted.select(set_id.alias("set_id"), "n")
 
 
+def _key_sets(key_sets) -> list[list[str]]:
+    """A column name or a list of names is one key set; a list of those is several."""
+    if isinstance(key_sets, str):
+        return [[key_sets]]
+    items = list(key_sets)
+    if items and all(isinstance(k, str) for k in items):
+        return [items]
+    return [_keys(k) for k in items]
+
+
 def partition_skew(df: DataFrame,
-                   key_sets: Iterable[KeySet] = DEFAULT_SKEW_KEY_SETS) -> DataFrame:
+                   key_sets: KeySet | Iterable[KeySet] = DEFAULT_SKEW_KEY_SETS) -> DataFrame:
     """Largest key group divided by the mean group size, one row per key set.
 
+    ``key_sets`` is a column name, a list of names forming one key, or a list of such keys.
     Columns: ``key_set`` (column names joined by commas), ``rows``, ``groups``, ``max_group``,
     ``mean_group`` and ``skew``. This describes key groups, not Spark tasks, and is not the
     statistical skewness. With no rows, ``groups`` and ``max_group`` are 0 and the ratios NULL.
     """
-    sets = [_keys(k) for k in key_sets]
+    sets = _key_sets(key_sets)
     names = [",".join(k) for k in sets]
     sizes = _grouped_sizes(df, sets).groupBy("set_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("groups"), F.max("n").alias("max_group")

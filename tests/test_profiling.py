@@ -67,3 +67,13 @@ def test_empty_input(spark):
     assert (summary.groups, summary.mean, summary.stddev, summary.min, summary.max) == (
         0, None, None, None, None)
     assert profiling.group_size_histogram(empty).count() == 0
+
+
+def test_key_set_arguments(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "product_id STRING, w INT")
+    assert [r.key_set for r in profiling.partition_skew(df, "product_id").collect()] == [
+        "product_id"]
+    assert [r.key_set for r in profiling.partition_skew(df, ["product_id", "w"]).collect()] == [
+        "product_id,w"]
+    many = profiling.partition_skew(df, [("product_id",), ("w",)]).collect()
+    assert sorted(r.key_set for r in many) == ["product_id", "w"]
