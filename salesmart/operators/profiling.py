@@ -107,9 +107,10 @@ def partition_skew(df: DataFrame,
     )
 
 
-def group_size_summary(df: DataFrame, groupings: Iterable[str] = SIZE_GROUPINGS) -> DataFrame:
+def group_size_summary(df: DataFrame,
+                       groupings: str | Iterable[str] = SIZE_GROUPINGS) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of group sizes per grouping column."""
-    names = list(groupings)
+    names = [groupings] if isinstance(groupings, str) else list(groupings)
     sizes = _grouped_sizes(df, [[g] for g in names]).groupBy("set_id").agg(
         F.count(F.lit(1)).alias("groups"),
         F.avg("n").alias("mean"),
