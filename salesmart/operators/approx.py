@@ -182,7 +182,7 @@ def approx_partition_skew(items: DataFrame, key: str = "product_id",
         F.lit(fraction).alias("sample_fraction"),
         rows.alias("rows_estimate"),
         max_group.alias("max_group_estimate"),
-        (max_group * groups / rows).alias("skew_estimate"),
+        F.try_divide(max_group * groups, rows).alias("skew_estimate"),
     )
 
 

@@ -147,7 +147,7 @@ def weekly_review_scores(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"),
         F.count(score).alias("scored"),
         F.avg(score).alias("avg_score"),
-        (F.count_if(score.isin(1, 2)) / F.count(score)).alias("low_share"),
+        F.try_divide(F.count_if(score.isin(1, 2)), F.count(score)).alias("low_share"),
         F.count_if(F.col("review_comment_message").rlike(r"\S")).alias("commented"),
     ).withColumn("low_share", F.when(F.col("scored") > 0, F.col("low_share")))
 
@@ -276,8 +276,8 @@ def _running_share(per_key: DataFrame, key: str, value: str) -> DataFrame:
         key,
         value,
         (F.col("_rank_offset") + F.col("_local_rank")).cast("bigint").alias("rank"),
-        ((F.col("_sum_offset") + F.col("_local_sum")).cast("double") / total.cast("double"))
-        .alias("cum_share"),
+        F.try_divide((F.col("_sum_offset") + F.col("_local_sum")).cast("double"),
+                     total.cast("double")).alias("cum_share"),
     )
 
 
@@ -323,7 +323,7 @@ def product_demand_profile(weekly: DataFrame) -> DataFrame:
     )
     span = (F.datediff(F.col("last_week"), F.col("first_week")) / 7 + 1).cast("int")
     adi = F.col("span_weeks") / F.col("active_weeks")
-    cv2 = F.pow(F.col("_sd") / F.col("_mean"), 2)
+    cv2 = F.pow(F.try_divide(F.col("_sd"), F.col("_mean")), 2)
     out = stats.withColumn("span_weeks", span).withColumn("adi", adi).withColumn("cv2", cv2)
     demand = (
         F.when((F.col("adi") < ADI_CUTOFF) & (F.col("cv2") < CV2_CUTOFF), "smooth")
@@ -349,7 +349,7 @@ def category_outlier_weeks(weekly_categories: DataFrame, threshold: float = 3.0)
     return scored.where(
         F.col("stddev").isNotNull() & (F.col("stddev") > 0)
         & (F.abs(F.col("sales_value") - F.col("mean")) > F.lit(threshold) * F.col("stddev"))
-    ).withColumn("z", (F.col("sales_value") - F.col("mean")) / F.col("stddev"))
+    ).withColumn("z", F.try_divide(F.col("sales_value") - F.col("mean"), F.col("stddev")))
 
 
 def weekly_product_prices(orders: DataFrame, items: DataFrame,
