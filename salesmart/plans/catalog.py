@@ -208,10 +208,7 @@ def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def weekly_category_sales(spark: SparkSession, location: str) -> DataFrame:
-    return series.weekly_category_sales(_weekly_unsorted(spark, location))
-
-
-def _category_weekly(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly totals per English category: the input of the category forecasts."""
     return series.weekly_category_sales(_weekly_unsorted(spark, location))
 
 
@@ -256,7 +253,7 @@ def rolling_sales_4w(spark: SparkSession, location: str) -> DataFrame:
 
 
 def category_lag_features(spark: SparkSession, location: str) -> DataFrame:
-    return series.category_lag_features(_category_weekly(spark, location))
+    return series.category_lag_features(weekly_category_sales(spark, location))
 
 
 def top_products_per_category_week(spark: SparkSession, location: str) -> DataFrame:
@@ -272,15 +269,15 @@ def product_demand_profile(spark: SparkSession, location: str) -> DataFrame:
 
 
 def category_outlier_weeks(spark: SparkSession, location: str) -> DataFrame:
-    return series.category_outlier_weeks(_category_weekly(spark, location))
+    return series.category_outlier_weeks(weekly_category_sales(spark, location))
 
 
 def category_ses_forecast(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.ses_forecast(_category_weekly(spark, location))
+    return forecast.ses_forecast(weekly_category_sales(spark, location))
 
 
 def category_holt_forecast(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.holt_forecast(_category_weekly(spark, location))
+    return forecast.holt_forecast(weekly_category_sales(spark, location))
 
 
 def product_croston_forecast(spark: SparkSession, location: str) -> DataFrame:
@@ -288,15 +285,15 @@ def product_croston_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 
 def category_seasonal_naive_forecast(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.seasonal_naive_forecast(_category_weekly(spark, location))
+    return forecast.seasonal_naive_forecast(weekly_category_sales(spark, location))
 
 
 def category_forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.forecast_backtest(_category_weekly(spark, location))
+    return forecast.forecast_backtest(weekly_category_sales(spark, location))
 
 
 def category_linear_trend(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.linear_trend(_category_weekly(spark, location))
+    return forecast.linear_trend(weekly_category_sales(spark, location))
 
 
 def write_partitioned(spark: SparkSession, location: str) -> DataFrame:
@@ -455,4 +452,4 @@ def weekly_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def category_forecast_accuracy(spark: SparkSession, location: str) -> DataFrame:
     """Held-out error of naive, seasonal naive, smoothing and Holt forecasts per category."""
-    return forecast.forecast_accuracy(_category_weekly(spark, location))
+    return forecast.forecast_accuracy(weekly_category_sales(spark, location))
