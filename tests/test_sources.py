@@ -156,3 +156,13 @@ def test_job_files_are_sorted_in_series_order(spark, small_tables, workdir):
             assert keys == sorted(keys)
             checked += 1
     assert checked > 0
+
+
+def test_command_line_runner_stores_a_job_result(spark, small_tables, workdir):
+    from salesmart.plans import run
+
+    assert {"weekly_sales", "partition_skew", "csv_round_trip"} <= set(run.job_names())
+    out = os.path.join(workdir, "skew")
+    run.main(["partition_skew", small_tables, out])
+    stored = spark.read.parquet(out)
+    assert stored.count() == 4 and "skew" in stored.columns
