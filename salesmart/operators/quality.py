@@ -157,30 +157,39 @@ def referential_integrity_report(
         relations: Iterable[tuple[str, str, str, str]] = RELATIONS) -> DataFrame:
     """Child rows whose reference is NULL or finds no parent, per relation.
 
-    Child rows are first counted per reference value, so a hot reference costs one row in the
-    anti-join instead of all of its rows.
+    All relations are checked together: child references of every relation are tagged with the
+    relation's name and counted per value in one aggregation, so a hot reference costs one row
+    afterwards; parent keys are tagged the same way, and one join and one aggregation give every
+    relation's counts.
     """
-    parts = []
-    for child, ccol, parent, pcol in relations:
-        refs = tables[child].groupBy(F.col(ccol).alias("_ref")).agg(F.count(F.lit(1)).alias("n"))
-        parents = tables[parent].select(F.col(pcol).alias("_ref")).distinct()
-        parents = parents.withColumn("_found", F.lit(True))
-        n = F.col("n")
-        parts.append(
-            refs.join(parents, "_ref", "left").agg(
-                F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("child_rows"),
-                F.coalesce(F.sum(F.when(F.col("_ref").isNull(), n)), F.lit(0))
-                .cast("bigint").alias("null_rows"),
-                F.coalesce(F.sum(F.when(F.col("_ref").isNotNull() & F.col("_found").isNull(), n)),
-                           F.lit(0)).cast("bigint").alias("orphan_rows"),
-            ).select(
-                F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"),
-                "child_rows",
-                "null_rows",
-                "orphan_rows",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    relations = list(relations)
+    names = [f"{child}.{ccol}->{parent}.{pcol}" for child, ccol, parent, pcol in relations]
+    refs = reduce(DataFrame.unionByName, [
+        tables[child].select(F.lit(name).alias("relation"), F.lit(f"{parent}.{pcol}").alias("_key"),
+                             F.col(ccol).cast("string").alias("_ref"))
+        for name, (child, ccol, parent, pcol) in zip(names, relations)
+    ]).groupBy("relation", "_key", "_ref").agg(F.count(F.lit(1)).alias("n"))
+    # Each parent key column is read once, however many relations point to it.
+    parent_keys = sorted({(parent, pcol) for _, _, parent, pcol in relations})
+    parents = reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(f"{parent}.{pcol}").alias("_key"),
+                              F.col(pcol).cast("string").alias("_ref"))
+        for parent, pcol in parent_keys
+    ]).where(F.col("_ref").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    n = F.col("n")
+    counts = refs.join(parents, ["_key", "_ref"], "left").groupBy("relation").agg(
+        F.sum(n).alias("child_rows"),
+        F.sum(F.when(F.col("_ref").isNull(), n)).alias("null_rows"),
+        F.sum(F.when(F.col("_ref").isNotNull() & F.col("_found").isNull(), n)).alias("orphan_rows"),
+    )
+    spark = refs.sparkSession
+    every = spark.createDataFrame([(name,) for name in names], "relation STRING")
+    # One row per relation, also for an empty child table; the counts hold one row per relation.
+    return every.join(F.broadcast(counts), "relation", "left").select(
+        "relation",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("child_rows", "null_rows", "orphan_rows")],
+    )
 
 
 def dedupe(df: DataFrame) -> DataFrame:
