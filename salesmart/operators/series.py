@@ -159,28 +159,37 @@ def weekly_review_scores(reviews: DataFrame) -> DataFrame:
 def weekly_sales_dense(weekly: DataFrame, keys: Iterable[str] = SERIES_KEYS) -> DataFrame:
     """Each series with zero rows for the weeks missing between its first and last sale.
 
-    The gap after each row is filled from that row and the series' next week, found with
-    ``lead`` over the series; no join is needed and a window group is one series.
+    Every row brings the weeks up to the series' next row, found with ``lead`` over the series:
+    itself unchanged, then a zero row per missing week. One window pass and one explode produce
+    the dense series; no join is needed and a window group is one series.
     """
     keys = list(keys)
     rows = weekly.where(F.col(WEEK).isNotNull())
     nxt = F.lead(WEEK).over(Window.partitionBy(*keys).orderBy(WEEK))
-    with_next = rows.withColumn("_next", nxt)
-    present = with_next.select(
-        WEEK, *keys, "sales_value", "sales_items", "shipping_cost", F.lit(False).alias("filled")
-    )
-    gaps = with_next.where(F.datediff(F.col("_next"), F.col(WEEK)) > 7).select(
-        F.explode(
+
+    def entry(week: Column, value: Column, items: Column, freight: Column, filled: bool) -> Column:
+        return F.struct(week.alias("w"), value.alias("v"), items.alias("i"), freight.alias("f"),
+                        F.lit(filled).alias("filled"))
+
+    present = F.array(entry(F.col(WEEK), F.col("sales_value"), F.col("sales_items"),
+                            F.col("shipping_cost"), False))
+    missing = F.when(
+        F.datediff(F.col("_next"), F.col(WEEK)) > 7,
+        F.transform(
             F.sequence(F.date_add(F.col(WEEK), 7), F.date_sub(F.col("_next"), 7),
-                       F.expr("INTERVAL 7 DAYS"))
-        ).alias(WEEK),
-        *keys,
-        F.lit(0.0).alias("sales_value"),
-        F.lit(0).cast("bigint").alias("sales_items"),
-        F.lit(0.0).alias("shipping_cost"),
-        F.lit(True).alias("filled"),
+                       F.expr("INTERVAL 7 DAYS")),
+            lambda d: entry(d, F.lit(0.0), F.lit(0).cast("bigint"), F.lit(0.0), True),
+        ),
+    ).otherwise(F.array().cast(
+        "array<struct<w:date,v:double,i:bigint,f:double,filled:boolean>>"))
+    expanded = rows.withColumn("_next", nxt).select(
+        *keys, F.explode(F.concat(present, missing)).alias("_e")
+    )
+    return expanded.select(
+        F.col("_e.w").alias(WEEK), *keys,
+        F.col("_e.v").alias("sales_value"), F.col("_e.i").alias("sales_items"),
+        F.col("_e.f").alias("shipping_cost"), F.col("_e.filled").alias("filled"),
     )
-    return present.unionByName(gaps)
 
 
 def rolling_sales_4w(weekly: DataFrame, keys: Iterable[str] = SERIES_KEYS) -> DataFrame:
