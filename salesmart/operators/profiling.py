@@ -40,7 +40,12 @@ def key_counts(df: DataFrame, keys: KeySet = "product_category_name_english") ->
 
 
 def _key_set_frame(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "set_id INT, key_set STRING")
+    """One row per key set: its index and its name, built in the JVM."""
+    labels = F.array(*[F.lit(n) for n in names])
+    return spark.range(len(names)).select(
+        F.col("id").cast("int").alias("set_id"),
+        F.element_at(labels, (F.col("id") + 1).cast("int")).alias("key_set"),
+    )
 
 
 def _grouped_sizes(df: DataFrame, key_sets: list[list[str]]) -> DataFrame:

@@ -183,7 +183,7 @@ def referential_integrity_report(
         F.sum(F.when(F.col("_ref").isNotNull() & F.col("_found").isNull(), n)).alias("orphan_rows"),
     )
     spark = refs.sparkSession
-    every = spark.createDataFrame([(name,) for name in names], "relation STRING")
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("relation"))
     # One row per relation, also for an empty child table; the counts hold one row per relation.
     return every.join(F.broadcast(counts), "relation", "left").select(
         "relation",
