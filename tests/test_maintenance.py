@@ -1,4 +1,7 @@
-"""Incremental merges, week refreshes, dimension upserts and streaming jobs with restarts."""
+"""Incremental merges, week refreshes, dimension upserts and streaming jobs with restarts.
+
+Orders and products built here are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,3 +1,5 @@
+"""The weekly sales build on hand-made edge tables, and properties of the week label."""
+
 import datetime as dt
 
 from hypothesis import given, settings
