@@ -31,16 +31,17 @@ def _split_repeats(tagged: DataFrame, cols: list[str]) -> tuple[DataFrame, DataF
     """Split rows tagged with a ``reason`` (NULL when every rule passes) into valid and quarantined.
 
     Of ``n`` equal rows passing every rule, one is valid and ``n - 1`` are quarantined as
-    ``repeated_row``; valid and quarantined rows together equal the input.
+    ``repeated_row``; rows breaking a rule are all quarantined. The input is read once: equal
+    rows are counted in one aggregation (combined in the task that read them), and both outputs
+    expand those counts again, spreading large counts over tasks.
     """
-    broken = tagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    copies = (
-        tagged.where(F.col("reason").isNull())
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    counted = tagged.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_n"))
+    passing = counted.where(F.col("reason").isNull())
+    valid = passing.select(*cols)
+    broken = replicate_rows(counted.where(F.col("reason").isNotNull()), F.col("_n")).select(
+        *cols, "reason"
     )
-    valid = copies.select(*cols)
-    repeats = replicate_rows(copies.where(F.col("_copies") > 1), F.col("_copies") - 1).select(
+    repeats = replicate_rows(passing.where(F.col("_n") > 1), F.col("_n") - 1).select(
         *cols, F.lit("repeated_row").alias("reason")
     )
     return valid, broken.unionByName(repeats)
