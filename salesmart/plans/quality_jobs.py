@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.operators import payments as payment_ops
 from salesmart.operators import quality
@@ -29,19 +30,25 @@ def write_checked(valid: DataFrame, quarantined: DataFrame, root: str) -> tuple[
     return f"{root}/table=clean", f"{root}/table=quarantine"
 
 
+def read_checked(spark: SparkSession, root: str, schema: StructType, table: str) -> DataFrame:
+    """One of the two tables written by ``write_checked``; empty when it received no rows."""
+    stored = spark.read.schema(StructType([*schema.fields, StructField("table", StringType())]))
+    return stored.parquet(root).where(F.col("table") == table).select(*schema.fieldNames())
+
+
 def quarantine_orders(spark: SparkSession, orders: DataFrame, root: str) -> DataFrame:
     """Write clean and quarantined orders below ``root``; return the quarantine."""
     valid, quarantined = quality.validate_orders(orders)
-    clean_path, quarantine_path = write_checked(valid, quarantined, root)
-    return spark.read.schema(quarantined.schema).parquet(quarantine_path)
+    write_checked(valid, quarantined, root)
+    return read_checked(spark, root, quarantined.schema, "quarantine")
 
 
 def quarantine_order_items(spark: SparkSession, items: DataFrame, orders: DataFrame,
                            products: DataFrame, root: str) -> DataFrame:
     """Write clean and quarantined order lines below ``root``; return the quarantine."""
     valid, quarantined = quality.validate_order_items(items, orders, products)
-    clean_path, quarantine_path = write_checked(valid, quarantined, root)
-    return spark.read.schema(quarantined.schema).parquet(quarantine_path)
+    write_checked(valid, quarantined, root)
+    return read_checked(spark, root, quarantined.schema, "quarantine")
 
 
 def quarantine_payments(spark: SparkSession, payments: DataFrame, root: str) -> DataFrame:
