@@ -72,3 +72,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, loc):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_product_join_receives_pre_aggregated_rows(spark, loc):
+    plan = catalog.weekly_totals(spark, loc)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join Inner, (product_id" in line)
+    assert "Aggregate [order_purchase_week_end_sunday" in lines[join + 1]
