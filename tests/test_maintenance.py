@@ -185,3 +185,16 @@ def test_lines_wait_several_batches_for_their_order(spark, workdir):
         {**t, "purchase_orders": orders.where(first)}, sort=False)))
     store.merge("b3", orders.where(~first), items.limit(0), *dims)
     assert_same_rows(_rows(store.read()), _rows(weekly_sales_from(t, sort=False)))
+
+
+def test_store_reads_only_touched_weeks(spark, workdir):
+    t = edge_tables(spark)
+    dims = (t["products"], t["category_translations"], t["customers"])
+    store = WeeklySalesStore(spark, os.path.join(workdir, "store"))
+    store.merge("b1", t["purchase_orders"], t["order_items"], *dims)
+    week = dt.date(2024, 1, 7)
+    for path, table in ((store.orders_path, "purchase_orders"), (store.items_path, "order_items")):
+        history = store._history(path, table, [week])
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "purchase_week" in plan
+        assert history.count() < store._history(path, table).count()
