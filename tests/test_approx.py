@@ -117,3 +117,25 @@ def test_sampled_category_sales_total(spark, loc):
     est = catalog.approx_weekly_category_sales(spark, loc).agg(
         F.sum("sales_value_estimate")).first()[0]
     assert abs(est - exact) <= 0.03 * exact
+
+
+def test_systematic_sample_takes_the_nearest_counts(spark):
+    import math as _math
+
+    from salesmart.operators.approx import systematic_sample
+
+    # Made-up units in strata of many sizes, one stratum split into hash buckets.
+    rows = [(f"s{k}", f"u{k}_{i}", float(i % 7)) for k, size in enumerate([1, 3, 9, 10, 25, 240])
+            for i in range(size)]
+    units = spark.createDataFrame(rows, "stratum STRING, unit STRING, value DOUBLE")
+    chosen = systematic_sample(units, ["stratum"], [F.col("value")], 0.1, 5, "unit", max_rows=100)
+    got = dict(chosen.groupBy("stratum").count().collect())
+    sizes = dict(units.groupBy("stratum").count().collect())
+    for stratum, size in sizes.items():
+        if size <= 100:
+            assert got.get(stratum, 0) in (_math.floor(size * 0.1), _math.ceil(size * 0.1))
+    # The split stratum: each of its buckets rounds on its own.
+    assert abs(got["s5"] - 24) <= 3
+    again = dict(systematic_sample(units, ["stratum"], [F.col("value")], 0.1, 5, "unit",
+                                   max_rows=100).groupBy("stratum").count().collect())
+    assert again == got
