@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.sales import WEEKLY_SALES_SQL
 from salesmart.operators.series import (
     CATEGORY,
+    CATEGORY_SERIES_SQL,
     DENSE_CATEGORY_SERIES_SQL,
     _category_series,
 )
@@ -215,7 +216,8 @@ def forecast_accuracy(weekly_categories: DataFrame, weeks: int = BACKTEST_WEEKS,
     seasonal naive, exponential smoothing and Holt's trend are fitted on each category's weeks
     before the holdout and forecast every holdout week (smoothing forecasts run on from the last
     fitted week). Missing weeks count as 0.0. Columns: category, ``model``, ``mae`` over the
-    holdout, ``actual_total`` and ``best`` (lowest error of the category; ties all best).
+    holdout, ``actual_total`` and ``best`` (lowest error of the category; ties all best, with
+    differences of rounding size counted as ties).
     """
     series = _category_series(weekly_categories)
     latest = series.agg(F.max(WEEK)).scalar()
@@ -252,8 +254,9 @@ def forecast_accuracy(weekly_categories: DataFrame, weeks: int = BACKTEST_WEEKS,
         F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"),
         F.sum("actual").alias("actual_total"),
     )
+    # Errors that differ only by rounding in the last bits count as ties.
     best = F.min("mae").over(Window.partitionBy(CATEGORY))
-    return scored.withColumn("best", F.col("mae") == best)
+    return scored.withColumn("best", F.col("mae") <= best * F.lit(1 + 1e-9) + F.lit(1e-9))
 
 
 def linear_trend(weekly_categories: DataFrame) -> DataFrame:
@@ -404,3 +407,55 @@ FROM r JOIN (SELECT product_id, max(k) AS kk, max(wk) AS last_week FROM q GROUP
 
 
 PRODUCT_CROSTON_FORECAST_SQL = _croston_sql()
+
+
+def _accuracy_sql() -> str:
+    return f"""
+WITH RECURSIVE {_D},
+cs AS ({CATEGORY_SERIES_SQL}),
+wmax AS (SELECT max(wk) AS w FROM d),
+lw AS (SELECT cs.product_category_name_english AS c, max(cs.order_purchase_week_end_sunday) AS lw
+       FROM cs, wmax WHERE cs.order_purchase_week_end_sunday < wmax.w - 49 GROUP BY 1),
+tr AS (SELECT d.* FROM d JOIN lw ON d.c = lw.c WHERE d.wk <= lw.lw),
+n AS (SELECT c, max(t) AS n FROM tr GROUP BY c),
+ses(c, t, level) AS (
+  SELECT c, t, x FROM tr WHERE t = 1
+  UNION ALL
+  SELECT tr.c, tr.t, 0.3 * tr.x + 0.7 * ses.level FROM ses JOIN tr ON tr.c = ses.c
+    AND tr.t = ses.t + 1),
+holt(c, t, level, trend) AS (
+  SELECT a.c, 1, a.x, b.x - a.x FROM tr a JOIN tr b ON a.c = b.c AND b.t = 2 WHERE a.t = 1
+  UNION ALL
+  SELECT tr.c, tr.t, 0.3 * tr.x + 0.7 * (holt.level + holt.trend),
+         0.1 * ((0.3 * tr.x + 0.7 * (holt.level + holt.trend)) - holt.level) + 0.9 * holt.trend
+  FROM holt JOIN tr ON tr.c = holt.c AND tr.t = holt.t + 1),
+hw AS (SELECT CAST(w - CAST(7 * i AS INTEGER) AS DATE) AS wk FROM wmax, range(0, 8) r(i)),
+grid AS (
+  SELECT lw.c, lw.lw, hw.wk, coalesce(a.sales_value, 0.0) AS actual,
+         coalesce(nv.sales_value, 0.0) AS naive, coalesce(sv.sales_value, 0.0) AS seasonal
+  FROM lw CROSS JOIN hw CROSS JOIN wmax
+  LEFT JOIN cs a ON a.product_category_name_english = lw.c
+    AND a.order_purchase_week_end_sunday = hw.wk
+  LEFT JOIN cs nv ON nv.product_category_name_english = lw.c
+    AND nv.order_purchase_week_end_sunday = wmax.w - 56
+  LEFT JOIN cs sv ON sv.product_category_name_english = lw.c
+    AND sv.order_purchase_week_end_sunday = hw.wk - 364),
+scored AS (
+  SELECT c, 'naive' AS model, avg(abs(actual - naive)) AS mae, sum(actual) AS actual_total
+  FROM grid GROUP BY c
+  UNION ALL
+  SELECT c, 'seasonal_naive', avg(abs(actual - seasonal)), sum(actual) FROM grid GROUP BY c
+  UNION ALL
+  SELECT g.c, 'ses', avg(abs(g.actual - s.level)), sum(g.actual)
+  FROM grid g JOIN n ON g.c = n.c JOIN ses s ON s.c = g.c AND s.t = n.n GROUP BY g.c
+  UNION ALL
+  SELECT g.c, 'holt', avg(abs(g.actual - (h.level + ((g.wk - g.lw) / 7.0) * h.trend))),
+         sum(g.actual)
+  FROM grid g JOIN n ON g.c = n.c JOIN holt h ON h.c = g.c AND h.t = n.n GROUP BY g.c)
+SELECT c AS product_category_name_english, model, mae, actual_total,
+       mae <= min(mae) OVER (PARTITION BY c) * (1 + 1e-9) + 1e-9 AS best
+FROM scored
+"""
+
+
+CATEGORY_FORECAST_ACCURACY_SQL = _accuracy_sql()

@@ -71,6 +71,8 @@ CASES = {
     "category_forecast_backtest": (catalog.category_forecast_backtest,
                                    forecast.CATEGORY_FORECAST_BACKTEST_SQL),
     "category_linear_trend": (catalog.category_linear_trend, forecast.CATEGORY_LINEAR_TREND_SQL),
+    "category_forecast_accuracy": (catalog.category_forecast_accuracy,
+                                   forecast.CATEGORY_FORECAST_ACCURACY_SQL),
     "write_partitioned": (catalog.write_partitioned, sales.WEEKLY_SALES_SQL),
     "weekly_sales_job": (catalog.weekly_sales_job, sales.WEEKLY_SALES_SQL),
     "products_dimension_merge": (catalog.products_dimension_merge,
