@@ -1,7 +1,14 @@
 """Streaming jobs over the orders feed: deduplicated delivery and daily order counts.
 
-Both jobs keep their progress in a checkpoint folder and write with an exactly-once sink, so a
-query stopped at any point and started again with the same checkpoint neither loses nor repeats
+Both jobs deduplicate in two stages. A first query removes repeats inside each micro-batch with an
+ordinary aggregation, which combines copies in the task that read them, and appends the result to
+a staging folder. A second query reads the staging folder as a stream and drops orders seen in
+earlier batches with the state store. However many copies of one order a batch carries, the
+stateful step sees at most one per staged batch, so a hot group of copies never lands in one task.
+
+Both queries keep their progress in checkpoint folders. A replayed first-stage batch may append
+its rows again, which the second stage drops; the second stage writes with an exactly-once sink.
+A query stopped at any point and started again with the same checkpoint neither loses nor repeats
 input.
 """
 
@@ -35,6 +42,31 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+def staged_distinct(spark: SparkSession, feed: DataFrame, keys: list[str], checkpoint: str,
+                    available_now: bool) -> DataFrame:
+    """Start the first stage over ``feed`` and return the stream of its staged rows.
+
+    Each micro-batch is reduced to one row per key and appended below ``checkpoint``. With
+    ``available_now`` the first stage runs to the end of its input before the stream is returned.
+    """
+    staging = f"{checkpoint}/staged"
+    _ensure_folder(spark, staging)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(keys).write.mode("append").parquet(staging)
+
+    first = _start(feed.writeStream.foreachBatch(stage), f"{checkpoint}/stage", available_now)
+    if available_now:
+        first.awaitTermination()
+    return spark.readStream.schema(feed.schema).parquet(staging)
+
+
 def orders_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
                         available_now: bool = True,
                         files_per_batch: int | None = None) -> StreamingQuery:
@@ -42,11 +74,13 @@ def orders_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str, c
 
     Seen order ids live in the streaming state store, so each micro-batch costs work in
     proportion to its own size. The Parquet file sink records committed batches in its log, which
-    makes the output exactly-once across restarts.
+    makes the output exactly-once across restarts. Returns the second-stage query.
     """
-    deduped = orders_feed(spark, source_dir, files_per_batch).dropDuplicates(["order_id"])
+    staged = staged_distinct(spark, orders_feed(spark, source_dir, files_per_batch),
+                             ["order_id"], checkpoint, available_now)
+    deduped = staged.dropDuplicates(["order_id"])
     return _start(deduped.writeStream.format("parquet").outputMode("append")
-                  .option("path", output_dir), checkpoint, available_now)
+                  .option("path", output_dir), f"{checkpoint}/dedup", available_now)
 
 
 def read_deduplicated_orders(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -68,8 +102,12 @@ def daily_orders_stream(spark: SparkSession, source_dir: str, output_dir: str, c
     deduplicating on (order id, purchase time) lets the state forget orders older than the bound,
     and rows arriving later than the bound are dropped.
     """
-    feed = orders_feed(spark, source_dir, files_per_batch).where(
-        F.col("order_purchase_timestamp").isNotNull()
+    feed = staged_distinct(
+        spark,
+        orders_feed(spark, source_dir, files_per_batch).where(
+            F.col("order_purchase_timestamp").isNotNull()
+        ),
+        ["order_id"], checkpoint, available_now,
     )
     if lateness is None:
         first_seen = feed.dropDuplicates(["order_id"])
@@ -88,7 +126,8 @@ def daily_orders_stream(spark: SparkSession, source_dir: str, output_dir: str, c
         ).agg(F.count(F.lit(1)).alias("orders"))
         counts.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
-    return _start(first_seen.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return _start(first_seen.writeStream.foreachBatch(write_batch), f"{checkpoint}/count",
+                  available_now)
 
 
 def read_daily_orders(spark: SparkSession, output_dir: str) -> DataFrame:

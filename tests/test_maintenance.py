@@ -198,3 +198,15 @@ def test_store_reads_only_touched_weeks(spark, workdir):
         plan = history._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [" in plan and "purchase_week" in plan
         assert history.count() < store._history(path, table).count()
+
+
+def test_copies_collapse_before_the_stateful_step(spark, workdir):
+    base = dict(order_id="o1", customer_id="c", order_status="delivered",
+                order_purchase_timestamp=ts("2024-03-10 10:00:00"))
+    copies = frame(spark, "purchase_orders", [base]).withColumn(
+        "_k", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("_k")
+    src, out, ck = (os.path.join(workdir, x) for x in ("in", "out", "ck"))
+    _land(copies.unionByName(frame(spark, "purchase_orders", [dict(base, order_id="o2")])), src)
+    order_streams.orders_stream_dedup(spark, src, out, ck).awaitTermination()
+    assert spark.read.parquet(os.path.join(ck, "staged")).count() == 2
+    assert order_streams.read_deduplicated_orders(spark, out).count() == 2
