@@ -178,9 +178,15 @@ def stage_row_counts(orders: DataFrame, items: DataFrame, products: DataFrame,
     with_products = lines.join(sales.products_english(products, translations), "product_id")
     with_customers = with_products.join(sales.customer_locations(customers), "customer_id")
     weekly = sales.weekly_totals(with_customers)
+    # Rows read and rows kept come from one pass over the orders.
+    order_counts = orders.agg(
+        F.count(F.lit(1)).alias("read"),
+        F.count_if(is_kept_status("order_status", excluded)).alias("kept"),
+    ).select(F.explode(F.array(
+        F.struct(F.lit("orders_read").alias("stage"), F.col("read").alias("rows")),
+        F.struct(F.lit("orders_kept").alias("stage"), F.col("kept").alias("rows")),
+    )).alias("s")).select("s.stage", "s.rows")
     stages = [
-        ("orders_read", orders),
-        ("orders_kept", kept),
         ("order_lines_joined", lines),
         ("products_joined", with_products),
         ("customers_joined", with_customers),
@@ -190,7 +196,7 @@ def stage_row_counts(orders: DataFrame, items: DataFrame, products: DataFrame,
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
         for name, df in stages
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [order_counts, *counts])
 
 
 def join_loss_report(orders: DataFrame, items: DataFrame, products: DataFrame,
