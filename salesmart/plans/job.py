@@ -12,10 +12,11 @@ or, on one machine, ``python -m salesmart.plans.job --input IN --output OUT``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.sales import weekly_sales_from
@@ -87,18 +88,35 @@ def clear_week_partitions(spark: SparkSession, path: str, weeks: Iterable[str])
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def purchase_time_in_weeks(weeks: Iterable[str]) -> Column:
+    """Purchase times from Monday 00:00 to the end of Sunday of each week given by its Sunday."""
+    ts = F.col("order_purchase_timestamp")
+    cond = None
+    for week in weeks:
+        sunday = dt.date.fromisoformat(str(week))
+        start = F.lit(f"{sunday - dt.timedelta(days=6)} 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{sunday + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+        term = (ts >= start) & (ts < end)
+        cond = term if cond is None else cond | term
+    return cond if cond is not None else F.lit(False)
+
+
 def refresh_weeks(spark: SparkSession, tables: dict[str, DataFrame], stored_path: str,
                   weeks: Iterable[str]) -> DataFrame:
     """Recompute the listed weeks of a stored, week-partitioned weekly sales table.
 
     Only those week partitions are rewritten; weeks that end without sales are left empty. The
-    week filter reaches the orders scan, so only orders of the listed weeks are joined.
+    listed weeks become purchase-time ranges on the orders scan, which Parquet uses to skip row
+    groups, so only orders of those weeks are read and joined.
     """
     weeks = sorted(set(weeks))
     wanted = F.col(WEEK).isin([F.lit(w).cast("date") for w in weeks])
+    orders = tables["purchase_orders"].where(purchase_time_in_weeks(weeks))
     # The recomputed weeks are stored once in the checkpoint folder: they are written and their
     # week list is read without building them twice.
-    fresh = cut_lineage(weekly_sales_from(tables, sort=False).where(wanted))
+    fresh = cut_lineage(
+        weekly_sales_from({**tables, "purchase_orders": orders}, sort=False).where(wanted)
+    )
     # Both week lists are bounded by the number of listed weeks.
     stored = {
         r[0].isoformat()

@@ -79,3 +79,17 @@ def test_product_join_receives_pre_aggregated_rows(spark, loc):
     lines = plan.splitlines()
     join = next(i for i, line in enumerate(lines) if "Join Inner, (product_id" in line)
     assert "Aggregate [order_purchase_week_end_sunday" in lines[join + 1]
+
+
+def test_week_refresh_reads_orders_by_purchase_time(spark, loc):
+    from salesmart.plans.job import purchase_time_in_weeks
+    from salesmart.sources.tables import read_table
+
+    orders = read_table(spark, loc, "purchase_orders").where(
+        purchase_time_in_weeks(["2022-11-27", "2022-12-04"]))
+    plan = _plan(orders)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_purchase_timestamp" in plan
+    from salesmart.functions import week_end_sunday
+    weeks = {r[0].isoformat() for r in orders.select(
+        week_end_sunday("order_purchase_timestamp")).distinct().collect()}
+    assert weeks <= {"2022-11-27", "2022-12-04"}
