@@ -107,15 +107,19 @@ def refresh_weeks(spark: SparkSession, tables: dict[str, DataFrame], stored_path
 
     Only those week partitions are rewritten; weeks that end without sales are left empty. The
     listed weeks become purchase-time ranges on the orders scan, which Parquet uses to skip row
-    groups, so only orders of those weeks are read and joined.
+    groups, and only lines of those orders are aggregated and joined.
     """
     weeks = sorted(set(weeks))
     wanted = F.col(WEEK).isin([F.lit(w).cast("date") for w in weeks])
     orders = tables["purchase_orders"].where(purchase_time_in_weeks(weeks))
+    # Only lines of those orders matter; when the orders of the listed weeks are few, adaptive
+    # execution broadcasts their ids and the other lines are dropped where they are read.
+    items = tables["order_items"].join(orders.select("order_id"), "order_id", "left_semi")
     # The recomputed weeks are stored once in the checkpoint folder: they are written and their
     # week list is read without building them twice.
     fresh = cut_lineage(
-        weekly_sales_from({**tables, "purchase_orders": orders}, sort=False).where(wanted)
+        weekly_sales_from({**tables, "purchase_orders": orders, "order_items": items},
+                          sort=False).where(wanted)
     )
     # Both week lists are bounded by the number of listed weeks.
     stored = {
