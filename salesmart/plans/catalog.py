@@ -42,18 +42,22 @@ def weekly_sales_preview(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_product_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Price sum, priced-line count and freight sum per order and product."""
     return sales.order_product_totals(read_table(spark, location, "order_items"))
 
 
 def order_product_seller_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Price sum, priced-line count and freight sum per order, product and seller."""
     return sales.order_product_seller_totals(read_table(spark, location, "order_items"))
 
 
 def kept_order_weeks(spark: SparkSession, location: str) -> DataFrame:
+    """Orders that count as sales, with buyer and closing Sunday of the purchase week."""
     return sales.kept_order_weeks(read_table(spark, location, "purchase_orders"))
 
 
 def products_english(spark: SparkSession, location: str) -> DataFrame:
+    """Each product with its English category."""
     return sales.products_english(
         read_table(spark, location, "products"),
         read_table(spark, location, "category_translations"),
@@ -61,6 +65,7 @@ def products_english(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Sales at order-product grain with week, English category and buyer location."""
     t = _sales_inputs(spark, location)
     return sales.sales_facts(
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
@@ -69,6 +74,7 @@ def sales_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def weekly_sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly sales with the seller city and state added to the grain."""
     t = _sales_inputs(spark, location)
     return sales.weekly_sales_by_seller(
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
@@ -86,26 +92,32 @@ def key_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def partition_skew(spark: SparkSession, location: str) -> DataFrame:
+    """Largest group over mean group of the weekly sales for four key sets."""
     return profiling.partition_skew(_weekly_unsorted(spark, location))
 
 
 def group_size_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Statistics of weekly-sales group sizes by product and by category."""
     return profiling.group_size_summary(_weekly_unsorted(spark, location))
 
 
 def group_size_histogram(spark: SparkSession, location: str) -> DataFrame:
+    """Ten-bin histogram of weekly-sales rows per product."""
     return profiling.group_size_histogram(_weekly_unsorted(spark, location), "product_id", 10)
 
 
 def order_status_values(spark: SparkSession, location: str) -> DataFrame:
+    """Order statuses exactly as stored."""
     return profiling.distinct_values(read_table(spark, location, "purchase_orders"), "order_status")
 
 
 def payment_type_values(spark: SparkSession, location: str) -> DataFrame:
+    """Payment types exactly as stored."""
     return profiling.distinct_values(read_table(spark, location, "payments"), "payment_type")
 
 
 def stage_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Rows left after the status filter and each join of the weekly build."""
     t = _sales_inputs(spark, location)
     return profiling.stage_row_counts(
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
@@ -114,6 +126,7 @@ def stage_row_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def join_loss_report(spark: SparkSession, location: str) -> DataFrame:
+    """Why order-product pairs of kept orders miss from weekly sales."""
     t = _sales_inputs(spark, location)
     return profiling.join_loss_report(
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
@@ -122,12 +135,14 @@ def join_loss_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orders_without_items(spark: SparkSession, location: str) -> DataFrame:
+    """Kept orders without order lines."""
     return profiling.orders_without_items(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
     )
 
 
 def untranslated_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Categories without an English name, with their products and lines."""
     return profiling.untranslated_categories(
         read_table(spark, location, "products"),
         read_table(spark, location, "category_translations"),
@@ -145,14 +160,17 @@ def _raw(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def null_profile(spark: SparkSession, location: str) -> DataFrame:
+    """NULLs per column of the nine raw tables."""
     return quality.null_profile(_raw(spark, location))
 
 
 def duplicate_row_report(spark: SparkSession, location: str) -> DataFrame:
+    """Exact repeated rows and conflicting first-column keys per raw table."""
     return quality.duplicate_row_report(_raw(spark, location))
 
 
 def referential_integrity_report(spark: SparkSession, location: str) -> DataFrame:
+    """NULL and orphan references for every relation between raw tables."""
     return quality.referential_integrity_report(_raw(spark, location))
 
 
@@ -188,18 +206,21 @@ def dedupe_raw_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def weekly_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Payments and revenue paid per purchase week of kept orders."""
     return payments.weekly_payments(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "payments")
     )
 
 
 def weekly_payment_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Payments, revenue and installments per purchase week and payment type."""
     return payments.weekly_payment_mix(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "payments")
     )
 
 
 def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Paid against invoiced totals per order, with a matched flag."""
     return payments.payment_reconciliation(
         read_table(spark, location, "purchase_orders"),
         read_table(spark, location, "order_items"),
@@ -213,86 +234,106 @@ def weekly_category_sales(spark: SparkSession, location: str) -> DataFrame:
 
 
 def weekly_state_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly totals per buyer state."""
     return series.weekly_state_sales(_weekly_unsorted(spark, location))
 
 
 def weekly_sales_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly totals with subtotals over week, category and state."""
     return series.weekly_sales_rollup(_weekly_unsorted(spark, location))
 
 
 def category_share_of_week(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's share of its week's sales value."""
     return series.category_share_of_week(_weekly_unsorted(spark, location))
 
 
 def seller_weekly_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Lines, orders, sales and freight per seller and purchase week."""
     return series.seller_weekly_sales(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
     )
 
 
 def weekly_status_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Orders and rows per purchase week and stored status."""
     return series.weekly_status_counts(read_table(spark, location, "purchase_orders"))
 
 
 def weekly_new_returning_buyers(spark: SparkSession, location: str) -> DataFrame:
+    """Buying persons per week, split into first-time and returning."""
     return series.weekly_new_returning_buyers(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "customers")
     )
 
 
 def weekly_review_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Review volume, mean score, low-score share and comments per week."""
     return series.weekly_review_scores(read_table(spark, location, "reviews"))
 
 
 def weekly_sales_dense(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly sales series with zero rows for missing weeks."""
     return series.weekly_sales_dense(_weekly_unsorted(spark, location))
 
 
 def rolling_sales_4w(spark: SparkSession, location: str) -> DataFrame:
+    """Trailing four-week sums per series."""
     return series.rolling_sales_4w(_weekly_unsorted(spark, location))
 
 
 def category_lag_features(spark: SparkSession, location: str) -> DataFrame:
+    """Category sales with their values 1, 2, 4 and 52 weeks earlier."""
     return series.category_lag_features(weekly_category_sales(spark, location))
 
 
 def top_products_per_category_week(spark: SparkSession, location: str) -> DataFrame:
+    """The five best-selling products per category and week, ties included."""
     return series.top_products_per_category_week(_weekly_unsorted(spark, location))
 
 
 def abc_product_classes(spark: SparkSession, location: str) -> DataFrame:
+    """ABC classes of products by cumulative share of sales value."""
     return series.abc_product_classes(_weekly_unsorted(spark, location))
 
 
 def product_demand_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Demand class of each product from interval and variability."""
     return series.product_demand_profile(_weekly_unsorted(spark, location))
 
 
 def category_outlier_weeks(spark: SparkSession, location: str) -> DataFrame:
+    """Category weeks more than three deviations from the category mean."""
     return series.category_outlier_weeks(weekly_category_sales(spark, location))
 
 
 def category_ses_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Four-week exponential smoothing forecast per category."""
     return forecast.ses_forecast(weekly_category_sales(spark, location))
 
 
 def category_holt_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Four-week Holt linear-trend forecast per category."""
     return forecast.holt_forecast(weekly_category_sales(spark, location))
 
 
 def product_croston_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Croston forecast of weekly order-product counts per product."""
     return forecast.croston_forecast(_weekly_unsorted(spark, location))
 
 
 def category_seasonal_naive_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Next four weeks per category equal to the same weeks a year earlier."""
     return forecast.seasonal_naive_forecast(weekly_category_sales(spark, location))
 
 
 def category_forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """Naive and seasonal naive errors over the last eight weeks per category."""
     return forecast.forecast_backtest(weekly_category_sales(spark, location))
 
 
 def category_linear_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Least-squares trend of weekly sales per category."""
     return forecast.linear_trend(weekly_category_sales(spark, location))
 
 
@@ -335,16 +376,19 @@ def scan_payments(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_weekly_buyers(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct buying persons per week."""
     return approx.approx_weekly_buyers(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "customers")
     )
 
 
 def approx_weekly_products(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct products per week and category."""
     return approx.approx_weekly_products(_weekly_unsorted(spark, location))
 
 
 def approx_price_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate price percentiles per category."""
     return approx.approx_price_quantiles(
         read_table(spark, location, "order_items"),
         read_table(spark, location, "products"),
@@ -353,20 +397,24 @@ def approx_price_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_partition_skew(spark: SparkSession, location: str) -> DataFrame:
+    """Product-key skew of order lines estimated from a sample."""
     return approx.approx_partition_skew(read_table(spark, location, "order_items"))
 
 
 def heavy_hitter_products(spark: SparkSession, location: str) -> DataFrame:
+    """Products holding at least one percent of all order lines."""
     return approx.heavy_hitter_products(read_table(spark, location, "order_items"))
 
 
 def sample_orders_by_week(spark: SparkSession, location: str) -> DataFrame:
+    """A ten percent sample of orders, stratified by purchase week."""
     return approx.sample_orders_by_week(
         read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
     )
 
 
 def approx_weekly_category_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly category sales estimated from a ten percent order sample."""
     t = _sales_inputs(spark, location)
     return approx.approx_weekly_category_sales(
         t["purchase_orders"], t["order_items"], t["products"], t["category_translations"],
