@@ -93,3 +93,15 @@ def test_week_refresh_reads_orders_by_purchase_time(spark, loc):
     weeks = {r[0].isoformat() for r in orders.select(
         week_end_sunday("order_purchase_timestamp")).distinct().collect()}
     assert weeks <= {"2022-11-27", "2022-12-04"}
+
+
+@pytest.mark.parametrize("name", ["weekly_sales", "partition_skew", "validate_orders",
+                                  "category_holt_forecast", "product_croston_forecast",
+                                  "abc_product_classes", "sample_orders_by_week",
+                                  "approx_weekly_category_sales", "weekly_sales_dense",
+                                  "demand_forecast_model", "product_demand_clusters"])
+def test_jobs_run_no_python_in_tasks(spark, loc, name):
+    plan = _plan(getattr(catalog, name)(spark, loc))
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                   "PythonUDF", "MapInArrow"):
+        assert marker not in plan
