@@ -166,3 +166,15 @@ def test_command_line_runner_stores_a_job_result(spark, small_tables, workdir):
     run.main(["partition_skew", small_tables, out])
     stored = spark.read.parquet(out)
     assert stored.count() == 4 and "skew" in stored.columns
+
+
+def test_job_entry_point_writes_week_folders(spark, small_tables, workdir):
+    from salesmart.plans import job
+
+    out = os.path.join(workdir, "weekly")
+    job.main(["--input", small_tables, "--output", out])
+    assert any(f.startswith(f"{WEEK}=") for f in os.listdir(out))
+    again = os.path.join(workdir, "by_category")
+    job.main(["--input", small_tables, "--output", again,
+              "--partition-by", "product_category_name_english"])
+    assert any(f.startswith("product_category_name_english=") for f in os.listdir(again))
