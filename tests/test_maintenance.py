@@ -210,3 +210,27 @@ def test_copies_collapse_before_the_stateful_step(spark, workdir):
     order_streams.orders_stream_dedup(spark, src, out, ck).awaitTermination()
     assert spark.read.parquet(os.path.join(ck, "staged")).count() == 2
     assert order_streams.read_deduplicated_orders(spark, out).count() == 2
+
+
+def test_compacted_copy_keeps_merging(spark, workdir):
+    t = edge_tables(spark)
+    orders, items = t["purchase_orders"], t["order_items"]
+    dims = (t["products"], t["category_translations"], t["customers"])
+    ids = ["o1", "o2", "o3", "o7", "o8", "o11"]
+    store = WeeklySalesStore(spark, os.path.join(workdir, "store"))
+    for i, oid in enumerate(ids[:4]):
+        store.merge(f"b{i}", orders.where(F.col("order_id") == oid),
+                    items.where(F.col("order_id") == oid), *dims)
+    compact = store.compact_into(os.path.join(workdir, "compact"))
+    weeks = [f for f in os.listdir(compact.orders_path) if f.startswith("purchase_week=")]
+    for folder in weeks:
+        assert len([b for b in os.listdir(os.path.join(compact.orders_path, folder))
+                    if b.startswith("batch_id=")]) == 1
+    assert_same_rows(_rows(compact.read()), _rows(store.read()))
+    rest = F.col("order_id").isin(ids[4:])
+    compact.merge("b9", orders.where(rest), items.where(rest), *dims)
+    done = F.col("order_id").isin(ids)
+    expected = weekly_sales_from({**t, "purchase_orders": orders.where(done),
+                                  "order_items": items.where(done)}, sort=False)
+    assert_same_rows(_rows(compact.read()), _rows(expected))
+    assert compact.merged_batches() == {"b0", "b1", "b2", "b3", "b9"}
