@@ -139,3 +139,17 @@ def test_systematic_sample_takes_the_nearest_counts(spark):
     again = dict(systematic_sample(units, ["stratum"], [F.col("value")], 0.1, 5, "unit",
                                    max_rows=100).groupBy("stratum").count().collect())
     assert again == got
+
+
+def test_skew_estimate_from_a_real_sample(spark, data_root):
+    from salesmart.operators.approx import approx_partition_skew
+
+    items = read_table(spark, os.path.join(data_root, "sf0.1"), "order_items")
+    sizes = items.groupBy("product_id").count()
+    rows, groups, biggest = sizes.agg(F.sum("count"), F.count("*"), F.max("count")).first()
+    got = approx_partition_skew(items, sample_rows=20_000).first()
+    assert 0.3 < got.sample_fraction < 0.6
+    assert abs(got.rows_estimate - rows) <= 0.05 * rows
+    assert abs(got.max_group_estimate - biggest) <= 0.05 * biggest
+    exact = biggest * groups / rows
+    assert abs(got.skew_estimate - exact) <= 0.15 * exact
