@@ -105,3 +105,20 @@ def test_jobs_run_no_python_in_tasks(spark, loc, name):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                    "PythonUDF", "MapInArrow"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("name", ["weekly_sales", "abc_product_classes", "sample_orders_by_week",
+                                  "top_products_per_category_week", "validate_orders"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, loc, name):
+    from oracle import assert_same_rows
+
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        return getattr(catalog, name)(spark, loc).collect()
+
+    try:
+        few, many = run(3), run(17)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # Doubles may differ in the last bits with the order of addition.
+    assert_same_rows(few, many, rel=1e-9, abs_=1e-9)
