@@ -5,6 +5,8 @@ buyer location, ready for demand forecasting, together with data-quality checks,
 key skew and join losses, derived series, forecasts and incremental and streaming maintenance.
 """
 
+__version__ = "0.1.0"
+
 from salesmart.operators.sales import (
     kept_order_weeks,
     order_product_totals,
@@ -15,6 +17,7 @@ from salesmart.operators.sales import (
 from salesmart.sources.tables import load_tables, read_table
 
 __all__ = [
+    "__version__",
     "kept_order_weeks",
     "load_tables",
     "order_product_totals",
