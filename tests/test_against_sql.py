@@ -7,7 +7,7 @@ import pytest
 from salesmart.operators import forecast, payments, profiling, quality, sales, series
 from salesmart.plans import catalog
 
-from oracle import assert_same_rows, duckdb_over
+from sql_check import assert_same_rows, duckdb_over
 
 CASES = {
     "weekly_sales": (catalog.weekly_sales, sales.WEEKLY_SALES_SQL),

@@ -10,7 +10,7 @@ from salesmart.sources.sinks import read_partitioned, write_partitioned
 from salesmart.schemas import weekly_sales_schema
 from salesmart.sources.tables import load_tables
 
-from oracle import assert_same_rows, duckdb_over
+from sql_check import assert_same_rows, duckdb_over
 
 FORCE_SPLITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

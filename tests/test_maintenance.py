@@ -17,8 +17,8 @@ from salesmart.sources.tables import load_tables
 from salesmart.streaming import orders as order_streams
 from salesmart.streaming.weekly import weekly_sales_stream
 
-from fixtures import edge_tables, frame, ts
-from oracle import assert_same_rows
+from made_up_tables import edge_tables, frame, ts
+from sql_check import assert_same_rows
 
 
 def _rows(df):

@@ -110,7 +110,7 @@ def test_jobs_run_no_python_in_tasks(spark, loc, name):
 @pytest.mark.parametrize("name", ["weekly_sales", "abc_product_classes", "sample_orders_by_week",
                                   "top_products_per_category_week", "validate_orders"])
 def test_results_do_not_depend_on_shuffle_partitions(spark, loc, name):
-    from oracle import assert_same_rows
+    from sql_check import assert_same_rows
 
     def run(partitions):
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))

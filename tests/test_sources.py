@@ -9,7 +9,7 @@ from salesmart.sources import csv as csv_io
 from salesmart.sources import sinks
 from salesmart.sources.tables import load_tables, read_table, table_row_counts
 
-from fixtures import EDGE_EXPECTED
+from made_up_tables import EDGE_EXPECTED
 
 
 def _write(path, text, bom=False):

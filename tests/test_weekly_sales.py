@@ -10,7 +10,7 @@ from salesmart.functions import week_end_sunday
 from salesmart.operators import profiling, sales
 from salesmart.schemas import WEEK
 
-from fixtures import EDGE_EXPECTED, edge_tables
+from made_up_tables import EDGE_EXPECTED, edge_tables
 
 
 def _weekly(tables, sort=True):
