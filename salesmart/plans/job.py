@@ -94,6 +94,8 @@ def purchase_time_in_weeks(weeks: Iterable[str]) -> Column:
     cond = None
     for week in weeks:
         sunday = dt.date.fromisoformat(str(week))
+        if sunday.weekday() != 6:
+            raise ValueError(f"weeks are named by their closing Sunday; {week} is not a Sunday")
         start = F.lit(f"{sunday - dt.timedelta(days=6)} 00:00:00").cast("timestamp_ntz")
         end = F.lit(f"{sunday + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
         term = (ts >= start) & (ts < end)

@@ -234,3 +234,12 @@ def test_compacted_copy_keeps_merging(spark, workdir):
                                   "order_items": items.where(done)}, sort=False)
     assert_same_rows(_rows(compact.read()), _rows(expected))
     assert compact.merged_batches() == {"b0", "b1", "b2", "b3", "b9"}
+
+
+def test_refresh_rejects_a_week_that_is_not_a_sunday():
+    import pytest
+
+    from salesmart.plans.job import purchase_time_in_weeks
+
+    with pytest.raises(ValueError):
+        purchase_time_in_weeks(["2024-01-08"])
