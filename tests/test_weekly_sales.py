@@ -94,3 +94,30 @@ def test_repartitioning_changes_nothing(spark):
     shuffled = {k: v.repartition(5) for k, v in t.items()}
     assert sorted(map(tuple, _weekly(shuffled, False).collect()), key=str) == sorted(
         EDGE_EXPECTED, key=str)
+
+
+def test_single_sale(spark):
+    from made_up_tables import frame, ts
+
+    # One made-up sale bought on a Tuesday, with keys that all match.
+    t = {
+        "purchase_orders": frame(spark, "purchase_orders", [dict(
+            order_id="o", customer_id="c", order_status="delivered",
+            order_purchase_timestamp=ts("2017-05-16 15:05:35"))]),
+        "order_items": frame(spark, "order_items", [dict(
+            order_id="o", order_item_id=1, product_id="p", seller_id="s", price=124.99,
+            freight_value=21.88)]),
+        "products": frame(spark, "products", [dict(product_id="p",
+                                                   product_category_name="moveis_escritorio")]),
+        "category_translations": frame(spark, "category_translations", [dict(
+            product_category_name="moveis_escritorio",
+            product_category_name_english="office_furniture")]),
+        "customers": frame(spark, "customers", [dict(customer_id="c", customer_unique_id="u",
+                                                     customer_city="franca",
+                                                     customer_state="SP")]),
+    }
+    rows = [tuple(r) for r in _weekly(t).collect()]
+    assert rows == [(dt.date(2017, 5, 21), "p", "office_furniture", "franca", "SP", 124.99, 1,
+                     21.88)]
+    skew = profiling.partition_skew(_weekly(t, sort=False)).collect()
+    assert all(r.skew == 1.0 for r in skew)
