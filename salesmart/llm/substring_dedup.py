@@ -96,9 +96,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         narrow.mapInArrow(find, f"doc_id {id_type}, run bigint, start int"), "sentence-runs"
     )
     place = F.struct("doc_id", "start")
-    copied = (
+    # Stored, so that the join reads both sides afresh and Spark can split a run with many copies.
+    copied = stored(
         places.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last").select("run", "first")
+        .where("first != last").select("run", "first"), "repeated-runs",
     )
     again = places.join(copied, "run").where(place != F.col("first"))
     return again.groupBy("doc_id").agg(F.collect_set("start").alias("repeated"))
