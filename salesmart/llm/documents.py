@@ -75,8 +75,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Ids, at 8 to 16 bytes each, that may be sent to every task.
-MAX_SENT_IDS = 1_000_000
+# Narrow rows, some tens of bytes each, that may be sent to every task.
+MAX_SENT_ROWS = 1_000_000
+
+
+def sent_if_short(listed: DataFrame) -> DataFrame:
+    """Marks a stored narrow table for sending to all tasks if it is short; the count is checked."""
+    short = listed.limit(MAX_SENT_ROWS + 1).count() <= MAX_SENT_ROWS
+    return F.broadcast(listed) if short else listed
 
 
 def join_on_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
@@ -85,5 +91,4 @@ def join_on_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     A short list is sent to all tasks, so texts stay where they are; the count is checked first, and
     a longer list is joined by a shuffle.
     """
-    short = listed.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS
-    return docs.join(F.broadcast(listed) if short else listed, "doc_id", how)
+    return docs.join(sent_if_short(listed), "doc_id", how)

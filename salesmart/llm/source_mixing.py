@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.documents import DOCUMENT_COLUMNS, read_documents
+from salesmart.llm.documents import DOCUMENT_COLUMNS, read_documents, sent_if_short
 from salesmart.workspace import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,12 +66,12 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
 
     ``budgets`` has one row per source with a ``budget`` under the size of that source.
     """
-    found = budgets.select(
+    found = cut_lineage(budgets.select(
         F.col("source").alias("of"), F.lit(0).cast("bigint").alias("at"), F.col("budget").alias("left")
-    )
+    ))
     for level in range(1, LEVELS + 1):
         summed = (
-            sizes.join(found, F.col("source").eqNullSafe(F.col("of")) & (bucket(level - 1) == F.col("at")))
+            sizes.join(sent_if_short(found), F.col("source").eqNullSafe(F.col("of")) & (bucket(level - 1) == F.col("at")))
             .groupBy("of", "left", bucket(level).alias("bucket"))
             .agg(F.sum("size").alias("n"))
             .withColumn("end", F.sum("n").over(Window.partitionBy("of").orderBy("bucket")))
@@ -96,7 +96,7 @@ def closing_documents(sizes: DataFrame, limits: DataFrame) -> DataFrame:
     gap = F.abs(F.col("size") - F.col("left"))
     for _ in range(CLOSING_DOCUMENTS):
         best = (
-            sizes.join(limits, F.col("source").eqNullSafe(F.col("of")))
+            sizes.join(sent_if_short(limits), F.col("source").eqNullSafe(F.col("of")))
             .where((F.col("hash") >= F.col("threshold")) & (gap < F.abs("left")))
             .where(~F.array_contains("closing", F.col("row")))
             .groupBy(F.col("of").alias("best_of"))
@@ -137,14 +137,16 @@ def mix_sources(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
     limits = hash_thresholds(sizes, targets.where("budget > 0"))
 
     limits = closing_documents(sizes, limits)
-    plan = targets.join(limits, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "whole", "threshold", "closing"
+    plan = cut_lineage(
+        targets.join(limits, F.col("source").eqNullSafe(F.col("of")), "left").select(
+            "source", "source_size", "target", "whole", "threshold", "closing"
+        )
     )
     below = F.coalesce(F.col("d.hash") < F.col("p.threshold"), F.lit(False))
     closes = F.coalesce(F.array_contains("p.closing", F.col("d.row")), F.lit(False))
     return (
         rows.alias("d")
-        .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+        .join(sent_if_short(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
         .select("d.kept.*", "d.size", "p.source_size", "p.target",
                 (F.col("p.whole") + (below | closes).cast("int")).cast("int").alias("times"))
         .withColumn("taken", F.col("times") * F.col("size"))
