@@ -236,7 +236,13 @@ def fit_on_documents(
 
     rows = map_texts(texts, "words string", make, ("doc_id", "toxic")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["words"]))
-    return fit([(r["toxic"], set(r["words"].split())) for r in rows], share)
+    pool: dict[str, str] = {}  # one object per word, however many texts have it
+    sample = []
+    while rows:
+        row = rows.pop()
+        words = row["words"].split()
+        sample.append((row["toxic"], set(map(pool.setdefault, words, words))))
+    return fit(sample, share)
 
 
 def score_documents(
