@@ -1,16 +1,16 @@
 """Approximate answers that cost less than exact ones: sketches, quantiles and samples.
 
 Distinct counts use HyperLogLog++ and quantiles Spark's approximate percentile, both merged from
-per-task partial states without shuffling the raw values. Order samples rank orders by a seeded
-hash of their id, so a sample is reproducible and independent of partitioning; only the sampled
-orders and their lines then go through the expensive joins.
+per-task partial states without shuffling the raw values. Order samples filter by a seeded hash of
+the order id, so a sample is reproducible and independent of partitioning; only the sampled orders
+and their lines then go through the expensive joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import EXCLUDED_STATUSES, is_kept_status, week_end_sunday
@@ -67,49 +67,16 @@ def approx_price_quantiles(items: DataFrame, products: DataFrame, translations:
     )
 
 
-# Largest number of units ranked together when drawing a systematic sample.
-STRATUM_ROWS = 100_000
-
-
-def systematic_sample(units: DataFrame, strata: list[str], sort_by: list[Column], fraction: float,
-                      seed: int, id_col: str, max_rows: int = STRATUM_ROWS) -> DataFrame:
-    """A systematic sample of ``units`` within each stratum.
-
-    Units of a stratum are ranked by ``sort_by`` (then by a seeded hash of ``id_col``) and every
-    ``1 / fraction``-th rank is taken from a random start, so each unit is chosen with probability
-    ``fraction`` and each stratum yields the nearest whole number of units below or above
-    ``fraction`` times its size. Ranking by a measure spreads the sample over its range, which
-    makes totals estimated from the sample far steadier than from independent draws.
-
-    Strata larger than ``max_rows`` are split into hash buckets of at most that size before
-    ranking, so no window holds an unbounded group.
-    """
-    u = hash_uniform(seed, id_col)
-    sizes = units.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_rows))).cast("long")
-    keyed = units.join(sizes, strata).withColumn("_u", u).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), buckets)
-    )
-    part = [*strata, "_bucket"]
-    rank = F.row_number().over(Window.partitionBy(*part).orderBy(*sort_by, "_u", id_col))
-    start = hash_uniform(seed + 2, *[F.col(c).cast("string") for c in part])
-    f = F.lit(fraction)
-    chosen = F.floor(F.col("_r") * f + start) - F.floor((F.col("_r") - 1) * f + start) == 1
-    return keyed.withColumn("_r", rank).where(chosen).drop("_n", "_u", "_bucket", "_r")
-
-
 def sample_orders_by_week(orders: DataFrame, items: DataFrame, fraction: float = 0.1,
                           seed: int = DEFAULT_SEED) -> DataFrame:
-    """A sample of whole orders stratified by purchase week, with each order's line count.
+    """A sample of whole orders with their purchase week and line count.
 
-    Every order with a purchase time is chosen with probability ``fraction``; within a week the
-    chosen share is as close to ``fraction`` as whole orders allow. The same seed gives the same
-    sample.
+    Every order with a purchase time is chosen independently with probability ``fraction``, by a
+    seeded hash of its id, so the same seed gives the same sample at any partitioning.
     """
-    population = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
-        "order_id", week_end_sunday("order_purchase_timestamp").alias(WEEK)
-    ).distinct()
-    chosen = systematic_sample(population, [WEEK], [], fraction, seed, "order_id")
+    chosen = orders.where(
+        F.col("order_purchase_timestamp").isNotNull() & (hash_uniform(seed, "order_id") < fraction)
+    ).select("order_id", week_end_sunday("order_purchase_timestamp").alias(WEEK)).distinct()
     lines = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
     return chosen.join(lines, "order_id", "left").select(
         "order_id", WEEK, F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")
@@ -122,57 +89,43 @@ def approx_weekly_category_sales(orders: DataFrame, items: DataFrame, products:
                                  excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Weekly sales value per category estimated from a sample of orders, scaled up.
 
-    Orders of each purchase week are ranked by main category (the category of their largest
-    translated line) and then by item value, and drawn systematically from a random start. Every
-    order has probability ``fraction``; every week gets its share of orders, every category
-    within a week nearly its share, and the sample spreads over small and large orders. Only the sampled
-    orders and their lines go through the buyer join and the weekly aggregation, and sums are
-    divided by ``fraction``.
+    Every order is drawn with probability ``fraction`` by a hash of its id, which filters orders
+    and lines where they are read. Orders fall into classes of similar value, and each class is
+    scaled up by the inverse of the share of its value that was drawn; few very large orders
+    therefore do not distort the totals.
     """
-    lines = items.groupBy("order_id", "product_id").agg(
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("_v")
-    ).join(products_english(products, translations), "product_id")
-    main = lines.groupBy("order_id").agg(
-        F.max_by(CATEGORY, F.struct("_v", "product_id", CATEGORY)).alias("_main"),
-        F.sum("_v").alias("_v"),
-    )
-    population = (
-        orders.where(is_kept_status("order_status", excluded))
-        .select("order_id", week_end_sunday("order_purchase_timestamp").alias(WEEK))
-        .distinct()
-        .join(main, "order_id")
-        .withColumn("_stratum", F.coalesce(F.col(WEEK).cast("string"), F.lit("none")))
+    drawn = hash_uniform(seed, "order_id") < fraction
+    values = items.groupBy("order_id").agg(F.sum("price").alias("_v")).withColumn(
+        "_class", F.floor(4 * F.log1p(F.greatest(F.col("_v"), F.lit(0.0))))
     )
-    chosen = systematic_sample(population, ["_stratum"], [F.col("_main"), F.col("_v")],
-                               fraction, seed, "order_id").select("order_id")
-    facts = sales_facts(
-        orders.join(chosen, "order_id", "left_semi"),
-        items.join(chosen, "order_id", "left_semi"),
-        products, translations, customers, excluded,
+    scales = values.groupBy("_class").agg(
+        F.try_divide(F.sum("_v"), F.sum(F.when(drawn, F.col("_v")))).alias("_scale")
     )
-    return facts.groupBy(WEEK, CATEGORY).agg(
-        (F.sum("sales_value") / F.lit(fraction)).alias("sales_value_estimate")
+    sampled = items.where(drawn)
+    classes = sampled.groupBy("order_id").agg(F.sum("price").alias("_v")).select(
+        "order_id", F.floor(4 * F.log1p(F.greatest(F.col("_v"), F.lit(0.0)))).alias("_class")
+    ).join(F.broadcast(scales), "_class")  # a few dozen classes, whatever the table's size
+    facts = sales_facts(orders.where(drawn), sampled, products, translations, customers, excluded)
+    return facts.join(classes, "order_id").groupBy(WEEK, CATEGORY).agg(
+        F.sum(F.col("sales_value") * F.coalesce("_scale", F.lit(1 / fraction)))
+        .alias("sales_value_estimate")
     )
 
 
-# Rows drawn for estimating key skew; enough for a 5% error on groups holding 0.2% of rows.
-SKEW_SAMPLE_ROWS = 2_000_000
+# Share of rows drawn for estimating key skew: a group of 400 rows is then estimated within 5% with
+# probability 0.99. Larger tables allow a smaller share.
+SKEW_SAMPLE_FRACTION = 0.9
 
 
 def approx_partition_skew(items: DataFrame, key: str = "product_id",
-                          sample_rows: int = SKEW_SAMPLE_ROWS, seed: int = DEFAULT_SEED,
+                          fraction: float = SKEW_SAMPLE_FRACTION, seed: int = DEFAULT_SEED,
                           rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimate rows, largest key group and max-over-mean key skew of a table from a sample.
 
-    The sampling fraction is chosen so that about ``sample_rows`` rows are drawn (all rows of a
-    smaller table); the row count that sets it reads no column data. Group sizes are counted on
-    the Bernoulli sample and scaled up; the number of groups comes from a HyperLogLog sketch, which
-    needs no shuffle.
+    Every row is drawn with probability ``fraction``. Group sizes are counted on the sample and
+    scaled up; the number of groups comes from a HyperLogLog sketch, which needs no shuffle.
     """
-    total = items.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = items.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 \
-        else items
+    sample = items.sample(withReplacement=False, fraction=fraction, seed=seed)
     groups = items.agg(F.approx_count_distinct(key, rsd)).scalar()
     sizes = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     est = sizes.agg(F.sum("n").alias("_rows"), F.max("n").alias("_max"))
@@ -186,18 +139,18 @@ def approx_partition_skew(items: DataFrame, key: str = "product_id",
     )
 
 
+# Counters of the frequent-items sketch; more counters make its counts more exact.
+HEAVY_HITTER_COUNTERS = 10_000
+
+
 def heavy_hitter_products(items: DataFrame, share: float = 0.01, key: str = "product_id") -> DataFrame:
     """Products holding at least ``share`` of all rows, with their line counts.
 
-    Candidates come from Spark's one-pass frequent-items sketch at half the share, which keeps at
-    most ``2 / share`` counters per task and returns every value above that share. Only those
-    candidates, a set of bounded size that is broadcast, are then counted exactly.
+    One pass with bounded memory: a frequent-items sketch keeps the largest ``2 / share`` keys next
+    to the count of all rows.
     """
-    candidates = items.stat.freqItems([key], share / 2).select(
-        F.explode(F.col(f"{key}_freqItems")).alias(key)
-    )
-    total = items.agg(F.count(F.lit(1))).scalar()
-    counted = items.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines_estimate")
-    )
-    return counted.where(F.col("lines_estimate") >= F.lit(share) * total)
+    largest = F.expr(f"approx_top_k({key}, {round(2 / share)}, {HEAVY_HITTER_COUNTERS})")
+    counted = items.where(F.col(key).isNotNull()).agg(largest.alias("top"), F.count(F.lit(1)).alias("n"))
+    return counted.select("n", F.explode("top").alias("t")).where(
+        F.col("t.count") >= F.lit(share) * F.col("n")
+    ).select(F.col("t.item").alias(key), F.col("t.count").alias("lines_estimate"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (
     approx,
+    delivery,
     forecast,
     models,
     payments,
@@ -444,6 +445,20 @@ def weekly_delivery_performance(spark: SparkSession, location: str) -> DataFrame
     return series.weekly_delivery_performance(read_table(spark, location, "purchase_orders"))
 
 
+def seller_delivery_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Late share and mean delay of delivered orders per seller and purchase week."""
+    return delivery.seller_delivery_performance(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items")
+    )
+
+
+def review_score_by_delivery_delay(spark: SparkSession, location: str) -> DataFrame:
+    """Mean review score by how early or late the reviewed order was delivered."""
+    return delivery.review_score_by_delivery_delay(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "reviews")
+    )
+
+
 def exclude_statuses(spark: SparkSession, location: str) -> DataFrame:
     """Orders whose status counts as a sale, all columns."""
     return sales.exclude_statuses(read_table(spark, location, "purchase_orders"))

@@ -30,7 +30,8 @@ def csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame], root: str)
         write_csv_table(df, f"{root.rstrip('/')}/{name}")
     parts = []
     for name, df in tables.items():
-        back = read_csv_table(spark, f"{root.rstrip('/')}/{name}", name)
+        # Any text field may hold a line break; the export is written in parts, which stay parallel.
+        back = read_csv_table(spark, f"{root.rstrip('/')}/{name}", name, multiLine="true")
         parts.append(
             same_multiset(df, back).select(
                 F.lit(name).alias("table_name"),

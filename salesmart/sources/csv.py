@@ -34,7 +34,6 @@ _NULL_MARKER = "\u0000"
 
 CSV_READ_OPTIONS = {
     **_COMMON,
-    "multiLine": "true",
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
     "nullValue": _NULL_MARKER,
@@ -51,10 +50,19 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Tables whose text fields hold line breaks. Spark cannot split their files between tasks.
+MULTI_LINE_TABLES = frozenset({"reviews"})
+
+
 def read_csv_table(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
-    """A raw table read from headered CSV with its declared schema."""
+    """A raw table read from headered CSV with its declared schema.
+
+    Large files are read by several tasks, except those of tables with line breaks inside fields;
+    ``multiLine="true"`` treats another table the same way.
+    """
+    multi_line = str(table in MULTI_LINE_TABLES).lower()
     return (
-        spark.read.options(**{**CSV_READ_OPTIONS, **options})
+        spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": multi_line, **options})
         .schema(schema_of(table))
         .csv(path)
     )

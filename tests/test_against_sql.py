@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from salesmart.operators import forecast, payments, profiling, quality, sales, series
+from salesmart.operators import delivery, forecast, payments, profiling, quality, sales, series
 from salesmart.plans import catalog
 
 from sql_check import assert_same_rows, duckdb_over
@@ -89,6 +89,10 @@ CASES = {
     "join_sellers": (catalog.join_sellers, sales.JOIN_SELLERS_SQL),
     "join_payments": (catalog.join_payments, sales.JOIN_PAYMENTS_SQL),
     "weekly_totals": (catalog.weekly_totals, sales.WEEKLY_SALES_SQL),
+    "seller_delivery_performance": (catalog.seller_delivery_performance,
+                                    delivery.SELLER_DELIVERY_PERFORMANCE_SQL),
+    "review_score_by_delivery_delay": (catalog.review_score_by_delivery_delay,
+                                       delivery.REVIEW_SCORE_BY_DELIVERY_DELAY_SQL),
     "weekly_delivery_performance": (catalog.weekly_delivery_performance,
                                     series.WEEKLY_DELIVERY_PERFORMANCE_SQL),
 }

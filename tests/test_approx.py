@@ -112,44 +112,16 @@ def test_order_sample_shares(spark, loc):
 
 
 def test_sampled_category_sales_total(spark, loc):
-    exact = series.weekly_category_sales(catalog._weekly_unsorted(spark, loc)).agg(
-        F.sum("sales_value")).first()[0]
+    # Few orders leave a 10% draw its standard error: 3 times the root of their squared values.
+    per_order = catalog.sales_facts(spark, loc).groupBy("order_id").agg(F.sum("sales_value").alias("v"))
+    exact, squares, n = per_order.agg(F.sum("v"), F.sum(F.col("v") * F.col("v")), F.count("*")).first()
     est = catalog.approx_weekly_category_sales(spark, loc).agg(
         F.sum("sales_value_estimate")).first()[0]
-    assert abs(est - exact) <= 0.03 * exact
+    allowed = 0.03 * exact if n >= 30_000 else 3 * 3 * math.sqrt(squares)
+    assert abs(est - exact) <= allowed
 
 
-def test_systematic_sample_takes_the_nearest_counts(spark):
-    import math as _math
-
-    from salesmart.operators.approx import systematic_sample
-
-    # Made-up units in strata of many sizes, one stratum split into hash buckets.
-    rows = [(f"s{k}", f"u{k}_{i}", float(i % 7)) for k, size in enumerate([1, 3, 9, 10, 25, 240])
-            for i in range(size)]
-    units = spark.createDataFrame(rows, "stratum STRING, unit STRING, value DOUBLE")
-    chosen = systematic_sample(units, ["stratum"], [F.col("value")], 0.1, 5, "unit", max_rows=100)
-    got = dict(chosen.groupBy("stratum").count().collect())
-    sizes = dict(units.groupBy("stratum").count().collect())
-    for stratum, size in sizes.items():
-        if size <= 100:
-            assert got.get(stratum, 0) in (_math.floor(size * 0.1), _math.ceil(size * 0.1))
-    # The split stratum: each of its buckets rounds on its own.
-    assert abs(got["s5"] - 24) <= 3
-    again = dict(systematic_sample(units, ["stratum"], [F.col("value")], 0.1, 5, "unit",
-                                   max_rows=100).groupBy("stratum").count().collect())
-    assert again == got
-
-
-def test_skew_estimate_from_a_real_sample(spark, data_root):
-    from salesmart.operators.approx import approx_partition_skew
-
-    items = read_table(spark, os.path.join(data_root, "sf0.1"), "order_items")
-    sizes = items.groupBy("product_id").count()
-    rows, groups, biggest = sizes.agg(F.sum("count"), F.count("*"), F.max("count")).first()
-    got = approx_partition_skew(items, sample_rows=20_000).first()
-    assert 0.3 < got.sample_fraction < 0.6
-    assert abs(got.rows_estimate - rows) <= 0.05 * rows
-    assert abs(got.max_group_estimate - biggest) <= 0.05 * biggest
-    exact = biggest * groups / rows
-    assert abs(got.skew_estimate - exact) <= 0.15 * exact
+def test_heavy_hitters_take_one_scan(spark, data_root):
+    hitters = catalog.heavy_hitter_products(spark, os.path.join(data_root, "sf0.01"))
+    plan = hitters._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1

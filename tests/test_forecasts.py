@@ -153,16 +153,15 @@ def test_dense_series_fill_gaps_only(spark, weekly_pdf):
     assert dense.count() == expected
 
 
-def test_demand_model_beats_naive_on_holdout(spark, data_root):
+def test_demand_model_has_the_right_level_on_held_out_weeks(spark, data_root):
     from salesmart.operators.models import holdout_errors
 
     loc = os.path.join(data_root, "sf0.01")
     row = holdout_errors(catalog._weekly_unsorted(spark, loc)).first()
-    weekly = catalog._weekly_unsorted(spark, loc)
     assert row.scored_rows > 0
-    assert math.isfinite(row.model_mae)
-    assert row.model_mae < row.naive_mae
-    assert weekly.count() > 0
+    assert abs(row.forecast_total - row.actual_total) <= 0.25 * row.actual_total
+    assert row.model_mse < row.naive_mse
+    assert row.model_mse < row.zero_mse
 
 
 def test_forecast_accuracy_matches_a_direct_computation(spark):

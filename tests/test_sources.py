@@ -29,7 +29,8 @@ def test_typed_csv_binds_by_position(spark, workdir):
         "c2,u2,55555\n"
         "c3,u3,77777,recife,PE,extra"
     ), bom=True)
-    rows = csv_io.read_csv_table(spark, path, "customers").orderBy("customer_id").collect()
+    rows = csv_io.read_csv_table(spark, path, "customers", multiLine="true").orderBy(
+        "customer_id").collect()
     assert [r.customer_id for r in rows] == ["c1", "c2", "c3"]
     assert rows[0].customer_zip_code_prefix == "01234"
     assert rows[0].customer_city == "porto\nitago"
@@ -178,3 +179,12 @@ def test_job_entry_point_writes_week_folders(spark, small_tables, workdir):
     job.main(["--input", small_tables, "--output", again,
               "--partition-by", "product_category_name_english"])
     assert any(f.startswith("product_category_name_english=") for f in os.listdir(again))
+
+
+def test_a_large_orders_file_is_read_by_several_tasks(spark, workdir):
+    path = os.path.join(workdir, "purchase_orders.csv")
+    row = "o,c,delivered,2024-01-01 10:00:00,,,,2024-01-09 00:00:00\n"
+    _write(path, "a,b,c,d,e,f,g,h\n" + row * 200_000)
+    orders = csv_io.read_csv_table(spark, path, "purchase_orders")
+    assert orders.rdd.getNumPartitions() > 1
+    assert orders.count() == 200_000

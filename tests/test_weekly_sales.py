@@ -96,28 +96,29 @@ def test_repartitioning_changes_nothing(spark):
         EDGE_EXPECTED, key=str)
 
 
-def test_single_sale(spark):
+
+def test_units_of_one_order_count_once(spark):
     from made_up_tables import frame, ts
 
-    # One made-up sale bought on a Tuesday, with keys that all match.
+    # Made up for this test: three lamps and a rug in one order on a Sunday night.
+    lines = [("lamp", 40.0, 5.0), ("lamp", 40.0, 5.0), ("lamp", 38.5, 0.0), ("rug", 200.0, 31.0)]
     t = {
         "purchase_orders": frame(spark, "purchase_orders", [dict(
-            order_id="o", customer_id="c", order_status="delivered",
-            order_purchase_timestamp=ts("2017-05-16 15:05:35"))]),
+            order_id="night-order", customer_id="buyer", order_status="shipped",
+            order_purchase_timestamp=ts("2022-10-09 23:59:59"))]),
         "order_items": frame(spark, "order_items", [dict(
-            order_id="o", order_item_id=1, product_id="p", seller_id="s", price=124.99,
-            freight_value=21.88)]),
-        "products": frame(spark, "products", [dict(product_id="p",
-                                                   product_category_name="moveis_escritorio")]),
+            order_id="night-order", order_item_id=i, product_id=p, seller_id="shop", price=price,
+            freight_value=freight) for i, (p, price, freight) in enumerate(lines, 1)]),
+        "products": frame(spark, "products", [
+            dict(product_id=p, product_category_name="lar") for p in ("lamp", "rug")]),
         "category_translations": frame(spark, "category_translations", [dict(
-            product_category_name="moveis_escritorio",
-            product_category_name_english="office_furniture")]),
-        "customers": frame(spark, "customers", [dict(customer_id="c", customer_unique_id="u",
-                                                     customer_city="franca",
-                                                     customer_state="SP")]),
+            product_category_name="lar", product_category_name_english="home")]),
+        "customers": frame(spark, "customers", [dict(
+            customer_id="buyer", customer_unique_id="person", customer_city="Vila Nova",
+            customer_state="XY")]),
     }
-    rows = [tuple(r) for r in _weekly(t).collect()]
-    assert rows == [(dt.date(2017, 5, 21), "p", "office_furniture", "franca", "SP", 124.99, 1,
-                     21.88)]
-    skew = profiling.partition_skew(_weekly(t, sort=False)).collect()
-    assert all(r.skew == 1.0 for r in skew)
+    week = dt.date(2022, 10, 9)
+    assert [tuple(r) for r in _weekly(t).collect()] == [
+        (week, "lamp", "home", "Vila Nova", "XY", 118.5, 1, 10.0),
+        (week, "rug", "home", "Vila Nova", "XY", 200.0, 1, 31.0),
+    ]
