@@ -101,7 +101,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         places.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last").select("run", "first"), "repeated-runs",
     )
-    again = places.join(copied, "run").where(place != F.col("first"))
+    again = places.join(copied, "run").where(F.col("doc_id").isNotNull() & (place != F.col("first")))
     return again.groupBy("doc_id").agg(F.collect_set("start").alias("repeated"))
 
 

@@ -62,5 +62,6 @@ def test_defined_results(spark):
     assert groups[2] == 2 and groups[3] == 3 and groups[8] == 8
     cleaned = {r["doc_id"]: r for r in substring_dedup.remove_repeated_passages(docs).collect()}
     assert cleaned[2]["text"] is None and cleaned[None]["text"] == PROSE
+    assert substring_dedup.repeated_runs(docs).where("doc_id IS NULL").count() == 0
     verdicts = {r["doc_id"]: r for r in quality_rules.apply_rules(docs).collect()}
     assert verdicts[2]["base_failed"] and not verdicts[2]["kept"] and verdicts[8]["n_words"] == 1
