@@ -1,10 +1,10 @@
 """Weekly sales kept current from streams of orders and order lines.
 
-Orders and lines arrive as files in two folders and are read as one stream. Every micro-batch is
-merged into a ``WeeklySalesStore``: the batch joins the stored history and only the weeks it
-touches are rebuilt from that history. Late rows, and lines that arrive before or after their
-order, are therefore counted correctly. Merges are keyed by the micro-batch id and skipped when
-already applied, so replays after a restart change nothing.
+Orders and lines arrive as files in two folders. A stream-stream join gives each line the purchase
+week of its order, whichever of them arrives first; the state store keeps what it needs for that, so
+no micro-batch searches the history. Every micro-batch is then merged into a ``WeeklySalesStore``,
+which rebuilds only the weeks the batch touches. Merges are keyed by the micro-batch id and skipped
+when already applied, so replays after a restart change nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.plans.incremental import WeeklySalesStore
+from salesmart.functions import week_end_sunday
+from salesmart.plans.incremental import HISTORY_WEEK, WeeklySalesStore
 from salesmart.schemas import columns_of, schema_of
 
 
@@ -21,7 +22,7 @@ def _feed(spark: SparkSession, table: str, source_dir: str, files_per_batch: int
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir).withColumn("_table", F.lit(table))
+    return reader.parquet(source_dir)
 
 
 def weekly_sales_stream(spark: SparkSession, orders_dir: str, items_dir: str,
@@ -29,21 +30,28 @@ def weekly_sales_stream(spark: SparkSession, orders_dir: str, items_dir: str,
                         store_root: str, checkpoint: str, available_now: bool = True,
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Start the stream; the table is read with ``WeeklySalesStore(spark, store_root).read()``."""
-    feed = _feed(spark, "purchase_orders", orders_dir, files_per_batch).unionByName(
-        _feed(spark, "order_items", items_dir, files_per_batch), allowMissingColumns=True
+    orders_feed = _feed(spark, "purchase_orders", orders_dir, files_per_batch)
+    order_weeks = orders_feed.select(
+        "order_id", week_end_sunday("order_purchase_timestamp").alias(HISTORY_WEEK)
+    ).where(F.col("order_id").isNotNull()).dropDuplicates(["order_id", HISTORY_WEEK])
+    placed = _feed(spark, "order_items", items_dir, files_per_batch).join(order_weeks, "order_id")
+    feed = orders_feed.withColumn("_table", F.lit("purchase_orders")).unionByName(
+        placed.withColumn("_table", F.lit("order_items")), allowMissingColumns=True
     )
     store = WeeklySalesStore(spark, store_root)
     order_cols, item_cols = columns_of("purchase_orders"), columns_of("order_items")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch several times; keep it instead of re-reading its files.
+        # The merge reads the batch several times; keep it instead of computing it again. Counting
+        # it completes the state of this batch even if its merge is skipped.
         batch = batch.persist()
         try:
+            batch.count()
             orders = batch.where(F.col("_table") == "purchase_orders").select(*order_cols)
-            items = batch.where(F.col("_table") == "order_items").select(*item_cols)
+            items = batch.where(F.col("_table") == "order_items").select(*item_cols, HISTORY_WEEK)
             # Batch ids restart with a new checkpoint, so the checkpoint names the merge too.
-            store.merge(f"{checkpoint}#{batch_id}", orders, items, products, translations,
-                        customers)
+            store.merge_placed(f"{checkpoint}#{batch_id}", orders, items, products, translations,
+                               customers)
         finally:
             batch.unpersist()
 

@@ -141,6 +141,27 @@ def test_weekly_stream_equals_batch_build(spark, workdir):
     assert_same_rows(_rows(got), _rows(weekly_sales_from(t, sort=False)))
 
 
+def test_weekly_stream_repeats_a_merged_batch(spark, workdir):
+    t = edge_tables(spark)
+    orders_dir, items_dir = os.path.join(workdir, "o"), os.path.join(workdir, "i")
+    ck, store_root = os.path.join(workdir, "ck"), os.path.join(workdir, "store")
+    late = F.col("order_id").isin("o1", "o2")
+    _land(t["order_items"].where(~late), items_dir)
+    _land(t["purchase_orders"], orders_dir)
+    for run in range(2):
+        if run == 1:
+            # The first run stopped after its merge, before the stream noted the batch as done.
+            for name in ("0", ".0.crc"):
+                os.remove(os.path.join(ck, "commits", name))
+            _land(t["order_items"].where(late), items_dir)
+        weekly_sales_stream(spark, orders_dir, items_dir, t["products"],
+                            t["category_translations"], t["customers"], store_root,
+                            ck).awaitTermination()
+    store = WeeklySalesStore(spark, store_root)
+    assert len(store.merged_batches()) == 2
+    assert_same_rows(_rows(store.read()), _rows(weekly_sales_from(t, sort=False)))
+
+
 def test_job_reads_csv_inputs(spark, workdir):
     from salesmart.sources.csv import write_csv_table
 
