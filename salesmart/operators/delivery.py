@@ -1,10 +1,10 @@
-"""What late deliveries cost: punctuality of sellers, and review scores by delay."""
+"""Deliveries: punctuality of sellers, review scores by delay, and freight by distance."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import EXCLUDED_STATUSES, is_kept_status, week_end_sunday
@@ -13,6 +13,9 @@ from salesmart.schemas import WEEK
 # Buckets of days late and the first day of each; earlier than the first is "early".
 DELAY_BUCKETS = (("on_day", 0), ("late_1_3", 1), ("late_4_7", 4), ("late_8_14", 8), ("late_15_plus", 15))
 
+EARTH_RADIUS_KM = 6371.0
+DISTANCE_STEP_KM = 100
+
 
 def delivery_delays(orders: DataFrame, excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Delivered kept orders, once each, with purchase week and whole calendar days of ``delay``.
@@ -60,6 +63,55 @@ def review_score_by_delivery_delay(orders: DataFrame, reviews: DataFrame,
     )
 
 
+def zip_places(geolocation: DataFrame) -> DataFrame:
+    """One place per zip prefix: the medians of its distinct points, so stray points don't move it."""
+    return geolocation.distinct().groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.median("geolocation_lat").alias("lat"), F.median("geolocation_lng").alias("lng")
+    )
+
+
+def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Haversine distance between two points given in degrees; NULL if one is unknown."""
+    half = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2) + F.cos(F.radians(lat_a)) * F.cos(
+        F.radians(lat_b)) * F.pow(F.sin(F.radians(lng_b - lng_a) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
+def freight_by_distance(orders: DataFrame, items: DataFrame, customers: DataFrame,
+                        sellers: DataFrame, geolocation: DataFrame,
+                        excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Shipments, mean freight and mean delivery days per 100 km between seller and buyer.
+
+    A shipment is what one seller sends for one kept order. Distance runs between the places of
+    their zip prefixes and is NULL where either is unknown. Exact repeated rows count once. Lines
+    are summed per shipment before any join.
+    """
+    shipments = items.distinct().groupBy("order_id", "seller_id").agg(
+        F.sum("freight_value").alias("freight"))
+    sent = orders.where(is_kept_status("order_status", excluded)).select(
+        "order_id", "customer_id",
+        F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp"))
+        .alias("days"),
+    ).distinct()
+    places = zip_places(geolocation)
+    buyers = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip")).distinct()
+    shops = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip")).distinct()
+    located = (
+        shipments.join(sent, "order_id")
+        .join(buyers.join(places, "zip").select(
+            "customer_id", F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a")), "customer_id", "left")
+        .join(shops.join(places, "zip").select(
+            "seller_id", F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b")), "seller_id", "left")
+    )
+    km = great_circle_km(*map(F.col, ("lat_a", "lng_a", "lat_b", "lng_b")))
+    step = (F.floor(km / DISTANCE_STEP_KM) * DISTANCE_STEP_KM).cast("int")
+    return located.groupBy(step.alias("distance_from_km")).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.avg("freight").alias("avg_freight"),
+        F.avg("days").alias("avg_delivery_days"),
+    )
+
+
 # Reference SQL, for checking the Spark plans on an independent engine.
 _DELAYS_SQL = """
 SELECT DISTINCT order_id,
@@ -85,3 +137,26 @@ SELECT CASE WHEN delay < 0 THEN 'early' WHEN delay = 0 THEN 'on_day' WHEN delay
        count(*) AS reviews, count(review_score) AS scored, avg(review_score) AS avg_score
 FROM reviews JOIN ({_DELAYS_SQL}) d USING (order_id) GROUP BY 1
 """
+
+FREIGHT_BY_DISTANCE_SQL = """
+WITH z AS (
+  SELECT geolocation_zip_code_prefix AS zip, median(geolocation_lat) AS lat, median(geolocation_lng) AS lng
+  FROM (SELECT DISTINCT * FROM geolocation) g GROUP BY 1),
+s AS (
+  SELECT order_id, seller_id, sum(freight_value) AS freight
+  FROM (SELECT DISTINCT * FROM order_items) i GROUP BY 1, 2),
+o AS (
+  SELECT DISTINCT * FROM purchase_orders WHERE order_status NOT IN ('canceled', 'unavailable')),
+d AS (
+  SELECT freight, date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                            CAST(order_delivered_customer_date AS DATE)) AS days,
+         2 * 6371 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2))) AS km
+  FROM s JOIN o USING (order_id)
+  LEFT JOIN (SELECT DISTINCT * FROM customers) c USING (customer_id)
+  LEFT JOIN (SELECT DISTINCT * FROM sellers) v USING (seller_id)
+  LEFT JOIN z a ON a.zip = customer_zip_code_prefix LEFT JOIN z b ON b.zip = seller_zip_code_prefix)
+SELECT CAST(floor(km / 100) * 100 AS INTEGER) AS distance_from_km, count(*) AS shipments,
+       avg(freight) AS avg_freight, avg(days) AS avg_delivery_days
+FROM d GROUP BY 1
+"""

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (
     approx,
+    buyers,
     delivery,
     forecast,
     models,
     payments,
+    planning,
     profiling,
     quality,
     sales,
@@ -516,3 +518,36 @@ def weekly_totals(spark: SparkSession, location: str) -> DataFrame:
 def category_forecast_accuracy(spark: SparkSession, location: str) -> DataFrame:
     """Held-out error of naive, seasonal naive, smoothing and Holt forecasts per category."""
     return forecast.forecast_accuracy(weekly_category_sales(spark, location))
+
+
+def buyer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each month's first-time buyers who buy again in later months."""
+    return buyers.buyer_cohort_retention(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "customers"))
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return buyers.products_bought_together(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items"))
+
+
+def freight_by_distance(spark: SparkSession, location: str) -> DataFrame:
+    """Mean freight and delivery days by distance between seller and buyer."""
+    return delivery.freight_by_distance(*[read_table(spark, location, t) for t in (
+        "purchase_orders", "order_items", "customers", "sellers", "geolocation")])
+
+
+def product_forecast_features(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly demand per product with features for training forecasting models."""
+    return planning.product_forecast_features(_weekly_unsorted(spark, location))
+
+
+def sales_forecast_job(spark: SparkSession, location: str) -> DataFrame:
+    """Next four weeks' sales of each category by its best method, stored and read back."""
+    return job.sales_forecast_job(spark, location, scratch_dir(spark, "sales-forecast"))
+
+
+def total_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Total revenue of the next four weeks from last year's season and current growth."""
+    return planning.total_revenue_forecast(weekly_payments(spark, location))

@@ -19,7 +19,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.planning import best_category_forecast
 from salesmart.operators.sales import weekly_sales_from
+from salesmart.operators.series import weekly_category_sales
 from salesmart.schemas import SALES_INPUTS, SERIES_ORDER, WEEK, weekly_sales_schema
 from salesmart.sources.csv import scan_table_csv
 from salesmart.sources.sinks import (
@@ -55,6 +57,18 @@ def weekly_sales_job(spark: SparkSession, input_location: str, output_location:
     return read_partitioned(spark, output_location, weekly_sales_schema())
 
 
+def sales_forecast_job(spark: SparkSession, input_location: str, output_location: str,
+                       input_format: str = "parquet") -> DataFrame:
+    """Forecast the next weeks' sales of every category from raw inputs, each by its best method.
+
+    The forecasts replace those of the last run at ``output_location`` and are returned read back.
+    """
+    weekly = weekly_sales_from(open_inputs(spark, input_location, input_format), sort=False)
+    forecasts = best_category_forecast(weekly_category_sales(weekly))
+    forecasts.write.mode("overwrite").parquet(output_location)
+    return spark.read.schema(forecasts.schema).parquet(output_location)
+
+
 def _catalog_table(spark: SparkSession, path: str) -> str:
     name = f"weekly_sales_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f.simpleString().replace(":", " ", 1) for f in weekly_sales_schema().fields)

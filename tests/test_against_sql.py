@@ -4,7 +4,17 @@ import os
 
 import pytest
 
-from salesmart.operators import delivery, forecast, payments, profiling, quality, sales, series
+from salesmart.operators import (
+    buyers,
+    delivery,
+    forecast,
+    payments,
+    planning,
+    profiling,
+    quality,
+    sales,
+    series,
+)
 from salesmart.plans import catalog
 
 from sql_check import assert_same_rows, duckdb_over
@@ -95,6 +105,16 @@ CASES = {
                                        delivery.REVIEW_SCORE_BY_DELIVERY_DELAY_SQL),
     "weekly_delivery_performance": (catalog.weekly_delivery_performance,
                                     series.WEEKLY_DELIVERY_PERFORMANCE_SQL),
+    "buyer_cohort_retention": (catalog.buyer_cohort_retention,
+        buyers.BUYER_COHORT_RETENTION_SQL),
+    "products_bought_together": (catalog.products_bought_together,
+        buyers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "freight_by_distance": (catalog.freight_by_distance,
+        delivery.FREIGHT_BY_DISTANCE_SQL),
+    "product_forecast_features": (catalog.product_forecast_features,
+        planning.PRODUCT_FORECAST_FEATURES_SQL),
+    "total_revenue_forecast": (catalog.total_revenue_forecast,
+        planning.TOTAL_REVENUE_FORECAST_SQL),
 }
 
 
