@@ -1,99 +1,160 @@
-"""Removes passages that occur again, found as equal runs of consecutive sentences.
+"""Removes passages that occur again, wherever in a sentence they start or end.
 
-A text is cut into sentences and clauses, and every run of them that is just long enough is hashed.
-Equal hashes anywhere in the corpus are copies; the first one, by document id and position, stays.
-Sentences covered by any other copy are removed where they add up to a passage, so that short common
-lines survive.
+Every run of ``RUN_WORDS`` words that occurs more than once is found by its hash. The first copy, by
+document id and position, stays; words in any other copy are removed where they add up to a passage,
+so that short common lines survive.
+
+Hashing the run at every word of a corpus would take several times its size. So each run is first
+known by its anchor, the shorter run inside it with the smallest hash: neighbouring runs mostly share
+one, and equal runs have equal anchors. Only runs whose anchor occurs again are hashed and compared.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.documents import DOCUMENT_COLUMNS, batches_of, read_documents, stored
 
-# Shortest run that is compared: sentences or clauses, and words.
-RUN_SENTENCES = 2
+# Words of a run that is compared.
 RUN_WORDS = 20
 
+# Words of an anchor. Fewer make fewer anchors, but more of them occur again by chance.
+ANCHOR_WORDS = 8
+
 # Fewest words of a repeated passage that is removed.
 PASSAGE_WORDS = 30
 
-_SENTENCE = re.compile(r"[^.,;:!?\n]*[.,;:!?\n]+\s*|[^.,;:!?\n]+\Z")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+
+# What a byte adds to the hash of its word: nothing for white space, and the same for either case.
+_VALUE = np.array([0 if bytes([b]).isspace() else bytes([b]).lower()[0] + 1 for b in range(256)], np.uint64)
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+
+
+def split_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a text and the bytes they start at; words end at white space or marks."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    values, mark = _VALUE[data], _IS_MARK[data]
+    first = values > 0
+    first[1:] &= (values[:-1] == 0) | (mark[:-1] & ~mark[1:])
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return np.empty(0, np.uint64), starts
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), _MIX))
+    hashes = np.add.reduceat(values[starts[0] :] * powers[place], starts - starts[0])
+    return (hashes ^ (hashes >> _HALF)) * _MIX, starts
 
 
-def run_ends(lengths: list[int]) -> list[int]:
-    """For each sentence, the end of the shortest run from it that is long enough; 0 if none is."""
-    ends, end, words = [], 0, 0
-    for start, length in enumerate(lengths):
-        while end < len(lengths) and (words < RUN_WORDS or end - start < RUN_SENTENCES):
-            words += lengths[end]
-            end += 1
-        ends.append(end if words >= RUN_WORDS and end - start >= RUN_SENTENCES else 0)
-        words -= length
-    return ends
+def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the run of ``length`` words that starts at each word."""
+    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for i in range(length):
+        hashes ^= words[i : i + len(hashes)]
+        hashes *= _MIX
+        hashes ^= hashes >> _HALF
+    return hashes
 
 
-def runs(text: str) -> tuple[list[int], list[int]]:
-    """Hashes of the runs of a text and the sentences they start at."""
-    sentences = _SENTENCE.findall(text)
-    words = [s.encode().lower().split() for s in sentences]
-    plain = [b" ".join(w) for w in words]
-    hashes, starts = [], []
-    for start, end in enumerate(run_ends([len(w) for w in words])):
-        if end:
-            hashes.append(xxhash.xxh3_64_intdigest(b" ".join(plain[start:end])) - (1 << 63))
-            starts.append(start)
-    return hashes, starts
+def find_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs as long as an anchor, and the word at which each full run has its anchor."""
+    hashes = hash_runs(words, ANCHOR_WORDS)
+    if len(words) < RUN_WORDS:
+        return hashes, np.empty(0, np.int64)
+    inside = np.lib.stride_tricks.sliding_window_view(hashes, RUN_WORDS - ANCHOR_WORDS + 1)
+    return hashes, inside.argmin(axis=1) + np.arange(len(inside))
+
+
+def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the anchors of a text and the words they start at."""
+    hashes, places = find_anchors(split_words(text)[0])
+    places = places[np.diff(places, prepend=-1) != 0]
+    return hashes[places], places
+
+
+def runs(text: str, anchored: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs with an anchor at one of the words ``anchored``, and the words they start at.
+
+    Without ``anchored``, all runs.
+    """
+    words, _ = split_words(text)
+    hashes = hash_runs(words, RUN_WORDS)
+    if anchored is None:
+        return hashes, np.arange(len(hashes))
+    starts = np.flatnonzero(np.isin(find_anchors(words)[1], anchored))
+    return hashes[starts], starts
 
 
 def cut(text: str, repeated: list[int]) -> tuple[str, int]:
     """``text`` without the passages covered by runs that start at ``repeated``; words removed."""
-    sentences = _SENTENCE.findall(text)
-    lengths = [len(s.encode().split()) for s in sentences]
-    ends = run_ends(lengths)
-    covered = [False] * len(sentences)
-    reached = 0
-    for start in sorted(repeated):
-        for i in range(max(start, reached), ends[start]):
-            covered[i] = True
-        reached = max(reached, ends[start])
-    kept, removed, start = [], 0, 0
-    while start < len(sentences):
-        end = start + 1
-        while end < len(sentences) and covered[end] == covered[start]:
-            end += 1
-        words = sum(lengths[start:end])
-        if covered[start] and words >= PASSAGE_WORDS:
-            removed += words
-        else:
-            kept += sentences[start:end]
-        start = end
-    return "".join(kept), removed
+    _, starts = split_words(text)
+    data = text.encode()
+    bounds = [0, *starts[1:].tolist(), len(data)]
+    first = np.sort(np.array(repeated))
+    gaps = np.flatnonzero(np.diff(first) > RUN_WORDS)
+    kept, removed, reached = [], 0, 0
+    for start, last in zip(first[[0, *(gaps + 1)]].tolist(), first[[*gaps, -1]].tolist(), strict=True):
+        end = last + RUN_WORDS
+        if end - start >= PASSAGE_WORDS:
+            kept.append(data[reached : bounds[start]])
+            removed += end - start
+            reached = bounds[end]
+    return b"".join([*kept, data[reached:]]).decode(), removed
+
+
+def listed(ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """One row per hash and word found in each document."""
+    owner = np.repeat(np.arange(len(found)), [len(h) for h, _ in found])
+    hashes = np.concatenate([h for h, _ in found]).view(np.int64)
+    places = np.concatenate([p for _, p in found]).astype(np.int32)
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(hashes), pa.array(places)], names)
+
+
+def texts_with_shared_anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the words at which anchors start that occur more than once.
+
+    Documents without any are left out. Those with a null id come with null instead of a list.
+    """
+    id_type = dict(docs.dtypes)["doc_id"]
+
+    def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_of(rows):
+            found = [anchors(t or "") for t in batch.column(1).to_pylist()]
+            yield listed(batch.column(0), found, ["doc_id", "anchor", "word"])
+
+    places = stored(docs.mapInArrow(find, f"doc_id {id_type}, anchor bigint, word int"), "anchors")
+    # Stored, so that the join reads both sides afresh and Spark can split an anchor with many copies.
+    shared = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
+    anchored = (
+        places.where(F.col("doc_id").isNotNull()).join(shared, "anchor")
+        .groupBy("doc_id").agg(F.collect_set("word").alias("anchored"))
+    )
+    without_id = docs.where(F.col("doc_id").isNull())
+    return docs.join(anchored, "doc_id").unionByName(
+        without_id.withColumn("anchored", F.lit(None).cast("array<int>")))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the sentences (``repeated``) at which runs start that occurred before."""
+    """``doc_id`` with the words (``repeated``) at which runs start that occurred before."""
     narrow = docs.select("doc_id", F.col("text").cast("string"))
     id_type = dict(narrow.dtypes)["doc_id"]
 
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(rows):
-            found = [runs(t or "") for t in batch.column(1).to_pylist()]
-            owner = pa.array([i for i, (h, _) in enumerate(found) for _ in h], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(owner), pa.array([x for h, _ in found for x in h], pa.int64()),
-                 pa.array([x for _, s in found for x in s], pa.int32())],
-                names=["doc_id", "run", "start"])
+            texts, anchored = (c.to_pylist() for c in batch.columns[1:])
+            found = [runs(t or "", a) for t, a in zip(texts, anchored, strict=True)]
+            yield listed(batch.column(0), found, ["doc_id", "run", "start"])
 
     places = stored(
-        narrow.mapInArrow(find, f"doc_id {id_type}, run bigint, start int"), "sentence-runs"
+        texts_with_shared_anchors(narrow).mapInArrow(find, f"doc_id {id_type}, run bigint, start int"),
+        "word-runs",
     )
     place = F.struct("doc_id", "start")
     # Stored, so that the join reads both sides afresh and Spark can split a run with many copies.
@@ -108,8 +169,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns, ``text`` without repeated passages, and the number of ``removed_words``.
 
-    A passage is at least ``PASSAGE_WORDS`` words of whole sentences or clauses that occurred before,
-    in a document with a smaller id or earlier in the same one. Other characters stay as they are.
+    A passage is at least ``PASSAGE_WORDS`` words that occurred before, in a document with a smaller
+    id or earlier in the same one. Other characters stay as they are.
     Null texts stay null. Rows that share an id must be copies and are treated as one document; rows
     with a null id stay whole. An empty table gives an empty result.
     """

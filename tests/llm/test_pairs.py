@@ -79,3 +79,21 @@ def test_repeated_passage_is_removed_once(spark):
     text, removed = found[2]
     assert text.startswith(line + other) and text.endswith("And a new ending.")
     assert removed == len(PROSE.split())
+
+
+def test_passages_cut_inside_clauses_are_removed(spark):
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    marked = [w + "," * (i % 17 == 16) for i, w in enumerate(words)]
+    texts, passages = {0: " ".join(marked), 1: " ".join(words)}, {}
+    for i in range(2, 60):
+        start, length = rng.randrange(300), rng.choice([30, 35, 51, 60])
+        passages[i] = length
+        texts[i] = f"before{i} " + " ".join(marked[start : start + length]) + f" after{i}"
+    texts[60] = "line without marks " + " ".join(words[100:151])
+    texts[61] = "too short " + " ".join(marked[200:229])
+    found = {r["doc_id"]: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    for i, length in passages.items():
+        assert (found[i]["text"], found[i]["removed_words"]) == (f"before{i} after{i}", length)
+    assert (found[60]["text"], found[60]["removed_words"]) == ("line without marks ", 51)
+    assert all(found[i]["text"] == texts[i] for i in (0, 1, 61))
