@@ -8,9 +8,11 @@ the minimum length are rejected by the base rule and get no distance.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,11 @@ COMMON_WORDS = 40
 # Longest word, in bytes, that can be among the commonest.
 COMMON_WORD_BYTES = 12
 
-# Languages that get a reference; texts in others are compared with the nearest reference.
-MAX_LANGUAGES = 200
+# Languages, those with most words, that a text without a language is compared with.
+NEAR_LANGUAGES = 200
+
+# References, about a kilobyte each, that may be sent to every task.
+MAX_SENT_REFERENCES = 10_000
 
 # Largest distances of an acceptable text of n words: first number + second / sqrt(n), because a
 # histogram of few items strays from its source by about that much.
@@ -157,29 +162,33 @@ def count_items(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
 
-def language_references(docs: DataFrame) -> dict[str, Reference]:
-    """References of the languages with most words, counted over all documents."""
+def language_references(docs: DataFrame) -> DataFrame:
+    """One row per language, counted over all documents: ``of_lang``, ``all_words``, ``reference``.
+
+    A reference is a JSON object with the counts of the commonest words and of the other items.
+    """
     items = cut_lineage(count_items(docs.where(F.col("lang").isNotNull())))
     special = (F.length("item") == 0) | F.substring("item", 1, 2).eqNullSafe(F.lit(b"# "))
-    totals = items.where(F.length("item") == 0).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
     common = (
         items.where(~special).withColumn("place", F.row_number().over(by_count))
         .where(F.col("place") <= COMMON_WORDS).drop("place")
     )
-    kept = common.unionByName(items.where(special)).join(F.broadcast(totals.select("lang")), "lang")
-    found: dict[str, dict[bytes, int]] = {}
-    for row in kept.collect():  # at most MAX_LANGUAGES * (COMMON_WORDS + N_KINDS + 1) rows
-        found.setdefault(row["lang"], {})[bytes(row["item"])] = row["n"]
-    references = {}
-    for lang, counts in found.items():
-        all_words = counts.pop(b"")
-        kinds = np.array([counts.pop(b"# %d" % k) for k in range(N_KINDS)], float)
-        words = sorted(counts)
-        known = [counts[w] for w in words]
-        references[lang] = (kinds, {w: i for i, w in enumerate(words)},
-                            np.array([*known, all_words - sum(known)], float))
-    return references
+    counts = F.map_from_entries(F.collect_list(F.struct(F.col("item").cast("string"), "n")))
+    return cut_lineage(
+        common.unionByName(items.where(special)).groupBy(F.col("lang").alias("of_lang"))
+        .agg(F.max(F.when(F.length("item") == 0, F.col("n"))).alias("all_words"),
+             F.to_json(counts).alias("reference"))
+    )
+
+
+def read_reference(reference: str) -> Reference:
+    counts = {item.encode(): n for item, n in json.loads(reference).items()}
+    all_words = counts.pop(b"")
+    kinds = np.array([counts.pop(b"# %d" % k) for k in range(N_KINDS)], float)
+    words = sorted(counts)
+    known = [counts[w] for w in words]
+    return kinds, {w: i for i, w in enumerate(words)}, np.array([*known, all_words - sum(known)], float)
 
 
 def distances(words: list[bytes], kinds: np.ndarray, reference: Reference) -> tuple[float, float]:
@@ -195,26 +204,35 @@ def apply_rules(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
 
     A document fails the base rule with fewer than ``MIN_WORDS`` words or more than half of its
     words repeated. The others are kept if both distances from their language are within limits
-    that widen for short texts. Null texts count as empty and fail. Documents without a language,
-    or in one without a reference, are compared with the nearest reference. Repeated rows each get
-    their verdict; an empty table gives an empty result.
+    that widen for short texts. Null texts count as empty and fail. Documents without a language
+    are compared with the nearest of the ``NEAR_LANGUAGES`` largest. Repeated rows each get their
+    verdict; an empty table gives an empty result.
     """
     references = language_references(docs)
+    largest = references.orderBy(F.desc("all_words"), "of_lang").limit(NEAR_LANGUAGES)
+    near_references = [row["reference"] for row in largest.collect()]
+    own = references.select(F.col("of_lang").alias("_of_lang"), F.col("reference").alias("_reference"))
+    if references.count() <= MAX_SENT_REFERENCES:
+        own = F.broadcast(own)
+    joined = docs.join(own, docs["lang"].cast("string") == F.col("_of_lang"), "left")
 
     def make():
+        known = lru_cache(1024)(read_reference)
+        nearest = [read_reference(r) for r in near_references]
+
         def judge(rows: list[tuple[str | None, str | None]]) -> list[tuple]:
             found = []
-            for lang, text in rows:
+            for reference, text in rows:
                 text = text or ""
                 data = text.encode()
                 words = data.split()
                 counts = base_counts(text, words)
                 failed = len(words) < MIN_WORDS or 100 * counts[4] > MAX_REPEATED_PERCENT * len(words)
                 near = (None, None)
-                if len(words) >= MIN_WORDS and references:
+                if len(words) >= MIN_WORDS and (reference or nearest):
                     kinds, plain = character_histogram(data), plain_words(words)
-                    own = [references[lang]] if lang in references else references.values()
-                    near = min((distances(plain, kinds, r) for r in own), key=sum)
+                    candidates = [known(reference)] if reference else nearest
+                    near = min((distances(plain, kinds, r) for r in candidates), key=sum)
                 kept = not failed and near[0] is not None and bool(
                     within(near[0], CHARACTER_LIMIT, len(words))
                     and within(near[1], WORD_LIMIT, len(words))
@@ -227,7 +245,7 @@ def apply_rules(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
     added = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
              "n_repeat_words bigint, base_failed boolean, kept boolean, "
              "character_distance double, word_distance double")
-    return map_texts(docs, added, make, keep, also="lang")
+    return map_texts(joined, added, make, keep, also="_reference")
 
 
 def document_quality_rules(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+from corpora import SCHEMA
 from salesmart.llm.documents import read_documents, read_labels
 from salesmart.llm.quality_classifier import document_quality
 from salesmart.llm.quality_rules import apply_rules, repeated_words
@@ -60,3 +61,14 @@ def test_rules_count_directly_and_agree_with_labels(spark, data_root):
 def test_overlapping_windows():
     assert repeated_words([b"a"] * 4) == 4
     assert repeated_words([b"a"] * 3) == 0
+
+
+def test_every_language_has_its_own_reference(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for lang in range(230):
+        for i in range(3):
+            text = " ".join(f"{chr(97 + w)}{lang}" for w in rng.integers(0, 20, 80))
+            rows.append((3 * lang + i, text, f"l{lang}", "made up", len(text)))
+    found = apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(rows) and all(r["kept"] for r in found)
