@@ -28,8 +28,8 @@ MAX_REPEATED_PERCENT = 50
 # Commonest words of a language that get a bin of their own.
 COMMON_WORDS = 40
 
-# Longest word, in bytes, that can be among the commonest.
-COMMON_WORD_BYTES = 12
+# Longest word, in characters, that is counted: more than the commonest words of any language have.
+COUNTED_CHARACTERS = 24
 
 # Languages, those with most words, that a text without a language is compared with.
 NEAR_LANGUAGES = 200
@@ -150,7 +150,8 @@ def count_items(docs: DataFrame) -> DataFrame:
                 data = (text or "").encode()
                 words = plain_words(data.split())
                 items = counts.setdefault(lang, Counter())
-                items.update([w for w in words if 0 < len(w) <= COMMON_WORD_BYTES])
+                items.update([w for w in words if w and (
+                    len(w) <= COUNTED_CHARACTERS or len(w.decode()) <= COUNTED_CHARACTERS)])
                 items[b""] += len(words)
                 for kind, n in enumerate(character_histogram(data).tolist()):
                     items[b"# %d" % kind] += n

@@ -72,3 +72,13 @@ def test_every_language_has_its_own_reference(spark):
             rows.append((3 * lang + i, text, f"l{lang}", "made up", len(text)))
     found = apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(found) == len(rows) and all(r["kept"] for r in found)
+
+
+def test_long_words_of_other_scripts_count_as_common(spark):
+    rng = np.random.default_rng(4)
+    letters = list("абвгдежзиклмнопрстуф")
+    usual, foreign = (["".join(rng.choice(letters, 8)) for _ in range(20)] for _ in range(2))
+    texts = [" ".join(rng.choice(usual if i else foreign, 80)) for i in range(30)]
+    rows = [(i, text, "ru", "made up", len(text)) for i, text in enumerate(texts)]
+    found = {r["doc_id"]: r["kept"] for r in apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i > 0 for i in range(30)}
