@@ -7,9 +7,11 @@ import pytest
 from corpora import PROSE, SCHEMA, odd_documents
 from salesmart.llm import (
     bpe_codec,
+    infilling,
     ngram_join,
     quality_classifier,
     quality_rules,
+    simhash,
     source_mixing,
     substring_dedup,
     token_counts,
@@ -36,6 +38,8 @@ OPERATORS = {
     "substring_dedup": lambda spark, docs: substring_dedup.remove_repeated_passages(docs),
     "codec": lambda spark, docs: bpe_codec.encode_documents(docs, tokenizer("word_bpe_49k.json")),
     "quality_rules": lambda spark, docs: quality_rules.apply_rules(docs),
+    "infilling": lambda spark, docs: infilling.infill_documents(docs),
+    "simhash": lambda spark, docs: simhash.simhash_groups(docs),
     "quality": lambda spark, docs: quality_classifier.score_quality(docs, labels(spark)),
 }
 
