@@ -76,6 +76,34 @@ def products_bought_together(orders: DataFrame, items: DataFrame,
     )
 
 
+def repeat_purchase_survival(orders: DataFrame, customers: DataFrame,
+                             excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Estimated share of buyers without a new order after so many days (Kaplan-Meier).
+
+    Every day on which a person ordered begins a wait until the next such day. Waits that are still
+    open count as observed until the latest purchase day of all, so recent buyers do not look lost.
+    One row per length at which a wait ended. Lengths are bounded by the days of the table, so the
+    window over them is short.
+    """
+    days = orders.where(
+        is_kept_status("order_status", excluded) & F.col("order_purchase_timestamp").isNotNull()
+    ).select("customer_id", F.to_date("order_purchase_timestamp").alias("day")).join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id"
+    ).select("customer_unique_id", "day").distinct()
+    person = Window.partitionBy("customer_unique_id").orderBy("day")
+    # Stored once: the latest day and the waits both need it.
+    waits = cut_lineage(days.withColumn("next", F.lead("day").over(person)))
+    length = F.datediff(F.coalesce("next", waits.agg(F.max("day")).scalar()), "day")
+    lengths = waits.groupBy(length.alias("days")).agg(
+        F.count("next").alias("returned"), F.count(F.lit(1)).alias("lasted"))
+    longer = Window.partitionBy(F.lit(0)).orderBy(F.desc("days"))
+    shorter = Window.partitionBy(F.lit(0)).orderBy("days")
+    at_risk = lengths.withColumn("at_risk", F.sum("lasted").over(longer)).where("returned > 0")
+    return at_risk.select(
+        "days", "at_risk", "returned",
+        F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter).alias("survival"))
+
+
 # Reference SQL, for checking the Spark plans on an independent engine.
 BUYER_COHORT_RETENTION_SQL = """
 WITH b AS (
@@ -110,3 +138,18 @@ SELECT product_a, product_b, orders, i.n AS orders_a, j.n AS orders_b,
        orders * (SELECT count(DISTINCT order_id) FROM b) / (i.n * j.n) AS lift
 FROM p JOIN n i ON i.product_id = product_a JOIN n j ON j.product_id = product_b
 """
+
+REPEAT_PURCHASE_SURVIVAL_SQL = """
+WITH d AS (
+  SELECT DISTINCT customer_unique_id AS person, CAST(order_purchase_timestamp AS DATE) AS day
+  FROM purchase_orders JOIN customers USING (customer_id)
+  WHERE order_status NOT IN ('canceled', 'unavailable') AND order_purchase_timestamp IS NOT NULL),
+w AS (SELECT day, lead(day) OVER (PARTITION BY person ORDER BY day) AS next FROM d),
+l AS (SELECT coalesce(next, (SELECT max(day) FROM d)) - day AS days, next IS NOT NULL AS ended FROM w),
+r AS (
+  SELECT e.days, (SELECT count(*) FROM l WHERE l.days >= e.days) AS at_risk, e.returned
+  FROM (SELECT days, count(*) AS returned FROM l WHERE ended GROUP BY 1) e)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       product(1 - returned / at_risk) OVER (ORDER BY days) AS survival
+FROM r
+"""

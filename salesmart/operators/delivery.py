@@ -1,10 +1,10 @@
-"""Deliveries: punctuality of sellers, review scores by delay, and freight by distance."""
+"""Deliveries: orders under way, punctuality of sellers, review scores by delay, freight by distance."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import EXCLUDED_STATUSES, is_kept_status, week_end_sunday
@@ -63,6 +63,51 @@ def review_score_by_delivery_delay(orders: DataFrame, reviews: DataFrame,
     )
 
 
+def orders_in_transit(orders: DataFrame, excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Per calendar day: orders handed over, delivered, under way, overdue, and without a delivery date.
+
+    An order is under way from its hand-over to the carrier until the day before it arrives; without
+    a delivery date it stays under way. Repeated rows count once.
+
+    Every order adds a few changes on single days, which are summed per day in the tasks that read
+    them. Running sums over the days then count the orders under way, so no order is copied to each
+    of its days. One row per calendar day is left for the window.
+    """
+    spans = orders.where(
+        is_kept_status("order_status", excluded) & F.col("order_delivered_carrier_date").isNotNull()
+    ).select(
+        "order_id", F.to_date("order_delivered_carrier_date").alias("start"),
+        F.to_date("order_delivered_customer_date").alias("end"),
+        F.date_add(F.to_date("order_estimated_delivery_date"), 1).alias("late"),
+    ).distinct()
+    start, end = F.col("start"), F.col("end")
+    late = F.greatest("start", "late")
+    names = ("handed_over", "delivered", "in_transit", "overdue", "undated")
+
+    def change(day: Column, when: Column, **amounts: int) -> Column:
+        values = [F.lit(amounts.get(n, 0)).alias(n) for n in names]
+        return F.struct(F.when(when, day).alias("day"), *values)
+
+    moves = end.isNull() | (end > start)
+    overdue = F.col("late").isNotNull() & (end.isNull() | (end > late))
+    changes = F.array(
+        change(start, F.lit(True), handed_over=1), change(end, F.lit(True), delivered=1),
+        change(start, moves, in_transit=1), change(end, moves, in_transit=-1),
+        change(late, overdue, overdue=1), change(end, overdue, overdue=-1),
+        change(start, end.isNull(), undated=1))
+    per_day = spans.select(F.inline(changes)).where(F.col("day").isNotNull()).groupBy("day").agg(
+        *[F.sum(n).alias(n) for n in names])
+    # One row per calendar day from here on.
+    bounds = per_day.agg(
+        F.min(F.when(F.col("handed_over") > 0, F.col("day"))).alias("first"),
+        F.max(F.when((F.col("handed_over") > 0) | (F.col("delivered") > 0), F.col("day"))).alias("last"))
+    calendar = bounds.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy(F.lit(0)).orderBy("day")
+    counts = calendar.join(per_day, "day", "left").select(
+        "day", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names])
+    return counts.select("day", *names[:2], *[F.sum(n).over(so_far).alias(n) for n in names[2:]])
+
+
 def zip_places(geolocation: DataFrame) -> DataFrame:
     """One place per zip prefix: the medians of its distinct points, so stray points don't move it."""
     return geolocation.distinct().groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
@@ -160,3 +205,21 @@ SELECT CAST(floor(km / 100) * 100 AS INTEGER) AS distance_from_km, count(*) AS s
        avg(freight) AS avg_freight, avg(days) AS avg_delivery_days
 FROM d GROUP BY 1
 """
+
+ORDERS_IN_TRANSIT_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, CAST(order_delivered_carrier_date AS DATE) AS handed,
+         CAST(order_delivered_customer_date AS DATE) AS done,
+         CAST(order_estimated_delivery_date AS DATE) AS due
+  FROM purchase_orders
+  WHERE order_status NOT IN ('canceled', 'unavailable') AND order_delivered_carrier_date IS NOT NULL),
+d AS (
+  SELECT CAST(unnest(range(min(handed), greatest(max(handed), max(done)) + INTERVAL 1 DAY,
+                           INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, count(*) FILTER (WHERE handed = day) AS handed_over,
+       count(*) FILTER (WHERE done = day) AS delivered,
+       count(*) FILTER (WHERE handed <= day AND (done IS NULL OR done > day)) AS in_transit,
+       count(*) FILTER (WHERE handed <= day AND (done IS NULL OR done > day) AND due < day) AS overdue,
+       count(*) FILTER (WHERE handed <= day AND done IS NULL) AS undated
+FROM d JOIN o ON true GROUP BY day
+"""

@@ -1,13 +1,16 @@
 """Inputs and results of sales planning: model features per product, the best simple forecast of
-each category, and total revenue ahead."""
+each category or channel, and total revenue ahead."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions import EXCLUDED_STATUSES, is_kept_status, week_end_sunday
+from salesmart.functions.money import strip_space
 from salesmart.operators.forecast import HOLT_ALPHA, HOLT_BETA, SEASON_DAYS, SES_ALPHA
 from salesmart.operators.payments import WEEKLY_PAYMENTS_SQL
 from salesmart.operators.sales import WEEKLY_SALES_SQL
@@ -91,7 +94,7 @@ def _trended(x: Column) -> Column:
 def _forecasts(x: Column, steps: int) -> Column:
     """What each method expects for the ``steps`` weeks after ``x``; NULL where it cannot tell."""
     n = F.size(x)
-    level, trend = F.col("level"), F.col("trend")
+    level, trend = F.col("_level"), F.col("_trend")
     ahead = F.sequence(F.lit(1), F.lit(steps))
     methods = (
         ("naive", F.transform(ahead, lambda h: F.get(x, n - 1))),
@@ -105,29 +108,30 @@ def _forecasts(x: Column, steps: int) -> Column:
 
 def _with_forecasts(series: DataFrame, values: str, steps: int, name: str) -> DataFrame:
     x = F.col(values)
-    fitted = series.withColumn("level", _smoothed(x)).withColumn("trend", _trended(x))
-    return fitted.withColumn(name, _forecasts(x, steps)).drop("level", "trend")
+    fitted = series.withColumns({"_level": _smoothed(x), "_trend": _trended(x)})
+    return fitted.withColumn(name, _forecasts(x, steps)).drop("_level", "_trend")
 
 
-def best_category_forecast(weekly_categories: DataFrame, horizons: int = HORIZONS,
-                           holdout: int = HOLDOUT_WEEKS) -> DataFrame:
-    """The next weeks' sales of each category by the method that did best on its last weeks.
+def best_forecast(weekly: DataFrame, keys: Sequence[str], horizons: int = HORIZONS,
+                  holdout: int = HOLDOUT_WEEKS) -> DataFrame:
+    """The next weeks' ``sales_value`` of each series by the method that did best on its last weeks.
 
-    Series run to the latest week of the table, with 0.0 for weeks without sales. Naive, seasonal
-    naive, exponential smoothing and Holt's trend forecast the ``holdout`` from the weeks before it;
-    the lowest mean absolute error wins, the first on a tie (differences of rounding size are ties).
-    The winner then forecasts from all weeks. A category that began in the holdout gets the naive
-    forecast and no error.
+    ``weekly`` has one row per week and value of ``keys``, NULL being a value; there must be few
+    series, such as categories or channels. They run to the latest week of the table, with 0.0 for
+    weeks without a row. Naive, seasonal naive, exponential smoothing and Holt's trend forecast the
+    ``holdout`` from the weeks before it; the lowest mean absolute error wins, the first on a tie
+    (differences of rounding size are ties). The winner then forecasts from all weeks. A series that
+    began in the holdout gets the naive forecast and no error.
     """
-    known = weekly_categories.where(F.col(WEEK).isNotNull() & F.col(CATEGORY).isNotNull())
-    # One row per category, so a window over all of them is short.
-    series = known.groupBy(CATEGORY).agg(
+    known = weekly.where(F.col(WEEK).isNotNull())
+    # One row per series, so a window over all of them is short.
+    series = known.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct(WEEK, F.coalesce("sales_value", F.lit(0.0)))))
         .alias("sold"),
         F.min(WEEK).alias("first"), F.max(WEEK).alias("last"),
     ).withColumn("latest", F.max("last").over(Window.partitionBy(F.lit(0))))
     weeks = F.sequence("first", "latest", F.lit(EVERY_WEEK))
-    series = series.select(CATEGORY, "latest", F.transform(
+    series = series.select(*keys, "latest", F.transform(
         weeks, lambda w: F.coalesce(F.try_element_at("sold", w), F.lit(0.0))).alias("x"))
     n = F.size("x")
     series = series.withColumn("before", F.slice("x", 1, F.greatest(n - holdout, F.lit(0)))).withColumn(
@@ -148,13 +152,38 @@ def best_category_forecast(weekly_categories: DataFrame, horizons: int = HORIZON
         e["mae"] <= F.col("least") * (1 + 1e-9) + 1e-9)), 0)
     chosen = _with_forecasts(scored.withColumn("best", best), "x", horizons, "next")
     ahead = F.get(F.filter("next", lambda m: m["method"] == F.col("best")["method"]), 0)["ahead"]
-    return chosen.select(CATEGORY, "latest", "best", F.posexplode(ahead).alias("i", "forecast")).select(
-        CATEGORY, (F.col("i") + 1).alias("horizon"),
+    return chosen.select(*keys, "latest", "best", F.posexplode(ahead).alias("i", "forecast")).select(
+        *keys, (F.col("i") + 1).alias("horizon"),
         F.date_add("latest", (F.col("i") + 1) * 7).alias("forecast_week"),
         "best.method", "best.mae", "forecast",
     )
 
 
+def best_category_forecast(weekly_categories: DataFrame, horizons: int = HORIZONS,
+                           holdout: int = HOLDOUT_WEEKS) -> DataFrame:
+    """The next weeks' sales of each category by the method that did best on its last weeks."""
+    named = weekly_categories.where(F.col(CATEGORY).isNotNull())
+    return best_forecast(named, [CATEGORY], horizons, holdout)
+
+
+def channel_sales_forecast(orders: DataFrame, items: DataFrame, channels: DataFrame,
+                           excluded: Iterable[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """The next weeks' sales of each sales channel by the method that did best on its last weeks.
+
+    Channels count as equal whatever their case and outer white space; orders without one form the
+    channel NULL. A channel's series begins with its first week with an order, priced or not. Exact
+    repeated rows count once. Prices are summed per order before the join.
+    """
+    kept = orders.where(
+        is_kept_status("order_status", excluded) & F.col("order_purchase_timestamp").isNotNull()
+    ).distinct().select("order_id", week_end_sunday("order_purchase_timestamp").alias(WEEK))
+    sold = items.distinct().groupBy("order_id").agg(F.sum("price").alias("price"))
+    named = channels.select("order_id", F.lower(strip_space(F.col("sales_channel"))).alias("sales_channel"))
+    weekly = kept.join(sold, "order_id", "left").join(named.distinct(), "order_id", "left").groupBy(
+        "sales_channel", WEEK).agg(F.sum("price").alias("sales_value"))
+    return best_forecast(weekly, ["sales_channel"])
+
+
 def total_revenue_forecast(weekly_payments: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """Total revenue of the next weeks: the same weeks a year ago times the current growth.
 

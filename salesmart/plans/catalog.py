@@ -14,12 +14,18 @@ from salesmart.operators import (
     buyers,
     delivery,
     forecast,
+    history,
+    levels,
     models,
     payments,
     planning,
+    pricing,
     profiling,
     quality,
+    recommend,
+    reconcile,
     sales,
+    sellers,
     series,
 )
 from salesmart.functions import week_end_sunday, week_start
@@ -27,7 +33,7 @@ from salesmart.plans import dimensions, exports, job, quality_jobs
 from salesmart.sources import sinks, tables
 from salesmart.sources.tables import read_table
 from salesmart.schemas import RAW_TABLES, SALES_INPUTS, weekly_sales_schema
-from salesmart.workspace import scratch_dir
+from salesmart.workspace import cut_lineage, scratch_dir
 
 
 def _sales_inputs(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -551,3 +557,65 @@ def sales_forecast_job(spark: SparkSession, location: str) -> DataFrame:
 def total_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Total revenue of the next four weeks from last year's season and current growth."""
     return planning.total_revenue_forecast(weekly_payments(spark, location))
+
+
+def clean_sales_history_job(spark: SparkSession, location: str) -> DataFrame:
+    """Clean weekly history from the raw exports, stored by week beside the lines that do not count."""
+    return job.clean_history_job(spark, location, scratch_dir(spark, "clean-history"))
+
+
+def product_stock_targets(spark: SparkSession, location: str) -> DataFrame:
+    """Units of each product that cover four weeks' demand in 95 percent of cases."""
+    return history.product_stock_targets(cut_lineage(history.clean_history(history.classified_lines(
+        *[read_table(spark, location, t) for t in SALES_INPUTS]))))
+
+
+def channel_sales_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Next four weeks' sales of each sales channel by its best method."""
+    return planning.channel_sales_forecast(*[read_table(spark, location, t) for t in (
+        "purchase_orders", "order_items", "order_channels")])
+
+
+def reconciled_sales_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Next four weeks' sales in total, per category, per state and per both, adding up."""
+    return reconcile.reconciled_sales_forecast(_weekly_unsorted(spark, location))
+
+
+def category_level_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Weeks in which a category's sales moved to a lasting new level."""
+    return levels.category_level_shifts(weekly_category_sales(spark, location))
+
+
+def price_change_response(spark: SparkSession, location: str) -> DataFrame:
+    """Units sold before and after each change of a product's price."""
+    return pricing.price_change_response(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items"))
+
+
+def orders_in_transit(spark: SparkSession, location: str) -> DataFrame:
+    """Orders under way to their buyers on each day, and how many are overdue."""
+    return delivery.orders_in_transit(read_table(spark, location, "purchase_orders"))
+
+
+def nearest_sellers(spark: SparkSession, location: str) -> DataFrame:
+    """The five sellers closest to each buyer zip prefix."""
+    return sellers.nearest_sellers(*[read_table(spark, location, t) for t in (
+        "customers", "sellers", "geolocation")])
+
+
+def seller_active_spells(spark: SparkSession, location: str) -> DataFrame:
+    """Periods in which each seller kept selling."""
+    return sellers.seller_active_spells(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "order_items"))
+
+
+def repeat_purchase_survival(spark: SparkSession, location: str) -> DataFrame:
+    """Share of buyers without a new order by days since their last one."""
+    return buyers.repeat_purchase_survival(
+        read_table(spark, location, "purchase_orders"), read_table(spark, location, "customers"))
+
+
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Ten products for each buyer, learned from all purchases."""
+    return recommend.product_recommendations(*[read_table(spark, location, t) for t in (
+        "purchase_orders", "order_items", "customers")])

@@ -19,6 +19,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.history import classified_lines, clean_history
 from salesmart.operators.planning import best_category_forecast
 from salesmart.operators.sales import weekly_sales_from
 from salesmart.operators.series import weekly_category_sales
@@ -69,6 +70,23 @@ def sales_forecast_job(spark: SparkSession, input_location: str, output_location
     return spark.read.schema(forecasts.schema).parquet(output_location)
 
 
+def clean_history_job(spark: SparkSession, input_location: str, output_location: str,
+                      input_format: str = "parquet") -> DataFrame:
+    """Rebuild the clean sales history from raw inputs and return it read back.
+
+    ``<output>/history`` holds it partitioned by week, and ``<output>/quarantine`` the order lines that
+    do not count, with their reason. Both replace those of the last run.
+    """
+    inputs = open_inputs(spark, input_location, input_format)
+    lines = cut_lineage(classified_lines(*[inputs[t] for t in SALES_INPUTS]))
+    rejected = lines.where(F.col("reason").isNotNull())
+    rejected.select(*inputs["order_items"].columns, "reason").write.mode("overwrite").parquet(
+        f"{output_location}/quarantine")
+    history = clean_history(lines)
+    write_partitioned(history, f"{output_location}/history", WEEK, order_within=SERIES_ORDER)
+    return read_partitioned(spark, f"{output_location}/history", history.schema)
+
+
 def _catalog_table(spark: SparkSession, path: str) -> str:
     name = f"weekly_sales_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f.simpleString().replace(":", " ", 1) for f in weekly_sales_schema().fields)

@@ -97,6 +97,11 @@ RAW_COLUMNS: dict[str, tuple[tuple[str, DataType], ...]] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
+# Tables kept beside the raw exports; the quality reports do not cover them.
+SIDE_COLUMNS: dict[str, tuple[tuple[str, DataType], ...]] = {
+    "order_channels": (("order_id", _S), ("sales_channel", _S)),
+}
+
 # The five tables the weekly sales build reads.
 SALES_INPUTS: tuple[str, ...] = (
     "purchase_orders",
@@ -148,12 +153,12 @@ def _struct(columns) -> StructType:
 
 
 def schema_of(table: str) -> StructType:
-    """The declared schema of a raw table."""
-    return _struct(RAW_COLUMNS[table])
+    """The declared schema of a raw table or a table beside them."""
+    return _struct((RAW_COLUMNS | SIDE_COLUMNS)[table])
 
 
 def columns_of(table: str) -> list[str]:
-    return [name for name, _ in RAW_COLUMNS[table]]
+    return schema_of(table).fieldNames()
 
 
 def weekly_sales_schema() -> StructType:

@@ -110,9 +110,12 @@ def scan_payments_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, "payments")
 
 
-def scan_untyped_csv(spark: SparkSession, path: str, infer: bool) -> DataFrame:
+def scan_untyped_csv(spark: SparkSession, path: str, infer: bool, multi_line: bool = False) -> DataFrame:
     """A CSV export read by its header names: all text, or with types inferred by Spark.
 
+    ``multi_line`` is needed where fields hold line breaks, as in reviews; such files are not split
+    between tasks.
+
     Inference costs one extra pass over the data and turns zip prefixes into numbers, which drops
     their leading zeros; read such files as text.
     """
@@ -120,6 +123,7 @@ def scan_untyped_csv(spark: SparkSession, path: str, infer: bool) -> DataFrame:
         spark.read.options(**CSV_READ_OPTIONS)
         .option("inferSchema", "true" if infer else "false")
         .option("enforceSchema", "false")
+        .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
 

@@ -8,11 +8,14 @@ from salesmart.operators import (
     buyers,
     delivery,
     forecast,
+    history,
     payments,
     planning,
+    pricing,
     profiling,
     quality,
     sales,
+    sellers,
     series,
 )
 from salesmart.plans import catalog
@@ -113,6 +116,14 @@ CASES = {
         delivery.FREIGHT_BY_DISTANCE_SQL),
     "product_forecast_features": (catalog.product_forecast_features,
         planning.PRODUCT_FORECAST_FEATURES_SQL),
+    "price_change_response": (catalog.price_change_response, pricing.PRICE_CHANGE_RESPONSE_SQL),
+    "orders_in_transit": (catalog.orders_in_transit, delivery.ORDERS_IN_TRANSIT_SQL),
+    "nearest_sellers": (catalog.nearest_sellers, sellers.NEAREST_SELLERS_SQL),
+    "seller_active_spells": (catalog.seller_active_spells, sellers.SELLER_ACTIVE_SPELLS_SQL),
+    "repeat_purchase_survival": (catalog.repeat_purchase_survival,
+                                 buyers.REPEAT_PURCHASE_SURVIVAL_SQL),
+    "clean_sales_history_job": (catalog.clean_sales_history_job, history.CLEAN_SALES_HISTORY_SQL),
+    "product_stock_targets": (catalog.product_stock_targets, history.PRODUCT_STOCK_TARGETS_SQL),
     "total_revenue_forecast": (catalog.total_revenue_forecast,
         planning.TOTAL_REVENUE_FORECAST_SQL),
 }

@@ -6,13 +6,13 @@ import pytest
 
 from salesmart.plans import catalog
 from salesmart.plans.run import job_names
-from salesmart.schemas import RAW_TABLES, schema_of
+from salesmart.schemas import RAW_TABLES, SIDE_COLUMNS, schema_of
 
 
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, *SIDE_COLUMNS):
         spark.createDataFrame([], schema_of(table)).write.parquet(
             os.path.join(folder, f"{table}.parquet"))
     return folder

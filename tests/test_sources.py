@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from salesmart.schemas import WEEK, weekly_sales_schema
+from salesmart.schemas import WEEK, schema_of, weekly_sales_schema
 from salesmart.sources import csv as csv_io
 from salesmart.sources import sinks
 from salesmart.sources.tables import load_tables, read_table, table_row_counts
@@ -71,6 +71,18 @@ def test_untyped_scan_infers_and_reads_text(spark, workdir):
     assert text.first().seller_zip_code_prefix == "01234"
 
 
+def test_untyped_scan_keeps_line_breaks_inside_fields(spark, workdir):
+    path = os.path.join(workdir, "reviews")
+    message = "chegou bem\r\nmas tarde\n\n, \"sim\""
+    rows = [("r1", "o1", 4, None, message, None, None), ("r2", "o2", 5, "", "ok", None, None)]
+    reviews = spark.createDataFrame(rows, schema_of("reviews"))
+    csv_io.write_csv_table(reviews, path)
+    found = csv_io.scan_untyped_csv(spark, path, infer=True, multi_line=True)
+    assert dict(found.dtypes)["review_score"] == "int"
+    assert {(r.review_id, r.review_comment_message) for r in found.collect()} == {
+        ("r1", message), ("r2", "ok")}
+
+
 def test_row_counts_and_declared_schema(spark, small_tables):
     tables = load_tables(spark, small_tables)
     counts = {r.table_name: r.rows for r in table_row_counts(tables).collect()}
