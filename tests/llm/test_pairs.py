@@ -97,3 +97,35 @@ def test_passages_cut_inside_clauses_are_removed(spark):
         assert (found[i]["text"], found[i]["removed_words"]) == (f"before{i} after{i}", length)
     assert (found[60]["text"], found[60]["removed_words"]) == ("line without marks ", 51)
     assert all(found[i]["text"] == texts[i] for i in (0, 1, 61))
+
+
+def without_earlier_passages(texts, size=30):
+    """Texts without the words of any ``size`` of them in a row that occurred before."""
+    seen, left = set(), {}
+    for i in sorted(texts):
+        words = texts[i].split()
+        gone = set()
+        for k in range(len(words) - size + 1):
+            run = tuple(words[k : k + size])
+            if run in seen:
+                gone.update(range(k, k + size))
+            seen.add(run)
+        left[i] = [w for k, w in enumerate(words) if k not in gone]
+    return left
+
+
+def test_passages_equal_direct_comparison(spark):
+    """Random texts that share passages of many lengths, some of them twice in one text."""
+    rng = random.Random(9)
+    texts, shared = {}, [[f"p{rng.randrange(10**6)}" for _ in range(rng.randrange(20, 200))] for _ in range(12)]
+    for i in range(150):
+        parts = []
+        for _ in range(rng.randrange(1, 5)):
+            parts += [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(40))]
+            parts += rng.choice(shared)
+        texts[i] = " ".join(parts)
+    texts[200] = "again and again " * 400
+    found = {r["doc_id"]: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    expected = without_earlier_passages(texts)
+    assert {i: found[i]["text"].split() for i in texts} == expected
+    assert all(r["removed_words"] == len(texts[i].split()) - len(expected[i]) for i, r in found.items())
