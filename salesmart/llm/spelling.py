@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.documents import batches_of, stored
+from salesmart.llm.documents import batches_of, sent_if_short, stored
 
 # A run of Latin letters is a word. Its alphabet bounds the size of an index.
 LETTERS = r"[A-Za-zÀ-ÿ]"
@@ -180,7 +180,8 @@ def close_words(words: DataFrame) -> DataFrame:
         F.struct(F.lit(side).alias("side"), end.alias("end"))
         for side, end in enumerate((F.left("word", F.lit(END_CHARS)), F.right("word", F.lit(END_CHARS))))])
     placed = words.select("word", "n", F.inline(ends))
-    blocks = placed.groupBy("side", "end").agg(F.ceil(F.count("*") / INDEXED_WORDS).cast("int").alias("blocks"))
+    blocks = sent_if_short(stored(placed.groupBy("side", "end").agg(
+        F.ceil(F.count("*") / INDEXED_WORDS).cast("int").alias("blocks")), "word-ends"))
     tasks = words.count() // INDEXED_WORDS + 1
     searched = (
         placed.join(blocks, ["side", "end"])
