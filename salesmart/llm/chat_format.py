@@ -31,51 +31,67 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     The mask has one (``skip``, ``learn``) pair of character counts per turn: characters to pass
     over, then characters to learn, which are the text of assistant turns. Turns are sorted by
     ``turn``, null first, then by role and text, so ties and repeated rows have a fixed order. Null
-    roles and texts count as empty. Turns without a ``conv_id`` form one conversation. Other columns
+    roles and texts count as empty. A turn without a ``conv_id`` is a conversation of its own. Other columns
     are ignored; an empty table gives an empty result.
     """
+    # Turns without an id cannot be told apart by conversation, so each of them stands alone.
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
     rows = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
+        "conv_id", alone.alias("alone"), "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    grouped = rows.groupBy("conv_id").agg(
+    grouped = rows.groupBy("conv_id", "alone").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
 
-    def piece(turn: Column, i: Column) -> Column:
-        opens = (i == 0) | (F.try_element_at("turns", F.greatest(i, F.lit(1)))["role"] != turn["role"])
-        head = F.when(opens, F.concat(F.lit(TURN), escape(turn["role"]), F.lit(TEXT))).otherwise(NEXT)
-        return F.struct(
-            head.alias("head"), escape(turn["text"]).alias("text"),
-            (turn["role"] == LEARNED_ROLE).alias("learned"),
-        )
+    def role(i: Column) -> Column:
+        return F.element_at("turns", i)["role"]
 
-    def counts(p: Column) -> Column:
-        head, text = F.char_length(p["head"]), F.char_length(p["text"])
-        return F.struct(
-            F.when(p["learned"], head).otherwise(head + text).alias("skip"),
-            F.when(p["learned"], text).otherwise(0).alias("learn"),
-        )
+    n = F.size("turns")
+    first = F.filter(F.sequence(F.lit(1), n), lambda i: F.when(i > 1, role(i) != role(F.greatest(i - 1, F.lit(1))))
+                     .otherwise(True))
+    merged = F.transform("first", lambda i, k: F.slice(
+        "turns", i, F.coalesce(F.try_element_at("first", k + 2), n + 1) - i))
+
+    def head(block: Column) -> Column:
+        return F.concat(F.lit(TURN), escape(block[0]["role"]), F.lit(TEXT))
+
+    def texts(block: Column) -> Column:
+        return F.transform(block, lambda t: escape(t["text"]))
+
+    def counts(block: Column) -> Column:
+        def count(text: Column, i: Column) -> Column:
+            before = F.when(i == 0, F.char_length(head(block))).otherwise(len(NEXT))
+            learned, length = block[0]["role"] == LEARNED_ROLE, F.char_length(text)
+            return F.struct(F.when(learned, before).otherwise(before + length).alias("skip"),
+                            F.when(learned, length).otherwise(0).alias("learn"))
+
+        return F.transform(texts(block), count)
 
-    pieces = grouped.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["text"])), "")
-    return pieces.select(
+    blocks = grouped.withColumn("first", first).select("conv_id", merged.alias("blocks"))
+    written = F.transform("blocks", lambda b: F.concat(head(b), F.array_join(texts(b), NEXT)))
+    return blocks.select(
         "conv_id",
-        F.concat(text, F.lit(END)).alias("formatted"),
-        F.transform("pieces", counts).alias("loss_mask"),
+        F.concat(F.array_join(written, ""), F.lit(END)).alias("formatted"),
+        F.flatten(F.transform("blocks", counts)).alias("loss_mask"),
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """Turns of a formatted conversation: array of ``role``, ``text`` and escaped ``length``."""
+    """Turns of a formatted conversation: array of ``role``, ``text``, escaped ``length`` and ``before``.
+
+    ``before`` counts the characters between the text and the one before it.
+    """
 
     def block(b: Column) -> Column:
         parts = F.split(b, r"<\|text\|>")
         return F.transform(
             F.split(parts[1], r"<\|next\|>"),
-            lambda t: F.struct(
+            lambda t, i: F.struct(
                 unescape(parts[0]).alias("role"), unescape(t).alias("text"),
                 F.char_length(t).alias("length"),
+                F.when(i == 0, F.char_length(parts[0]) + len(TURN) + len(TEXT)).otherwise(len(NEXT))
+                .alias("before"),
             ),
         )
 
@@ -89,15 +105,20 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Digests of what is read back from formatted conversations and their loss masks.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line break;
-    ``loss_sha256`` and ``loss_chars`` cover the texts under the loss mask.
+    ``loss_sha256`` and ``loss_chars`` cover the texts under the loss mask. The mask must lead from text
+    to text: what it skips and learns for a turn is checked against where that turn was read, so a
+    mask that is shifted anywhere raises an error.
     """
     read = formatted.withColumn("read", read_turns(F.col("formatted")))
-    under_mask = F.transform(
-        F.filter(F.arrays_zip("read", "loss_mask"), lambda z: z["loss_mask"]["learn"] > 0),
-        lambda z: F.when(z["loss_mask"]["learn"] == z["read"]["length"], z["read"]["text"]).otherwise(
-            F.raise_error(F.lit("the loss mask does not fit the formatted text"))
-        ),
-    )
+
+    def text_under_mask(z: Column) -> Column:
+        turn, skip, learn = z["read"], z["loss_mask"]["skip"], z["loss_mask"]["learn"]
+        passed = (learn == 0) & (skip == turn["before"] + turn["length"])
+        learned = (learn == turn["length"]) & (skip == turn["before"])
+        return F.when(learned, turn["text"]).when(passed, "").otherwise(
+            F.raise_error(F.lit("the loss mask does not fit the formatted text")))
+
+    under_mask = F.transform(F.arrays_zip("read", "loss_mask"), text_under_mask)
     every = F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read.withColumn("learned", F.array_join(under_mask, "")).select(
         "conv_id",

@@ -1,9 +1,9 @@
 """Quality rules for documents: base counts, and distance of a text from its language.
 
 Each text becomes two histograms: kinds of characters and the commonest words of its language. Both
-are compared with the language's reference, counted over all documents, by Jensen-Shannon distance
-(0 for equal distributions, 1 for disjoint ones). Short texts have ragged histograms, so texts under
-the minimum length are rejected by the base rule and get no distance.
+are compared with the language's reference, counted over all other documents, by Jensen-Shannon
+distance (0 for equal distributions, 1 for disjoint ones). Short texts have ragged histograms, so texts
+under the minimum length are rejected by the base rule and get no distance.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,17 +29,23 @@ MAX_REPEATED_PERCENT = 50
 # Commonest words of a language that get a bin of their own.
 COMMON_WORDS = 40
 
-# Longest word, in characters, that is counted: more than the commonest words of any language have.
-COUNTED_CHARACTERS = 24
+# Bytes from which on a word is counted by its hash, so that lines without spaces stay small.
+LONG_WORD = 48
 
-# Languages, those with most words, that a text without a language is compared with.
-NEAR_LANGUAGES = 200
+# Fewest words that the other documents of a language must hold for it to judge a text.
+REFERENCE_WORDS = 50
+
+# A language is large if it holds one in LARGE_LANGUAGE of all words, and LARGE_WORDS at least. A text
+# whose own language cannot judge it is compared with the nearest large one; there can be no more than
+# LARGE_LANGUAGE of them.
+LARGE_LANGUAGE = 10_000
+LARGE_WORDS = 2_000
 
 # References, about a kilobyte each, that may be sent to every task.
 MAX_SENT_REFERENCES = 10_000
 
-# Largest distances of an acceptable text of n words: first number + second / sqrt(n), because a
-# histogram of few items strays from its source by about that much.
+# Largest distances of an acceptable text of n words from a reference of m: first number + second *
+# sqrt(1/n + 1/m), because histograms of few items stray from their source by about that much.
 CHARACTER_LIMIT = (0.20, 0.9)
 WORD_LIMIT = (0.17, 1.9)
 
@@ -101,7 +108,9 @@ def base_counts(text: str, words: list[bytes]) -> tuple[int, int, int, int, int]
 
 
 def plain_words(words: list[bytes]) -> list[bytes]:
-    return [w.strip(b".,;:!?'\"()").lower() for w in words]
+    """Words in lower case without marks around them; long ones as a hash."""
+    plain = [w.strip(b".,;:!?'\"()").lower() for w in words]
+    return [w if len(w) < LONG_WORD else xxhash.xxh3_128_hexdigest(w).encode() for w in plain]
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> float:
@@ -115,8 +124,8 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, bits.sum() / 2)))
 
 
-def within(distance: float, limit: tuple[float, float], n_words: int) -> bool:
-    return distance <= limit[0] + limit[1] / np.sqrt(n_words)
+def within(distance: float, limit: tuple[float, float], n_words: int, n_there: float) -> bool:
+    return bool(distance <= limit[0] + limit[1] * np.sqrt(1 / n_words + 1 / n_there))
 
 
 # A language's reference: character histogram, bins of its commonest words, and their counts
@@ -150,8 +159,7 @@ def count_items(docs: DataFrame) -> DataFrame:
                 data = (text or "").encode()
                 words = plain_words(data.split())
                 items = counts.setdefault(lang, Counter())
-                items.update([w for w in words if w and (
-                    len(w) <= COUNTED_CHARACTERS or len(w.decode()) <= COUNTED_CHARACTERS)])
+                items.update(filter(None, words))
                 items[b""] += len(words)
                 for kind, n in enumerate(character_histogram(data).tolist()):
                     items[b"# %d" % kind] += n
@@ -192,12 +200,22 @@ def read_reference(reference: str) -> Reference:
     return kinds, {w: i for i, w in enumerate(words)}, np.array([*known, all_words - sum(known)], float)
 
 
-def distances(words: list[bytes], kinds: np.ndarray, reference: Reference) -> tuple[float, float]:
-    """Distances of a text's characters and common words from a reference."""
+def distances(
+    words: list[bytes], kinds: np.ndarray, reference: Reference, counted: bool
+) -> tuple[float, float, float] | None:
+    """Distances of a text's characters and common words from a reference, and its number of words.
+
+    If the text was ``counted`` in the reference, its own part is taken out first. None if too few words
+    are left there.
+    """
     kinds_there, bins, words_there = reference
     other = len(bins)
     histogram = np.bincount([bins.get(w, other) for w in words], minlength=other + 1)
-    return jensen_shannon(kinds, kinds_there), jensen_shannon(histogram, words_there)
+    if counted:
+        kinds_there, words_there = kinds_there - kinds, words_there - histogram
+    if words_there.sum() < REFERENCE_WORDS:
+        return None
+    return jensen_shannon(kinds, kinds_there), jensen_shannon(histogram, words_there), words_there.sum()
 
 
 def apply_rules(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -205,21 +223,24 @@ def apply_rules(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
 
     A document fails the base rule with fewer than ``MIN_WORDS`` words or more than half of its
     words repeated. The others are kept if both distances from their language are within limits
-    that widen for short texts. Null texts count as empty and fail. Documents without a language
-    are compared with the nearest of the ``NEAR_LANGUAGES`` largest. Repeated rows each get their
-    verdict; an empty table gives an empty result.
+    that widen for short texts. No text is judged by itself: its own words do not count in the
+    reference. Where the rest of a language is too small, and for documents without a language, the
+    nearest large language takes its place; where there is none, the base rule decides alone. Null texts
+    count as empty and fail. Repeated rows each get their verdict; an empty table gives an empty
+    result.
     """
     references = language_references(docs)
-    largest = references.orderBy(F.desc("all_words"), "of_lang").limit(NEAR_LANGUAGES)
-    near_references = [row["reference"] for row in largest.collect()]
-    own = references.select(F.col("of_lang").alias("_of_lang"), F.col("reference").alias("_reference"))
+    large = references.where((F.col("all_words") >= LARGE_WORDS) & (
+        F.col("all_words") * LARGE_LANGUAGE >= references.agg(F.sum("all_words")).scalar()))
+    large_references = sorted(row["reference"] for row in large.select("reference").collect())
     if references.count() <= MAX_SENT_REFERENCES:
-        own = F.broadcast(own)
-    joined = docs.join(own, docs["lang"].cast("string") == F.col("_of_lang"), "left")
+        references = F.broadcast(references)
+    narrow = docs.select(F.struct(*keep).alias("kept_columns"), "text", docs["lang"].cast("string").alias("lang"))
+    joined = narrow.join(references, F.col("lang") == F.col("of_lang"), "left")
 
     def make():
         known = lru_cache(1024)(read_reference)
-        nearest = [read_reference(r) for r in near_references]
+        others = {r: read_reference(r) for r in large_references}
 
         def judge(rows: list[tuple[str | None, str | None]]) -> list[tuple]:
             found = []
@@ -229,16 +250,19 @@ def apply_rules(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
                 words = data.split()
                 counts = base_counts(text, words)
                 failed = len(words) < MIN_WORDS or 100 * counts[4] > MAX_REPEATED_PERCENT * len(words)
-                near = (None, None)
-                if len(words) >= MIN_WORDS and (reference or nearest):
+                near = None
+                if len(words) >= MIN_WORDS:
                     kinds, plain = character_histogram(data), plain_words(words)
-                    candidates = [known(reference)] if reference else nearest
-                    near = min((distances(plain, kinds, r) for r in candidates), key=sum)
-                kept = not failed and near[0] is not None and bool(
-                    within(near[0], CHARACTER_LIMIT, len(words))
-                    and within(near[1], WORD_LIMIT, len(words))
-                )
-                found.append((*counts, failed, kept, *near))
+                    near = distances(plain, kinds, known(reference), counted=True) if reference else None
+                    near = near or min(
+                        filter(None, (distances(plain, kinds, other, counted=False)
+                                      for r, other in others.items() if r != reference)),
+                        key=lambda d: d[0] + d[1], default=None)
+                kept = not failed and (near is None or (
+                    within(near[0], CHARACTER_LIMIT, len(words), near[2])
+                    and within(near[1], WORD_LIMIT, len(words), near[2])
+                ))
+                found.append((*counts, failed, kept, *(near or (None, None))[:2]))
             return found
 
         return judge
@@ -246,7 +270,8 @@ def apply_rules(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
     added = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
              "n_repeat_words bigint, base_failed boolean, kept boolean, "
              "character_distance double, word_distance double")
-    return map_texts(joined, added, make, keep, also="_reference")
+    return map_texts(joined, added, make, ("kept_columns",), also="reference").select(
+        "kept_columns.*", *[c.split()[0] for c in added.split(", ")])
 
 
 def document_quality_rules(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every document has a fixed hash. Words are summed by source and hash bucket; the bucket in which a
 source's budget runs out is split into finer buckets, level by level, until it cannot be split any
-further. Documents whose hash lies below the threshold are taken, and a few more close most of what
+further. The last levels tell equal rows apart. Documents whose hash lies below the threshold are taken, and a few more close most of what
 is left. A source whose target exceeds its size is taken whole as often as it fits first.
 Larger targets only raise thresholds, so a larger mix contains the smaller one.
 """
@@ -22,7 +22,10 @@ MAX_REPEATS = 3
 
 # Each level splits a hash bucket into this many, given in bits.
 BITS_PER_LEVEL = 10
-LEVELS = 4
+LEVELS = 6
+
+# Bits of the hash that come from the number of the row, so that equal rows can be split.
+ROW_BITS = 20
 
 # Documents above the threshold that a source may take to come nearer to its target.
 CLOSING_DOCUMENTS = 4
@@ -118,14 +121,17 @@ def mix_sources(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
 
     ``times`` says how often the mix takes a document (0 to 3). Rows without a text have no words;
     rows without a source form a source of their own. Equal rows count separately. An empty table
-    gives an empty result. Reruns agree, because hashes depend on ``doc_id`` and size alone.
+    gives an empty result. Reruns agree, because hashes depend on ``doc_id`` and size first; only rows
+    equal in both are told apart by their place in the table.
     """
     size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("bigint")
     rows = docs.select(F.struct(*keep).alias("kept"), "doc_id", "source", size.alias("size"))
-    unused_bits = 64 - BITS_PER_LEVEL * LEVELS
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    of_document = F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 64 - BITS_PER_LEVEL * LEVELS + ROW_BITS)
+    of_row = F.shiftrightunsigned(F.xxhash64("row"), 64 - ROW_BITS)
     rows = cut_lineage(rows.select(
-        "kept", "source", "size", F.monotonically_increasing_id().alias("row"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "size"), unused_bits).alias("hash"),
+        "kept", "source", "size", "row",
+        F.shiftleft(of_document, ROW_BITS).bitwiseOR(of_row).alias("hash"),
     ))
     sizes = rows.select("source", "size", "hash", "row")
     targets = source_targets(sizes)

@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import zstandard
@@ -27,6 +28,9 @@ from salesmart.llm.documents import DOCUMENT_COLUMNS, map_texts, read_documents,
 # Labelled texts of each class that the model is fitted on at most.
 SAMPLE_PER_CLASS = 2_000
 
+# Distinct words of a sampled text that are learned from at most.
+SAMPLE_WORDS = 20_000
+
 # Parts of the sample that take turns in calibrating dictionaries of the other parts.
 PARTS = 5
 
@@ -207,6 +211,14 @@ def score_texts(model: ToxicityModel | None, texts: list[str | None]) -> list[fl
     return scores
 
 
+def sampled_words(text: str) -> list[str]:
+    """Distinct words of a text in order; of very many, those with the smallest checksums."""
+    words = distinct_words(text)
+    if len(words) > SAMPLE_WORDS:
+        words = sorted(words, key=lambda w: (crc32(w.encode()), w))[:SAMPLE_WORDS]
+    return sorted(words)
+
+
 def fit_on_documents(
     docs: DataFrame, labels: DataFrame, usable: Column | None = None,
     per_class: int = SAMPLE_PER_CLASS,
@@ -215,7 +227,8 @@ def fit_on_documents(
 
     ``labels`` has ``doc_id`` and ``toxic``; ``usable`` picks the rows of ``labels`` to learn from.
     The sample is the lowest hashes of ``doc_id``, so reruns agree. Its size is bounded, so it is
-    joined to the documents without a shuffle of texts, and only distinct words come back.
+    joined to the documents without a shuffle of texts. One row per id comes back, with at most
+    ``SAMPLE_WORDS`` distinct words.
     """
     known = labels.select("doc_id", "toxic").where(F.col("doc_id").isNotNull())
     known = known.where(F.col("toxic").isin(0, 1))
@@ -232,9 +245,10 @@ def fit_on_documents(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def make():
-        return lambda texts: [(" ".join(sorted(distinct_words(t or ""))),) for t in texts]
+        return lambda texts: [(" ".join(sampled_words(t or "")),) for t in texts]
 
-    rows = map_texts(texts, "words string", make, ("doc_id", "toxic")).collect()
+    rows = map_texts(texts, "words string", make, ("doc_id", "toxic")).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"), F.max("words").alias("words")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["words"]))
     pool: dict[str, str] = {}  # one object per word, however many texts have it
     sample = []

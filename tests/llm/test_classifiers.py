@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 from corpora import SCHEMA
+from pyspark.sql import functions as F
 from salesmart.llm.documents import read_documents, read_labels
 from salesmart.llm.quality_classifier import document_quality
 from salesmart.llm.quality_rules import apply_rules, repeated_words
@@ -82,3 +83,17 @@ def test_long_words_of_other_scripts_count_as_common(spark):
     rows = [(i, text, "ru", "made up", len(text)) for i, text in enumerate(texts)]
     found = {r["doc_id"]: r["kept"] for r in apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: i > 0 for i in range(30)}
+
+
+def test_no_text_is_judged_by_itself(spark):
+    """Junk alone in its language is rejected; columns may have the names of the references."""
+    rng = np.random.default_rng(5)
+    words = [f"{a}{b}" for a in "bcdfg" for b in "aeiou"]
+    rows = [(i, " ".join(rng.choice(words, 100)), "en", "made up", 0) for i in range(40)]
+    junk = " ".join("".join(rng.choice(list("#@^~|=+"), 5)) for _ in range(100))
+    rows += [(100, junk, "xx", "made up", 0), (101, junk, None, "made up", 0), (102, rows[0][1], None, "made up", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for name in ("_of_lang", "_reference", "of_lang", "reference", "kept_columns", "all_words"):
+        docs = docs.withColumn(name, F.lit("clash"))
+    found = {r["doc_id"]: r["kept"] for r in apply_rules(docs, ("doc_id", "reference")).collect()}
+    assert found == {i: i not in (100, 101) for i in found} and len(found) == 43

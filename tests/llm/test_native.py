@@ -1,10 +1,12 @@
 """Fingerprints, chat transcripts and the mix of sources."""
 
 import random
+from hashlib import sha256
 
-from corpora import PROSE, documents
+import pytest
+from corpora import PROSE, documents, odd_documents
 from pyspark.sql import functions as F
-from salesmart.llm.chat_format import format_conversations, read_turns
+from salesmart.llm.chat_format import digest_conversations, format_conversations, read_turns
 from salesmart.llm.documents import read_documents
 from salesmart.llm.fingerprints import edited_paragraphs, fingerprint, likeness, root
 from salesmart.llm.source_mixing import mix_sources
@@ -80,3 +82,51 @@ def test_mix_meets_targets(spark, small_tables):
 def test_documents_are_counted_in_words(spark):
     found = mix_sources(documents(spark, {1: "a b c\n\td", 2: " "})).collect()
     assert {r["doc_id"]: r["size"] for r in found} == {1: 3, 2: 0}
+
+
+def test_equal_rows_are_split(spark):
+    """A thousand equal rows beside one large row of another source."""
+    rows = [(1, "ten words " * 5, "many")] * 1000 + [(2, "w " * 2000, "one")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mix_sources(docs, ("source",)).where("source = 'many'").collect()
+    assert abs(sum(r["taken"] for r in found) - found[0]["target"]) <= 10
+
+
+def hexdigest(text):
+    return sha256(text.encode()).hexdigest()
+
+
+def test_digests_equal_direct_ones_and_a_shifted_mask_fails(spark):
+    rng = random.Random(3)
+    # Made-up turns, some of which quote control strings.
+    chats = {i: [(rng.choice(["user", "assistant", "system"]), rng.choice(["", "a<|next|>", "é😀", "<\\|end|>"]))
+                 for _ in range(rng.randrange(1, 9))] for i in range(60)}
+    turns = [(i, k, *turn) for i, chat in chats.items() for k, turn in enumerate(chat)]
+    formatted = format_conversations(
+        spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    for r in digest_conversations(formatted).collect():
+        chat = chats[r["conv_id"]]
+        answers = "".join(text for role, text in chat if role == "assistant")
+        assert r["turns_sha256"] == hexdigest("".join(f"{role}\n{text}\n" for role, text in chat))
+        assert (r["n_turns"], r["loss_chars"]) == (len(chat), len(answers))
+        assert r["loss_sha256"] == hexdigest(answers)
+    shifted = formatted.withColumn("loss_mask", F.transform("loss_mask", lambda m: F.struct(
+        (m["skip"] + 5).alias("skip"), m["learn"].alias("learn"))))
+    with pytest.raises(Exception, match="does not fit"):
+        digest_conversations(shifted).collect()
+
+
+def test_odd_rows_have_transcripts_and_fingerprints(spark):
+    """Turns without an id stand alone; every text has a fingerprint, equal texts the same."""
+    turns = spark.createDataFrame(
+        [(None, 1, "user", "a"), (None, 1, "user", "a"), (1, None, None, None), (1, 1, "user", "x" * 100_000)],
+        "conv_id int, turn int, role string, text string").withColumn("turns", F.lit("clash"))
+    found = digest_conversations(format_conversations(turns)).collect()
+    assert sorted((r["conv_id"] or 0, r["n_turns"]) for r in found) == [(0, 1), (0, 1), (1, 2)]
+    assert format_conversations(turns.limit(0)).collect() == []
+    prints = odd_documents(spark).select("doc_id", "text", fingerprint(F.col("text")).alias("print")).collect()
+    by_text = {}
+    for r in prints:
+        by_text.setdefault(r["text"] or "", set()).add(r["print"])
+    assert len(prints) == 11 and None not in set().union(*by_text.values())
+    assert all(len(p) == 1 for p in by_text.values())
