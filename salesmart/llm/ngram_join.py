@@ -8,7 +8,9 @@ filters drop pairs that cannot reach the threshold; the texts of the rest are co
 Large groups of copies do not make all pairs. Texts with equal sets are one member of the join. Each
 list is first compared with one pivot, the member for which the shared n-gram comes earliest and
 which thus has least of its own. Members that end up in one component need no further comparison;
-pairs of a list across components are then compared completely, so no component misses a link.
+pairs of a list across components are then compared, so no component misses a link. In long lists, such
+pairs must share a second n-gram of slightly longer prefixes, as all similar pairs do: an n-gram that
+many different texts share does not pair them up.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from salesmart.llm.documents import (
     batches_of,
     join_on_ids,
     read_documents,
+    sent_if_short,
     stored,
 )
 
@@ -38,6 +41,9 @@ BLOCKS = 64
 # Tasks whose counters are added up in one group.
 MERGE_GROUPS = 256
 
+# Members of a list from which on pairs must share a second n-gram.
+LONG_LIST = 500
+
 # Bins of the profile behind the suffix filter.
 PROFILE_BINS = 32
 
@@ -117,35 +123,38 @@ def describe_sets(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def prefix_lists(docs: DataFrame, n: int, percent: int, counters: np.ndarray) -> DataFrame:
-    """Members of lists of sets that share a prefix n-gram: ``gram``, ``key``, ``size``, ``place``.
+    """Members of lists of sets that share a prefix n-gram: ``gram``, ``key``, ``size``, ``place``, ``extra``.
 
-    Lists of a single set are left out.
+    Prefixes are one n-gram longer than needed; the last one is marked as ``extra``. Lists of a single
+    set are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counters)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in batches_of(rows):
-            grams, keys, sizes, places = [], [], [], []
+            grams, keys, sizes, places, extra = [], [], [], [], []
             for text in batch.column(0).to_pylist():
                 s = shingles(text, n)
                 if not len(s):
                     continue
                 count = len(s) - (percent * len(s) + 99) // 100 + 1
-                order = np.lexsort((s, frequency[s % np.uint64(COUNTERS)]))[:count]
+                order = np.lexsort((s, frequency[s % np.uint64(len(frequency))]))[: count + 1]
                 grams.append(s[order])
-                keys.append(np.full(count, xxhash.xxh3_64_intdigest(s.tobytes()), np.uint64))
-                sizes.append(np.full(count, len(s), np.int32))
-                places.append(np.arange(count, dtype=np.int32))
+                keys.append(np.full(len(order), xxhash.xxh3_64_intdigest(s.tobytes()), np.uint64))
+                sizes.append(np.full(len(order), len(s), np.int32))
+                places.append(np.arange(len(order), dtype=np.int32))
+                extra.append(places[-1] == count)
             if grams:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(grams).view(np.int64)),
                      pa.array(np.concatenate(keys).view(np.int64)),
-                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places))],
-                    names=["gram", "key", "size", "place"])
+                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places)),
+                     pa.array(np.concatenate(extra))],
+                    names=["gram", "key", "size", "place", "extra"])
 
     entries = stored(docs.select(F.col("text").cast("string")).mapInArrow(
-        run, "gram bigint, key bigint, size int, place int"), "prefixes")
+        run, "gram bigint, key bigint, size int, place int, extra boolean"), "prefixes")
     several = (
         entries.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b"))
         .where("a < b").select("gram")
@@ -180,8 +189,7 @@ def similar_pairs(
     )
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
     left = stored(
-        pairs.distinct()
-        .join(members.alias("a"), F.col("key_a") == F.col("a.key"))
+        pairs.join(members.alias("a"), F.col("key_a") == F.col("a.key"))
         .join(members.alias("b"), F.col("key_b") == F.col("b.key"))
         .where((100 + percent) * (sizes - apart) >= 2 * percent * sizes)
         .select(F.col("a.member").alias("a"), F.col("b.member").alias("b")),
@@ -211,15 +219,38 @@ def similar_pairs(
     )
 
 
+def pairs_across_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of keys that share a list but belong to different ``groups`` and may be similar."""
+    grouped = lists.where("NOT extra").join(groups, "key")
+    open_lists = grouped.groupBy("gram").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")
+    ).where("low < high").select("gram", (F.col("n") > LONG_LIST).alias("long"))
+    rest = stored(grouped.join(open_lists, "gram"), "open-lists")
+    seconds = lists.select("key", F.col("gram").alias("second"))
+    twice = rest.where("long").join(seconds, "key").where("gram != second")
+    short = rest.where("NOT long").withColumn("second", F.lit(0).cast("bigint"))
+    marked = short.unionByName(twice)
+    across = marked.alias("x").join(marked.alias("y"), ["gram", "second"]).where(
+        (F.col("x.group") < F.col("y.group")) & can_reach(percent, "x", "y"))
+    return ordered_pairs(across)
+
+
+def ordered_pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("x.key", "y.key").alias("key_a"),
+                         F.greatest("x.key", "y.key").alias("key_b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    Documents link when their sets of word ``n``-grams have a Jaccard similarity of ``percent`` or
-    more. ``component_id`` is the smallest ``doc_id`` reachable by links, the document included.
+    Documents link when their sets of word ``n``-grams have a Jaccard similarity of ``percent``, at
+    least 51, or more. ``component_id`` is the smallest ``doc_id`` reachable by links, the document included.
     Empty and null texts have no n-grams and link with nothing. Documents with a null id do not
     appear as a component's name and have a null one if they are alone. Rows with a repeated id must
     be copies; each keeps its row. An empty table gives an empty result.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must lie between 51 and 100")
     described, counters = describe_sets(docs, n)
     classes = (
         described.where("n_shingles > 0").groupBy("key", "n_shingles")
@@ -228,29 +259,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     members = stored(classes, "equal-sets")
     lists = prefix_lists(docs, n, percent, counters)
 
-    pivots = lists.groupBy("gram").agg(F.min(F.struct("place", "key", "size")).alias("pivot"))
-    to_pivot = (
-        lists.alias("x").join(pivots.select("gram", "pivot.*").alias("y"), "gram")
-        .where((F.col("x.key") != F.col("y.key")) & can_reach(percent, "x", "y"))
-    )
-
-    def ordered(joined: DataFrame) -> DataFrame:
-        return joined.select(F.least("x.key", "y.key").alias("key_a"),
-                             F.greatest("x.key", "y.key").alias("key_b"))
-
-    links = similar_pairs(docs, members, ordered(to_pivot), n, percent)
+    needed = lists.where("NOT extra")
+    pivots = needed.groupBy("gram").agg(F.min(F.struct("place", "key", "size")).alias("pivot"))
+    to_pivot = stored(ordered_pairs(
+        needed.alias("x").join(pivots.select("gram", "pivot.*").alias("y"), "gram")
+        .where((F.col("x.key") != F.col("y.key")) & can_reach(percent, "x", "y"))), "pairs-with-pivots")
+    links = similar_pairs(docs, members, to_pivot, n, percent)
     groups = connected_components(links)
 
     named = members.join(groups, F.col("member") == F.col("u"), "left").select(
         "key", F.coalesce("root", "member").alias("group"))
-    grouped = lists.join(named, "key")
-    open_lists = grouped.groupBy("gram").agg(
-        F.min("group").alias("first"), F.max("group").alias("last")
-    ).where("first < last").select("gram")
-    rest = stored(grouped.join(open_lists, "gram"), "open-lists")
-    across = rest.alias("x").join(rest.alias("y"), "gram").where(
-        (F.col("x.group") < F.col("y.group")) & can_reach(percent, "x", "y"))
-    more = similar_pairs(docs, members, ordered(across), n, percent)
+    across = stored(pairs_across_groups(lists, named, percent), "pairs-across-groups")
+    pair = ["key_a", "key_b"]
+    compared = to_pivot.join(sent_if_short(across), pair, "left_semi")
+    more = similar_pairs(docs, members, across.join(compared, pair, "left_anti"), n, percent)
     groups = connected_components(
         links.unionByName(more)).withColumnRenamed("u", "member")
 

@@ -3,8 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from corpora import PROSE, documents
+from pyspark.sql import functions as F
+from salesmart.llm import ngram_join
 from salesmart.llm.components import connected_components
 from salesmart.llm.documents import read_documents
 from salesmart.llm.ngram_join import near_duplicates, one_of_each_group
@@ -50,6 +53,35 @@ def test_groups_equal_direct_comparison(spark, n, percent):
     assert found == groups_by_comparison(texts, n, percent)
 
 
+def test_a_common_ngram_does_not_pair_all_texts(spark, monkeypatch):
+    """Ten thousand different texts share one n-gram, and the order of n-grams cannot help."""
+    monkeypatch.setattr(ngram_join, "LONG_LIST", 20)
+    rng = random.Random(12)
+    texts = {i: f"all share this {rng.getrandbits(60)} {rng.getrandbits(60)}" for i in range(10_000)}
+    texts |= {20_000 + i: texts[i] + " " + texts[i].replace("share", "x") for i in range(3)}
+    texts |= {30_000 + i: texts[20_000 + i] + " end" for i in range(3)}
+    docs = documents(spark, texts)
+    lists = ngram_join.prefix_lists(docs, 3, 80, np.zeros(1, np.uint32))
+    shared = lists.groupBy("gram").count().agg(F.max("count")).first()[0]
+    alone = lists.select("key", F.col("key").alias("group")).distinct()
+    assert shared > 1_000
+    assert ngram_join.pairs_across_groups(lists, alone, 80).count() < 100
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, 3, 80).collect()}
+    assert found == {i: i - 10_000 if i >= 30_000 else i for i in texts}
+
+
+@pytest.mark.parametrize("long_list", [0, 3])
+def test_long_lists_lose_no_link(spark, monkeypatch, long_list):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", long_list)
+    rng = random.Random(long_list)
+    texts = {}
+    for i in range(25):
+        base = " ".join(rng.choices([f"w{k}" for k in range(12)], k=rng.choice([3, 5, 20, 90])))
+        texts |= {10 * i + c: edited(base, rng, rng.randrange(3)) for c in range(rng.choice([1, 3, 8]))}
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), 3, 60).collect()}
+    assert found == groups_by_comparison(texts, 3, 60)
+
+
 def test_groups_on_the_small_tables(spark, small_tables):
     docs = read_documents(spark, small_tables)
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
