@@ -31,32 +31,44 @@ ROW_BITS = 20
 CLOSING_DOCUMENTS = 4
 
 
+def in_order(totals: DataFrame) -> DataFrame:
+    """Adds ``place``, from 0 on, of each source in code-point order, null last.
+
+    Each task numbers one range of sources and counts on from the ranges before it, so there may be
+    as many sources as hosts of a web crawl.
+    """
+    by_source = F.asc_nulls_last("source")
+    ranges = cut_lineage(totals.repartitionByRange(by_source).withColumn("range", F.spark_partition_id()))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("range").agg(F.count("*").alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    inside = F.row_number().over(Window.partitionBy("range").orderBy(by_source)) - 1
+    return ranges.withColumn("inside", inside).join(F.broadcast(offsets), "range").withColumn(
+        "place", F.col("offset") + F.col("inside")).drop("range", "offset", "inside")
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Per source: ``source_size`` and ``target`` words. One row per source.
 
     Sources in code-point order, null last, weigh 1, 2, 3, 1, 2, 3 and so on and share the total
     size. No target exceeds ``MAX_REPEATS`` times its source; the excess is shared by the others by
-    weight. Filling up sources in order of the level at which they are full gives the common level.
+    weight. That raises the words per weight, which may fill more sources, until no more are filled.
     """
-    every = Window.partitionBy(F.lit(0))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ranked = totals.withColumn(
-        "weight", (F.row_number().over(every.orderBy(F.asc_nulls_last("source"))) - 1) % 3 + 1
-    ).withColumn("most", MAX_REPEATS * F.col("source_size"))
-    in_order = every.orderBy(F.col("most") / F.col("weight"), F.asc_nulls_last("source"))
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    levels = ranked.withColumn(
-        "level",
-        (F.sum("source_size").over(every) - F.coalesce(F.sum("most").over(before), F.lit(0)))
-        / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0))),
-    )
-    # The level at which the first source stays below its limit holds for all that follow.
-    common = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct(
-        F.col("most") / F.col("weight"), "level"))).over(every)["level"]
-    share = F.coalesce(common * F.col("weight"), F.col("most").cast("double"))
-    return levels.select(
-        "source", "source_size", F.least(share, F.col("most").cast("double")).alias("target")
-    )
+    weighed = cut_lineage(in_order(totals).select(
+        "source", "source_size", (F.col("place") % 3 + 1).alias("weight"),
+        (MAX_REPEATS * F.col("source_size")).alias("most")))
+    per_weight, open_weight = 0.0, None
+    while True:
+        full = F.col("most") < F.lit(per_weight) * F.col("weight")
+        words, weight = weighed.agg(
+            F.sum(F.col("source_size") - F.when(full, F.col("most")).otherwise(0)),
+            F.sum(F.when(full, 0).otherwise(F.col("weight")))).first()
+        if not weight or (open_weight is not None and weight >= open_weight):
+            break
+        per_weight, open_weight = words / weight, weight
+    return weighed.select("source", "source_size", F.least(
+        F.lit(per_weight) * F.col("weight"), F.col("most").cast("double")).alias("target"))
 
 
 def bucket(level: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.chat_format import digest_conversations, format_conversations, read_turns
 from salesmart.llm.documents import read_documents
 from salesmart.llm.fingerprints import edited_paragraphs, fingerprint, likeness, root
-from salesmart.llm.source_mixing import mix_sources
+from salesmart.llm.source_mixing import in_order, mix_sources, source_targets
 
 
 def test_fingerprints_tell_equal_near_and_other_texts(spark):
@@ -79,6 +79,27 @@ def test_mix_meets_targets(spark, small_tables):
         assert sorted(rows, key=str) == sorted(mix_sources(docs, ("doc_id", "source")).collect(), key=str)
 
 
+def test_thousands_of_sources_are_ranked_in_many_tasks(spark):
+    """Many small sources beside one that holds a third of all words, and one without a name."""
+    sizes = {f"host{i}.example": i * i % 97 for i in range(3000)} | {None: 40}
+    sizes["host7.example"] = sum(sizes.values()) // 2
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        ranges = in_order(rows).withColumn("part", F.spark_partition_id()).collect()
+        found = source_targets(rows).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len({r["part"] for r in ranges}) > 1
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    assert {r["source"]: r["place"] for r in ranges} == {s: i for i, s in enumerate(order)}
+    expected = targets(sizes)
+    assert len(found) == len(sizes)
+    assert all(abs(r["target"] - expected[r["source"]]) <= 1e-9 * r["target"] for r in found)
+
+
 def test_documents_are_counted_in_words(spark):
     found = mix_sources(documents(spark, {1: "a b c\n\td", 2: " "})).collect()
     assert {r["doc_id"]: r["size"] for r in found} == {1: 3, 2: 0}
