@@ -18,6 +18,10 @@ from salesmart.plans.incremental import HISTORY_WEEK, WeeklySalesStore
 from salesmart.schemas import columns_of, schema_of
 
 
+# Longest time from a purchase to the shipping limit of its lines, for streams with bounded lateness.
+SHIP_WITHIN = "60 days"
+
+
 def _feed(spark: SparkSession, table: str, source_dir: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
@@ -25,16 +29,43 @@ def _feed(spark: SparkSession, table: str, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
+def place_lines(orders: DataFrame, lines: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Lines with the purchase week of their order, whichever of them arrives first.
+
+    Without ``lateness`` the state keeps all orders and lines. With it, watermarks on the purchase time
+    and on the shipping limit let the state forget what can find no partner any more: a line's
+    limit lies between its order's purchase and ``SHIP_WITHIN`` later.
+    """
+    weeks = orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", week_end_sunday("order_purchase_timestamp").alias(HISTORY_WEEK),
+        F.col("order_purchase_timestamp").cast("timestamp").alias("purchased"))
+    if lateness is None:
+        return lines.join(weeks.drop("purchased").dropDuplicates(["order_id", HISTORY_WEEK]), "order_id")
+    weeks = (
+        weeks.where(F.col("purchased").isNotNull()).withColumnRenamed("order_id", "of_order")
+        .withWatermark("purchased", lateness).dropDuplicates(["of_order", "purchased"])
+    )
+    limited = lines.withColumn("ship_by", F.col("shipping_limit_date").cast("timestamp")).where(
+        F.col("ship_by").isNotNull()).withWatermark("ship_by", lateness)
+    in_time = F.expr(f"ship_by >= purchased AND ship_by <= purchased + INTERVAL {SHIP_WITHIN}")
+    return limited.join(weeks, (F.col("order_id") == F.col("of_order")) & in_time).select(
+        *lines.columns, HISTORY_WEEK)
+
+
 def weekly_sales_stream(spark: SparkSession, orders_dir: str, items_dir: str,
                         products: DataFrame, translations: DataFrame, customers: DataFrame,
                         store_root: str, checkpoint: str, available_now: bool = True,
-                        files_per_batch: int | None = None) -> StreamingQuery:
-    """Start the stream; the table is read with ``WeeklySalesStore(spark, store_root).read()``."""
+                        files_per_batch: int | None = None,
+                        lateness: str | None = None) -> StreamingQuery:
+    """Start the stream; the table is read with ``WeeklySalesStore(spark, store_root).read()``.
+
+    By default every line counts however late it or its order arrives. With ``lateness`` (for example
+    ``"61 days"``) the state stays as small as that time's orders; rows that arrive later than that after
+    newer ones do not count, nor do lines without a purchase time or shipping limit. A stream keeps
+    the choice it was started with.
+    """
     orders_feed = _feed(spark, "purchase_orders", orders_dir, files_per_batch)
-    order_weeks = orders_feed.select(
-        "order_id", week_end_sunday("order_purchase_timestamp").alias(HISTORY_WEEK)
-    ).where(F.col("order_id").isNotNull()).dropDuplicates(["order_id", HISTORY_WEEK])
-    placed = _feed(spark, "order_items", items_dir, files_per_batch).join(order_weeks, "order_id")
+    placed = place_lines(orders_feed, _feed(spark, "order_items", items_dir, files_per_batch), lateness)
     feed = orders_feed.withColumn("_table", F.lit("purchase_orders")).unionByName(
         placed.withColumn("_table", F.lit("order_items")), allowMissingColumns=True
     )

@@ -141,6 +141,35 @@ def test_weekly_stream_equals_batch_build(spark, workdir):
     assert_same_rows(_rows(got), _rows(weekly_sales_from(t, sort=False)))
 
 
+def test_weekly_stream_with_bounded_lateness_forgets_old_orders(spark, workdir):
+    t = edge_tables(spark)
+    orders = t["purchase_orders"].where("order_purchase_timestamp IS NOT NULL")
+    bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("bought"))
+    items = t["order_items"].join(bought, "order_id").withColumn(
+        "shipping_limit_date", F.expr("bought + INTERVAL 6 DAYS")).select(*t["order_items"].columns)
+    orders_dir, items_dir = os.path.join(workdir, "o"), os.path.join(workdir, "i")
+    ck, store_root = os.path.join(workdir, "ck"), os.path.join(workdir, "store")
+    # o2 comes after its lines but in time; o7 is ten months newer, so a line of o1 after it is too late.
+    new, late = F.col("order_id") == "o7", F.col("order_item_id") == 1
+    batches = [(orders.where(~new & (F.col("order_id") != "o2")), items.where(~new & ~late)),
+               (orders.where(new | (F.col("order_id") == "o2")), items.where(new)),
+               (None, items.where(late))]
+    for some_orders, some_items in batches:
+        if some_orders is not None:
+            _land(some_orders, orders_dir)
+        _land(some_items, items_dir)
+        query = weekly_sales_stream(spark, orders_dir, items_dir, t["products"],
+                                    t["category_translations"], t["customers"], store_root, ck,
+                                    lateness="61 days")
+        query.awaitTermination()
+    in_time = t | {"purchase_orders": orders, "order_items": items.where(~late)}
+    assert_same_rows(_rows(WeeklySalesStore(spark, store_root).read()),
+                     _rows(weekly_sales_from(in_time, sort=False)))
+    # Only o7 and its line are still remembered, by the join and by the removal of copies.
+    held = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+    assert held <= 3
+
+
 def test_weekly_stream_repeats_a_merged_batch(spark, workdir):
     t = edge_tables(spark)
     orders_dir, items_dir = os.path.join(workdir, "o"), os.path.join(workdir, "i")
