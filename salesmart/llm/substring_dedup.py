@@ -183,10 +183,12 @@ def first_copies(docs: DataFrame) -> DataFrame:
     wanted = found.select("doc_id", "of", "shift", F.explode(F.sequence(first_block, last_block)).alias("block"))
     sources = stored(found.select(F.col("of").alias("doc_id")).distinct(), "first-copies")
     texts = join_on_ids(docs.select("doc_id", F.col("text").cast("string")), sources, "left_semi")
+    # Repeated rows go before texts are split into blocks. Both sides of the join are then shuffled for
+    # it alone, and Spark can split a block that very many documents have copied.
     parts = map_texts(
-        texts, "blocks array<struct<block:int,words:int,part:string>>",
+        texts.dropDuplicates(["doc_id"]), "blocks array<struct<block:int,words:int,part:string>>",
         lambda: lambda batch: [(blocks(t or ""),) for t in batch],
-    ).select(F.col("doc_id").alias("of"), F.inline("blocks")).dropDuplicates(["of", "block"])
+    ).select(F.col("doc_id").alias("of"), F.inline("blocks"))
     return wanted.join(parts, ["of", "block"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("of", "shift", "block", "words", "part")).alias("copies"))
 
