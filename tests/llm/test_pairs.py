@@ -11,7 +11,7 @@ from salesmart.llm import ngram_join
 from salesmart.llm.components import connected_components
 from salesmart.llm.documents import read_documents
 from salesmart.llm.ngram_join import near_duplicates, one_of_each_group
-from salesmart.llm.substring_dedup import remove_repeated_passages
+from salesmart.llm.substring_dedup import first_copies, remove_repeated_passages
 
 
 def groups_by_comparison(texts, n, percent):
@@ -161,3 +161,31 @@ def test_passages_equal_direct_comparison(spark):
     expected = without_earlier_passages(texts)
     assert {i: found[i]["text"].split() for i in texts} == expected
     assert all(r["removed_words"] == len(texts[i].split()) - len(expected[i]) for i, r in found.items())
+
+
+def test_a_block_with_many_copies_is_split(spark):
+    """One passage in 4,000 documents: many tasks share the work of handing it out."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = documents(spark, {i: f"Own words {i}. {passage}" for i in range(4000)}).repartition(8)
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        copies = first_copies(docs)
+        rows = copies.collect()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+    assert "SortMergeJoin(skew=true) [of" in copies._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"] for r in rows} == set(range(1, 4000))
