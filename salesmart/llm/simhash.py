@@ -125,7 +125,8 @@ def close_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
     residents = met.where("home").select(*place, F.col("fingerprint").alias("a"))
     visitors = met.select(*place, F.col("fingerprint").alias("b"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return residents.join(visitors, place).where((F.col("a") != F.col("b")) & (apart <= bits)).select("a", "b")
+    # Spark takes the visitors for as few as the fingerprints and would send all of them to every task.
+    return residents.join(visitors.hint("merge"), place).where((F.col("a") != F.col("b")) & (apart <= bits)).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, n: int = 5, bits: int = 2) -> DataFrame:

@@ -1,10 +1,12 @@
 """Groups of close fingerprints against comparing all pairs."""
 
 import random
+import re
 
 import pytest
 import xxhash
 from corpora import PROSE, documents
+from pyspark.sql import functions as F
 from salesmart.llm import simhash
 from salesmart.llm.simhash import close_fingerprints, fingerprint, simhash_groups
 
@@ -59,3 +61,11 @@ def test_groups_of_documents(spark):
 def test_more_bits_than_anchors_cover(spark):
     with pytest.raises(ValueError):
         simhash_groups(documents(spark, {1: "a"}), bits=4)
+
+
+def test_visitors_of_stored_fingerprints_are_not_sent_to_every_task(spark, workdir):
+    """Each fingerprint visits many anchors, which Spark's size estimate leaves out."""
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{workdir}/prints")
+    pairs = close_fingerprints(spark.read.parquet(f"{workdir}/prints"), 2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[side", plan), plan
