@@ -170,6 +170,23 @@ def test_weekly_stream_with_bounded_lateness_forgets_old_orders(spark, workdir):
     assert held <= 3
 
 
+def test_weekly_stream_writes_a_week_as_one_file(spark, workdir):
+    orders = [dict(order_id=f"o{k}", customer_id="c", order_status="delivered",
+                   order_purchase_timestamp=ts(f"2024-03-{4 + k % 14:02d} 10:00:00")) for k in range(60)]
+    lines = [dict(order_id=f"o{k}", order_item_id=1, product_id="p", price=1.0, freight_value=1.0)
+             for k in range(60)]
+    t = edge_tables(spark)
+    orders_dir, items_dir = os.path.join(workdir, "o"), os.path.join(workdir, "i")
+    store = WeeklySalesStore(spark, os.path.join(workdir, "store"))
+    _land(frame(spark, "purchase_orders", orders), orders_dir)
+    _land(frame(spark, "order_items", lines), items_dir)
+    weekly_sales_stream(spark, orders_dir, items_dir, t["products"], t["category_translations"],
+                        t["customers"], store.root, os.path.join(workdir, "ck")).awaitTermination()
+    for path in (store.orders_path, store.items_path):
+        written = [f for _, _, files in os.walk(path) for f in files if f.endswith(".parquet")]
+        assert len(written) == 2, path
+
+
 def test_weekly_stream_repeats_a_merged_batch(spark, workdir):
     t = edge_tables(spark)
     orders_dir, items_dir = os.path.join(workdir, "o"), os.path.join(workdir, "i")
