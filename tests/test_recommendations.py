@@ -3,10 +3,12 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from made_up_tables import frame
+from salesmart.operators import recommend
 from salesmart.operators.recommend import product_recommendations, purchases
 from salesmart.sources.tables import load_tables
 
@@ -49,6 +51,40 @@ def test_buyers_of_nearly_everything_get_what_is_left(spark):
     assert len(found["many"]) == len(found["one"]) == 10 and found["many"] <= set(products[70:])
 
 
+def test_few_products_are_scored_and_none_is_missed(spark, monkeypatch):
+    """The search agrees with scoring every buyer with every product, but seldom looks at unpopular ones."""
+    rng = np.random.default_rng(5)
+    likes = rng.normal(size=(300, recommend.FACTORS)).astype("float32")
+    traits = (rng.normal(size=(3000, recommend.FACTORS)) / np.arange(1, 3001)[:, None]).astype("float32")
+    score = likes.astype("float64") @ traits.astype("float64").T
+    # The first buyer owns all that suit well, the second all but three products.
+    owned = [np.argsort(-score[0])[:1500], np.arange(2997)] + [rng.choice(40, 2, replace=False) for _ in likes[2:]]
+    buyers = spark.createDataFrame(
+        [(f"b{i}", likes[i].tolist(), [f"p{k:04d}" for k in owned[i]]) for i in range(300)],
+        "customer_unique_id string, features array<float>, owned array<string>")
+    products = spark.createDataFrame(
+        [(f"p{k:04d}", traits[k].tolist()) for k in range(3000)], "product_id string, features array<float>")
+    scored, shelf_offers = [], recommend._shelf_offers
+
+    def counted(waiting, packs, shelf, pieces, count):
+        scored.append(waiting.count() * shelf.count())
+        return shelf_offers(waiting, packs, shelf, pieces, count)
+
+    monkeypatch.setattr(recommend, "_shelf_offers", counted)
+    monkeypatch.setattr(recommend, "FIRST_SHELF", 200)
+    monkeypatch.setattr(recommend, "BLOCK", 128)
+    found = {}
+    for r in recommend.best_fits(buyers, products, 10).collect():
+        found[r.customer_unique_id, r["rank"]] = r.product_id, round(r.score, 9)
+    expected = {}
+    for i, mine in enumerate(owned):
+        score[i, mine] = -np.inf
+        for rank, k in enumerate(np.argsort(-score[i])[:10 if i != 1 else 3], 1):
+            expected[f"b{i}", rank] = f"p{k:04d}", round(score[i, k], 9)
+    assert found == expected
+    assert sum(scored) < score.size / 4
+
+
 def test_later_purchases_are_foreseen(spark, data_root):
     """Without the latest order of every repeat buyer, its new products are found far above chance."""
     tables = load_tables(spark, os.path.join(data_root, "sf0.1"), ["purchase_orders", "order_items", "customers"])
