@@ -55,6 +55,49 @@ def test_line_arriving_before_its_order(spark, workdir):
     assert_same_rows(_rows(store.read()), _rows(weekly_sales_from(t, sort=False)))
 
 
+def test_merge_computes_its_batch_once(spark, workdir):
+    t = edge_tables(spark)
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        def note(row):
+            passes.add(1)
+            return row
+
+        return spark.createDataFrame(df.rdd.map(note), df.schema)
+
+    orders, items = t["purchase_orders"], t["order_items"]
+    store = WeeklySalesStore(spark, os.path.join(workdir, "store"))
+    store.merge("b1", counted(orders), counted(items), t["products"], t["category_translations"],
+                t["customers"])
+    assert passes.value == orders.count() + items.count()
+
+
+def test_merge_places_odd_lines_and_keeps_the_others_waiting(spark, workdir):
+    t = edge_tables(spark)
+    order = dict(customer_id="c1", order_status="delivered")
+    orders = frame(spark, "purchase_orders", [
+        dict(order, order_id="twice", order_purchase_timestamp=ts("2024-03-04 10:00:00")),
+        dict(order, order_id="twice", order_purchase_timestamp=ts("2024-03-04 10:00:00")),
+        dict(order, order_id="moved", order_purchase_timestamp=ts("2024-03-04 10:00:00")),
+        dict(order, order_id="moved", order_purchase_timestamp=ts("2024-03-12 10:00:00")),
+        dict(order, order_id="no time"),
+        dict(order, order_purchase_timestamp=ts("2024-04-02 10:00:00")),
+    ])
+    items = frame(spark, "order_items", [
+        dict(order_id=o, product_id="p1", price=1.0, freight_value=1.0)
+        for o in ("twice", "twice", "moved", "no time", "unknown", None)
+    ])
+    store = WeeklySalesStore(spark, os.path.join(workdir, "store"))
+    store.merge("b/1: a", orders, items, t["products"], t["category_translations"], t["customers"])
+    stored = spark.read.parquet(store.items_path).select("order_id", "purchase_week").collect()
+    first, second = dt.date(2024, 3, 10), dt.date(2024, 3, 17)
+    assert sorted(map(tuple, stored), key=str) == [
+        ("moved", first), ("moved", second), ("no time", None), ("twice", first), ("twice", first)]
+    waiting = store._pending("b/1: a").collect()
+    assert sorted(str(r.order_id) for r in waiting) == ["None", "unknown"]
+
+
 def test_refresh_rewrites_only_listed_weeks(spark, small_tables, workdir):
     out = os.path.join(workdir, "weekly")
     job.weekly_sales_job(spark, small_tables, out)
