csv_round_trip: count rows while writing and comparing them

Symptom: Every table was read three times and every CSV file parsed twice, the additional reads only to count rows.
Evidence: On 0.10 GB of tables the query read 11,612,145 rows; its plan had 18 count subqueries with scans of their own, and 586 MB were read from CSV files.
Fix: The write reports how many rows it wrote, and the comparison also sums by how many rows the two sides differ, which gives the rows read back.
Effect: at 1 GB of input CPU 661 -> 569 s, shuffle 3.95 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 4.93 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2428 -> 2117 s, shuffle 23.65 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 47.04 -> 29.59 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 676 -> 654 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 4.91 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import RAW_TABLES
@@ -14,6 +14,7 @@ from salesmart.sources.csv import read_csv_table, write_csv_table
 def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row with ``same_rows``: whether both tables hold the same rows equally often.
 
+    ``surplus`` is the number of rows that ``left`` has more than ``right``, negative if fewer.
     Rows are grouped on every column (NULL equal to NULL, values compared exactly) with a +1/-1
     tally per side, so the comparison is one aggregation without a join.
     """
@@ -21,22 +22,32 @@ def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:
     tally = left.select(*cols, F.lit(1).alias("_side")).unionByName(
         right.select(*cols, F.lit(-1).alias("_side"))
     ).groupBy(*cols).agg(F.sum("_side").alias("_balance"))
-    return tally.agg((F.count_if(F.col("_balance") != 0) == 0).alias("same_rows"))
+    return tally.agg(
+        (F.count_if(F.col("_balance") != 0) == 0).alias("same_rows"),
+        F.coalesce(F.sum("_balance"), F.lit(0)).alias("surplus"),
+    )
 
 
 def csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every table as headered CSV under ``root`` and compare it with what reads back."""
+    """Write every table as headered CSV under ``root`` and compare it with what reads back.
+
+    Rows are counted while they are written and compared, so no table or file is read only to count.
+    """
+    written = {}
     for name, df in tables.items():
-        write_csv_table(df, f"{root.rstrip('/')}/{name}")
+        seen = Observation()
+        write_csv_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root.rstrip('/')}/{name}")
+        written[name] = seen.get["rows"]
     parts = []
     for name, df in tables.items():
         # Any text field may hold a line break; the export is written in parts, which stay parallel.
         back = read_csv_table(spark, f"{root.rstrip('/')}/{name}", name, multiLine="true")
+        rows = F.lit(written[name]).cast("bigint")
         parts.append(
             same_multiset(df, back).select(
                 F.lit(name).alias("table_name"),
-                df.agg(F.count(F.lit(1))).scalar().alias("rows_written"),
-                back.agg(F.count(F.lit(1))).scalar().alias("rows_read"),
+                rows.alias("rows_written"),
+                (rows - F.col("surplus")).alias("rows_read"),
                 "same_rows",
             )
         )

@@ -148,6 +148,23 @@ def test_csv_write_keeps_null_empty_and_spaces(spark, workdir):
     assert same_multiset(df, back).first().same_rows
 
 
+def test_csv_round_trip_reads_each_file_once_and_counts_odd_rows(spark, workdir):
+    from salesmart.plans.exports import csv_round_trip, same_multiset
+    from salesmart.schemas import schema_of
+
+    # Made-up sellers: a repeated row, a row without any value, and an empty text.
+    rows = [("s1", "01001", "recife", "PE")] * 2 + [(None,) * 4, ("s2", "", None, "BA")]
+    sellers = spark.createDataFrame(rows, schema_of("sellers"))
+    empty = spark.createDataFrame([], schema_of("customers"))
+    got = csv_round_trip(spark, {"sellers": sellers, "customers": empty}, workdir)
+    assert sorted(map(tuple, got.collect())) == [("customers", 0, 0, True), ("sellers", 4, 4, True)]
+    assert [t for _, t in got.dtypes] == ["string", "bigint", "bigint", "boolean"]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" csv") == 2 and "scalar-subquery" not in plan
+    fewer = same_multiset(sellers, sellers.distinct()).first()
+    assert (fewer.same_rows, fewer.surplus) == (False, 1)
+
+
 def test_job_files_are_sorted_in_series_order(spark, small_tables, workdir):
     import pyarrow.parquet as pq
 
