product_forecast_features: add the weeks without sales last

Symptom: On larger tables the query spilled to disk, because every product's weeks without sales were added before a window and a join sorted all rows.
Evidence: On ten times the 0.06 GB tables (copies with shifted keys, 5.4 GB heap, 6 cores) it spilled 527 MB and wrote 3,417 MB of shuffle data; tasks after the expansion held up to 185 MB on the 0.06 GB tables, where nothing spilled.
Fix: Lags, the mean and the last sale come from each product's own row while its weeks are added, and the short table of category totals is broadcast up to 100,000 rows, so the added rows are neither sorted nor shuffled.
Effect: at 1 GB of input CPU 790 -> 504 s, shuffle 4.66 -> 1.58 GB, spill 0.58 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 805 -> 354 MB; at 6 GB of input CPU 2910 -> 1815 s, shuffle 27.89 -> 9.47 GB, spill 3.98 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 97 -> 83 s, peak JVM execution memory of a task 1208 -> 948 MB; with hot keys, at 1 GB of input CPU 596 -> 492 s, shuffle 4.33 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 772 -> 359 MB.

@@ -26,6 +26,10 @@ SEASON_WEEKS = SEASON_DAYS // 7
 
 EVERY_WEEK = dt.timedelta(days=7)
 
+# Category totals per week are sent to all tasks up to so many rows, about 8 MB: 190 categories over ten
+# years. Above, Spark picks the join.
+MOST_CATEGORY_WEEKS = 100_000
+
 
 def product_forecast_features(weekly: DataFrame, test_weeks: int = HOLDOUT_WEEKS) -> DataFrame:
     """Weekly demand per product with features known before the week begins, for training models.
@@ -35,35 +39,53 @@ def product_forecast_features(weekly: DataFrame, test_weeks: int = HOLDOUT_WEEKS
     the last sale and last week's demand of the whole category look back only. The last
     ``test_weeks`` weeks are marked ``test``, so a split never trains on the future.
     """
-    # Stored once: the latest week and the series both need it.
+    # Stored once: the category totals and the series both need it.
     sold = cut_lineage(
         weekly.where(F.col(WEEK).isNotNull()).groupBy("product_id", CATEGORY, WEEK)
         .agg(F.sum("sales_items").alias("target"))
     )
+    category_weeks = cut_lineage(
+        sold.groupBy(CATEGORY, WEEK).agg(F.sum("target").alias("category_lag_1"))
+    )
+    latest, rows = category_weeks.agg(F.max(WEEK), F.count(F.lit(1))).first()
+    category_before = category_weeks.withColumn(WEEK, F.date_add(WEEK, 7))
+    if rows <= MOST_CATEGORY_WEEKS:
+        category_before = F.broadcast(category_before)
+
     spans = sold.groupBy("product_id", CATEGORY).agg(
         F.map_from_entries(F.collect_list(F.struct(WEEK, "target"))).alias("sold"),
         F.min(WEEK).alias("first"),
-    ).withColumn("latest", sold.agg(F.max(WEEK)).scalar())
-    dense = spans.select(
-        "product_id", CATEGORY, "sold", "latest",
-        F.explode(F.sequence("first", "latest", F.lit(EVERY_WEEK))).alias(WEEK),
     ).select(
-        "product_id", CATEGORY, "latest", WEEK,
-        F.coalesce(F.try_element_at("sold", WEEK), F.lit(0)).cast("bigint").alias("target"),
+        "product_id", CATEGORY, "first",
+        F.transform(
+            F.sequence("first", F.lit(latest), F.lit(EVERY_WEEK)),
+            lambda week: F.coalesce(F.try_element_at("sold", week), F.lit(0)),
+        ).alias("demand"),
+        F.array_sort(F.map_keys(F.map_filter("sold", lambda week, y: y > 0))).alias("sales"),
     )
-    series = Window.partitionBy("product_id", CATEGORY).orderBy(WEEK)
-    last_sale = F.last(F.when(F.col("target") > 0, F.col(WEEK)), ignorenulls=True).over(
-        series.rowsBetween(Window.unboundedPreceding, -1)
+    # The weeks up to the first sale, then those after each sale up to the next one. All features come
+    # from the product's own row, so the far more rows of the result are neither sorted nor held.
+    stretches = spans.select(
+        "*", F.posexplode(F.concat(F.array(F.lit(None).cast("date")), "sales")).alias("n", "last_sale")
     )
-    category_before = sold.groupBy(
-        CATEGORY, F.date_add(WEEK, 7).alias(WEEK)
-    ).agg(F.sum("target").alias("category_lag_1"))
+    begin = F.coalesce(F.date_add("last_sale", 7), "first")
+    end = F.coalesce(F.get("sales", F.col("n")), F.lit(latest))
+    dense = stretches.withColumn(
+        WEEK, F.explode(F.when(begin <= end, F.sequence(begin, end, F.lit(EVERY_WEEK))))
+    )
+    age = (F.datediff(WEEK, "first") / 7).cast("int")
+
+    def back(weeks: int) -> Column:
+        """Demand so many weeks earlier, NULL before the first week."""
+        return F.get("demand", age - weeks)
+
+    four_weeks = sum((F.coalesce(back(k), F.lit(0)) for k in range(1, 5)), F.lit(0))
     return dense.select(
-        "product_id", WEEK, CATEGORY, "target",
-        *[F.lag("target", k).over(series).alias(f"lag_{k}") for k in LAGS],
-        F.avg("target").over(series.rowsBetween(-4, -1)).alias("mean_4w"),
-        (F.datediff(WEEK, last_sale) / 7).cast("int").alias("weeks_since_sale"),
-        F.when(F.col(WEEK) > F.date_sub("latest", 7 * test_weeks), "test").otherwise("train")
+        "product_id", WEEK, CATEGORY, back(0).alias("target"),
+        *[back(k).alias(f"lag_{k}") for k in LAGS],
+        F.when(age > 0, four_weeks / F.least(age, F.lit(4))).alias("mean_4w"),
+        (F.datediff(WEEK, "last_sale") / 7).cast("int").alias("weeks_since_sale"),
+        F.when(F.col(WEEK) > F.date_sub(F.lit(latest), 7 * test_weeks), "test").otherwise("train")
         .alias("split"),
     ).join(category_before, [CATEGORY, WEEK], "left").select(
         "product_id", WEEK, CATEGORY, "target", *[f"lag_{k}" for k in LAGS], "mean_4w",

@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.operators import planning
 from salesmart.operators.planning import best_category_forecast, total_revenue_forecast
 from salesmart.plans import job
+from salesmart.schemas import WEEK
 
 LATEST = dt.date(2023, 12, 31)
 
@@ -76,3 +79,41 @@ def test_a_rerun_replaces_the_stored_forecasts(spark, small_tables, workdir):
     first = job.sales_forecast_job(spark, small_tables, workdir + "/out").collect()
     again = job.sales_forecast_job(spark, small_tables, workdir + "/out").collect()
     assert first and sorted(map(str, again)) == sorted(map(str, first))
+
+
+def _made_up_weekly(spark):
+    # Made-up demand: a gap, a week without counted items, rows without product, category or week.
+    sold = [("p", "books", 0, 3), ("p", "books", 0, 1), ("p", "books", 3, 0), ("p", "books", 4, 2),
+            ("q", "books", 2, 5), (None, "toys", 4, 1), ("r", None, 3, 7), ("q", "books", None, 9)]
+    first = dt.date(2024, 1, 7)
+    rows = [(p, c, None if w is None else first + dt.timedelta(weeks=w), n) for p, c, w, n in sold]
+    return spark.createDataFrame(
+        rows, f"product_id STRING, product_category_name_english STRING, {WEEK} DATE, sales_items BIGINT")
+
+
+@pytest.mark.parametrize("most_rows", [planning.MOST_CATEGORY_WEEKS, 0])
+def test_forecast_features_of_gaps_and_missing_keys(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(planning, "MOST_CATEGORY_WEEKS", most_rows)
+    got = planning.product_forecast_features(_made_up_weekly(spark), test_weeks=1).select(
+        "product_id", F.weekofyear(WEEK) - 1, "target", "lag_1", "lag_2", "lag_4", "lag_52", "mean_4w",
+        "weeks_since_sale", "category_lag_1", "split").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("p", 0, 4, None, None, None, None, None, None, 0, "train"),
+        ("p", 1, 0, 4, None, None, None, 4.0, 1, 4, "train"),
+        ("p", 2, 0, 0, 4, None, None, 2.0, 2, 0, "train"),
+        ("p", 3, 0, 0, 0, None, None, 4 / 3, 3, 5, "train"),
+        ("p", 4, 2, 0, 0, 4, None, 1.0, 4, 0, "test"),
+        ("q", 2, 5, None, None, None, None, None, None, 0, "train"),
+        ("q", 3, 0, 5, None, None, None, 5.0, 1, 5, "train"),
+        ("q", 4, 0, 0, 5, None, None, 2.5, 2, 0, "test"),
+        (None, 4, 1, None, None, None, None, None, None, 0, "test"),
+        ("r", 3, 7, None, None, None, None, None, None, 0, "train"),
+        ("r", 4, 0, 7, None, None, None, 7.0, 1, 0, "test"),
+    ], key=str)
+
+
+def test_forecast_features_do_not_sort_the_added_weeks(spark):
+    features = planning.product_forecast_features(_made_up_weekly(spark))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    above_the_added_weeks = plan[:plan.index("Generate explode")]
+    assert not any(x in above_the_added_weeks for x in ("Sort ", "Window ", "Exchange hashpartitioning"))
